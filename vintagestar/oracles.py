@@ -2,18 +2,69 @@
 
 Each statement lives in its own ``.sql`` file beside the module that implements the query, and
 reads the stored tables as views under their own names (``observations_raw``, ``gdp_fact`` ...).
+Queries whose result is open in part (surrogate ids, which rows a preview shows) or that only
+exist as side effects have no statement here; their tests check properties instead.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_OPS = "vintagestar.operators"
+_SRC = "vintagestar.sources"
+
 # query name -> (package holding the file, file name)
-_FILES: dict[str, tuple[str, str]] = {}
+SQL_FILES: dict[str, tuple[str, str]] = {
+    "flatten_records": (_OPS, "flatten_records.sql"),
+    "cast_year": (_OPS, "cast_year.sql"),
+    "cast_measure": (_OPS, "cast_measure.sql"),
+    "drop_null_measure": (_OPS, "drop_null_measure.sql"),
+    "clean_observations": (_OPS, "cleaned_observations.sql"),
+    "dropped_rows_quarantine": (_OPS, "quarantined_rows.sql"),
+    "row_audit": (_OPS, "row_audit.sql"),
+    "distinct_rows": (_OPS, "distinct_cleaned_rows.sql"),
+    "drop_null_keys": (_OPS, "rows_with_star_keys.sql"),
+    "project_star_keys": (_OPS, "star_key_projection.sql"),
+    "resolve_country_name": (_OPS, "resolved_country_names.sql"),
+    "distinct_indicators": (_OPS, "indicator_candidates.sql"),
+    "dedupe_measurements": (_OPS, "fact_candidates.sql"),
+    "distinct_on_year": (_OPS, "time_candidates.sql"),
+    "decade_bucket": (_OPS, "decades_of_years.sql"),
+    "era_label": (_OPS, "eras_of_years.sql"),
+    "load_timestamp": (_OPS, "stamped_fact_candidates.sql"),
+    "country_summary": (_OPS, "country_summary.sql"),
+    "rank_by_average": (_OPS, "ranked_country_summary.sql"),
+    "top_countries": (_OPS, "top_ten_countries.sql"),
+    "publish_country_analytics": (_OPS, "ranked_country_summary.sql"),
+    "country_summary_latest": (_OPS, "latest_snapshot_summary.sql"),
+    "revision_report": (_OPS, "value_revisions.sql"),
+    "rename_report": (_OPS, "name_changes.sql"),
+    "snapshot_audit": (_OPS, "snapshot_row_audit.sql"),
+    "semi_join_dimensions": (_OPS, "semi_joined_candidates.sql"),
+    "insert_if_absent": (_OPS, "indicator_dim_with_new_codes.sql"),
+    "upsert_dimension": (_OPS, "upserted_country_dim.sql"),
+    "load_dim_country": (_OPS, "country_dim_actions.sql"),
+    "load_dim_indicator": (_OPS, "indicator_dim_actions.sql"),
+    "load_dim_time": (_OPS, "time_dim_actions.sql"),
+    "cascade_delete": (_OPS, "facts_after_cascade_delete.sql"),
+    "facts_by_era": (_OPS, "facts_by_era.sql"),
+    "check_not_null": (_OPS, "required_column_nulls.sql"),
+    "check_max_length": (_OPS, "over_long_values.sql"),
+    "check_unique": (_OPS, "duplicate_keys.sql"),
+    "check_foreign_keys": (_OPS, "broken_fact_references.sql"),
+    "latest_published_star": (_OPS, "latest_complete_run.sql"),
+    "resume_after_stop": (_OPS, "dates_to_resume.sql"),
+    "scan_star_table": (_SRC, "fact_table_scan.sql"),
+    "dated_layer_read": (_SRC, "dated_layer_rows.sql"),
+    "write_raw_snapshot": (_SRC, "landed_day_rows.sql"),
+    "corrupt_snapshot_detection": (_SRC, "snapshot_file_status.sql"),
+    "run_date_parts": (_SRC, "path_date_parts.sql"),
+}
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    for name, (package, filename) in _FILES.items():
-        out[name] = resources.files(package).joinpath(filename).read_text()
-    return out
+    """Query name -> DuckDB SQL text."""
+    return {
+        name: resources.files(package).joinpath(filename).read_text()
+        for name, (package, filename) in SQL_FILES.items()
+    }
