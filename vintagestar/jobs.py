@@ -390,3 +390,80 @@ def latest_published_star(spark: SparkSession, folder: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return runs.dates_to_resume(_run_log(spark, folder))
 
+
+
+# --- extraction, staging, history, streams ---------------------------------------------------
+
+
+def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from vintagestar.plans.extract import extract_snapshots
+
+    return extract_snapshots(spark, _pages(spark, folder), fresh_folder(spark, "extract")).records
+
+
+def jdbc_staging_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the cleaned rows (emptied first) and return the staged table."""
+    from vintagestar.sources import staging as stg
+
+    base = fresh_folder(spark, "staging")
+    database = "vintagestar_" + base.rsplit("-", 1)[-1]
+    table = stg.create_catalog_staging(spark, database, f"{base}/warehouse", "stg_observations")
+    stg.stage_catalog(spark, _staging(spark, folder), table)
+    return spark.table(table)
+
+
+def truncate_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """A full load through staging: empty, stage, load the star from staging, empty again."""
+    from vintagestar.sources import staging as stg
+
+    base = fresh_folder(spark, "staging")
+    database = "vintagestar_" + base.rsplit("-", 1)[-1]
+    table = stg.create_catalog_staging(spark, database, f"{base}/warehouse", "stg_observations")
+    stg.stage_catalog(spark, _staging(spark, folder), table)
+    staged = spark.table(table)
+    star.load_star(spark, staged, _stored(spark, folder), f"{base}/star", DEFAULT_RUN_TS)
+    stg.empty_catalog(spark, table)
+    return spark.table(table)
+
+
+def replay_history(spark: SparkSession, folder: str) -> DataFrame:
+    from vintagestar.plans.replay import replay_history as replay
+
+    return replay(spark, _staging(spark, folder), fresh_folder(spark, "replay"))
+
+
+def _arrivals(spark: SparkSession, df: DataFrame, column: str, purpose: str, files: int) -> str:
+    from vintagestar.streaming.sources import land_in_order
+
+    return land_in_order(df, column, fresh_folder(spark, purpose), files)
+
+
+def streaming_country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from vintagestar.streaming.summary import read_summary, start_summary_stream
+
+    source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 8)
+    out = fresh_folder(spark, "summary")
+    query = start_summary_stream(spark, source, f"{out}/summary", f"{out}/_checkpoint", files_per_batch=2)
+    query.awaitTermination()
+    return read_summary(spark, f"{out}/summary")
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    from vintagestar.streaming.incremental import start_incremental_load
+
+    source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 4)
+    out = fresh_folder(spark, "incremental")
+    query = start_incremental_load(spark, source, f"{out}/star", f"{out}/_checkpoint")
+    query.awaitTermination()
+    latest = star.latest_written(spark, f"{out}/star") or star.empty_star(spark)
+    return latest["fact_gdp"].select(*schemas.FACT_KEYS, "gdp_usd")
+
+
+def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
+    from vintagestar.streaming.landing import read_landed, start_landing_stream
+
+    source = _arrivals(spark, _pages(spark, folder), "fetched_at", "arrivals", 4)
+    out = fresh_folder(spark, "landing")
+    query = start_landing_stream(spark, source, f"{out}/landing", f"{out}/_checkpoint")
+    query.awaitTermination()
+    return read_landed(spark, f"{out}/landing")

@@ -69,6 +69,26 @@ def latest_published(spark: SparkSession, star_root: str) -> dict[str, DataFrame
     return None if row is None else read_star(spark, row["run_dir"])
 
 
+def latest_written(spark: SparkSession, star_root: str) -> dict[str, DataFrame] | None:
+    """The star of the newest run whose four tables were fully written, audited clean or not.
+
+    Incremental folds continue from it so that no landed data is lost while a star is held
+    back from readers by its audit; readers keep using ``latest_published``.
+    """
+    log = read_run_log(spark, star_root).where(F.col("status").isin("complete", "rejected"))
+    row = log.orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).select("run_dir").first()
+    return None if row is None else read_star(spark, row["run_dir"])
+
+
+def batch_recorded(spark: SparkSession, star_root: str, batch_id: int) -> bool:
+    """Whether a run for this batch id was already written (a replayed batch changes nothing)."""
+    log = read_run_log(spark, star_root)
+    return (
+        log.where((F.col("batch_id") == batch_id) & F.col("status").isin("complete", "rejected")).limit(1).count()
+        > 0
+    )
+
+
 def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
@@ -96,28 +116,41 @@ def build_star(
     current: dict[str, DataFrame],
     run_ts: str,
     revisions: str = "max",
+    fold: bool = False,
 ) -> dict[str, DataFrame]:
     """The four new tables, each with an ``action`` column, from staging rows and the current star.
 
     Dimensions first (type-1 name upsert for countries, insert-if-absent for indicators and
     years), then the fact: candidates semi-joined to the updated dimensions and upserted.
+
+    With ``fold`` the staging rows are only the newly arrived ones, and names and values keep the
+    greatest of what the current star holds and what arrived, so folding snapshots one at a
+    time gives the same star as one load over all of them.
     """
-    country = merge.upsert_dimension(
-        current["dim_country"],
-        conform.resolve_country_names(staging, revisions),
-        ["country_key"],
-        ["country_name"],
-    )
+    names = conform.resolve_country_names(staging, revisions)
+    candidates = conform.dedupe_measurements(staging, revisions)
+    if fold:
+        names = _keep_greatest(names, current["dim_country"], ["country_key"], "country_name")
+        candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
+    country = merge.upsert_dimension(current["dim_country"], names, ["country_key"], ["country_name"])
     indicator = merge.insert_if_absent(
         current["dim_indicator"], conform.distinct_indicators(staging), ["indicator_key"]
     )
     time = merge.insert_if_absent(current["dim_time"], conform.time_candidates(staging), ["time_key"])
     dims = {"dim_country": country, "dim_indicator": indicator, "dim_time": time}
-    candidates = merge.semi_join_dimensions(conform.dedupe_measurements(staging, revisions), dims)
+    candidates = merge.semi_join_dimensions(candidates, dims)
     fact = merge.upsert_fact(current["fact_gdp"], candidates, run_ts)
     return {**dims, "fact_gdp": fact}
 
 
+def _keep_greatest(source: DataFrame, stored: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Source rows whose ``column`` becomes the greatest of the source and the stored value."""
+    held = stored.groupBy(*keys).agg(F.max(column).alias("_held"))
+    return source.join(held, keys, "left").select(
+        *keys, F.greatest(F.col(column), F.col("_held")).alias(column)
+    )
+
+
 def write_star(tables: dict[str, DataFrame], run_dir: str) -> dict[str, int]:
     """Write the four tables (without ``action``) under ``run_dir``; returns fact action counts."""
     observation = Observation("fact_actions")
@@ -163,8 +196,8 @@ def audit_and_publish(
                 "finished_ts": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                 "snapshot_date": snapshot_date,
                 "attempt": attempt,
-                "status": "complete" if publishable else "failed",
-                "batch_id": batch_id if publishable else None,
+                "status": "complete" if publishable else "rejected",
+                "batch_id": batch_id,
                 "run_dir": run_dir,
             }
         ],
@@ -180,12 +213,16 @@ def load_star(
     run_ts: str,
     snapshot_date: dt.date | None = None,
     revisions: str = "max",
+    fold: bool = False,
+    batch_id: int | None = None,
 ) -> StarLoad:
     """One all-or-nothing star load into a fresh run folder under ``star_root``."""
     run_id = new_run_id()
-    stamp = run_ts.replace(":", "").replace(" ", "T").replace("-", "")
+    stamp = run_ts.replace(":", "").replace(" ", "T").replace("-", "").replace(".", "")
     run_dir = f"{star_root.rstrip('/')}/run={stamp}-{run_id}"
-    tables = build_star(staging, current, run_ts, revisions)
+    tables = build_star(staging, current, run_ts, revisions, fold)
     actions = write_star(tables, run_dir)
-    published, audit, written = audit_and_publish(spark, star_root, run_dir, run_id, run_ts, snapshot_date)
+    published, audit, written = audit_and_publish(
+        spark, star_root, run_dir, run_id, run_ts, snapshot_date, batch_id
+    )
     return StarLoad(run_dir, run_id, published, written, audit, actions)

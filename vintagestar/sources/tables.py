@@ -29,10 +29,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with its declared schema; a missing path reads as empty."""
+def read_declared(
+    spark: SparkSession, path: str, schema: T.StructType, partitioned: bool = False
+) -> DataFrame:
+    """Read a Parquet table with its declared schema; a missing path reads as empty.
+
+    ``partitioned``: the schema is given to the reader, so partition folders take the declared
+    types instead of inferred ones (a code like ``0012`` stays text).
+    """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path) if partitioned else spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
