@@ -104,3 +104,16 @@ def time_candidates(staging: DataFrame) -> DataFrame:
         decade_of("year").alias("decade"),
         era_of("year").alias("era"),
     )
+
+
+def observation_rollup(staging: DataFrame) -> DataFrame:
+    """Staging rows reduced to one row per (code, year, indicator), null keys included.
+
+    Each row keeps the greatest name and the largest value of its group. Under the ``max``
+    policy every dimension and fact candidate above gives the same result from this rollup as
+    from the staging rows, so a load aggregates the staging rows once (partially, before the
+    shuffle) and derives everything else from the much smaller rollup.
+    """
+    return staging.groupBy("country_iso3", "year", "indicator_id").agg(
+        F.max("country_name").alias("country_name"), F.max("gdp_usd").alias("gdp_usd")
+    )

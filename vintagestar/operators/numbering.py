@@ -7,9 +7,11 @@ position inside its partition plus the number of rows in all earlier partitions.
 partition counts are one row per partition, so broadcasting them is bounded by the partition
 count, not by the data.
 
-Both uses of the partitioned rows (counting and numbering) come from the same shuffle in one
-query plan, which Spark reuses, so the counts always describe the partitions being numbered.
-When the sort keys are unique the numbering is the same on every run and every task retry.
+The partitioned rows are tagged with their partition index and position and then checkpointed
+(written to the shared checkpoint folder), and both the counting and the numbering read that
+checkpoint. The input is therefore computed once, and the counts describe exactly the rows being
+numbered, whatever the input's determinism. With unique sort keys the numbering is also the same
+on every run.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintagestar.workspace import shared_root
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id() puts the partition index above bit 33
 
 
@@ -44,10 +48,11 @@ def number_rows(
     n = _partitions(df, partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     parted = df.repartitionByRange(n, *cols) if ordered else df.repartition(n, *cols)
-    tagged = parted.sortWithinPartitions(*cols).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+    shared_root(df.sparkSession)
+    tagged = (
+        parted.sortWithinPartitions(*cols)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_rows"))
     offsets = counts.select(

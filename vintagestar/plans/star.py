@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +170,50 @@ def write_star(tables: dict[str, DataFrame], run_dir: str) -> dict[str, int]:
         return {}
 
 
+def write_star_in_order(
+    spark: SparkSession,
+    staging: DataFrame,
+    current: dict[str, DataFrame],
+    run_dir: str,
+    run_ts: str,
+    revisions: str = "max",
+    fold: bool = False,
+) -> dict[str, int]:
+    """Build and write a star: the dimensions first, then the fact against the written dimensions.
+
+    The staging rows feed four aggregations, so they are aggregated once into a rollup per
+    observation key (under the ``max`` policy; the rows themselves otherwise), which is persisted
+    for the duration of the load. The fact's semi join reads the dimensions back from the run
+    folder, so nothing upstream of a written table is computed twice. Returns the fact's action
+    counts.
+    """
+    source = conform.observation_rollup(staging) if revisions == "max" else staging
+    staged = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = build_star(staged, current, run_ts, revisions, fold)
+        for name in ("dim_country", "dim_indicator", "dim_time"):
+            columns = [f.name for f in schemas.STAR_TABLES[name].fields]
+            tables[name].select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
+        candidates = conform.dedupe_measurements(staged, revisions)
+        if fold:
+            candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
+        candidates = merge.semi_join_dimensions(candidates, read_star(spark, run_dir))
+        return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
+    finally:
+        staged.unpersist()
+
+
+def _write_fact(fact: DataFrame, run_dir: str) -> dict[str, int]:
+    observation = Observation("fact_actions")
+    observed = fact.observe(
+        observation,
+        *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "untouched")],
+    )
+    columns = [f.name for f in schemas.FACT.fields]
+    observed.select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, "fact_gdp"))
+    return {k: int(v) for k, v in observation.get.items()}
+
+
 def audit_and_publish(
     spark: SparkSession,
     star_root: str,
@@ -220,8 +265,7 @@ def load_star(
     run_id = new_run_id()
     stamp = run_ts.replace(":", "").replace(" ", "T").replace("-", "").replace(".", "")
     run_dir = f"{star_root.rstrip('/')}/run={stamp}-{run_id}"
-    tables = build_star(staging, current, run_ts, revisions, fold)
-    actions = write_star(tables, run_dir)
+    actions = write_star_in_order(spark, staging, current, run_dir, run_ts, revisions, fold)
     published, audit, written = audit_and_publish(
         spark, star_root, run_dir, run_id, run_ts, snapshot_date, batch_id
     )
