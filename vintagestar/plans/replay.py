@@ -3,65 +3,75 @@
 Running the daily load once per snapshot date d (over all rows landed up to d, from an empty
 star) gives, for every date, a star whose facts are the keys seen up to d, each holding the
 largest value seen up to d, all stamped with d's run time; a fact's id is given on the day it
-first appears. Because that fold only ever takes maxima, every day's star can be computed
-directly instead of by 180 sequential loads:
+first appears. Because that fold only ever takes maxima, the whole history is computed at once
+instead of by one load per day, and stored as validity intervals:
 
-* per key and snapshot, the largest value (one aggregation); a running maximum over the key's
-  snapshots (a window whose partitions hold one row per snapshot date);
-* each running value is valid from its snapshot to the key's next snapshot, and is expanded to
-  the snapshot dates in that range (an equi-join with the small table of dates);
+* per key and snapshot, the largest value (one aggregation, partial before the shuffle), then a
+  running maximum over the key's snapshots (a window whose partitions hold at most one row per
+  snapshot date); only the snapshots where the running value changes start a new version;
+* each version is valid from its snapshot date up to (not including) the next version's date;
 * ids are numbered once, ordered by first appearance and then by key, so every id given on a
-  later day is larger than every id given earlier.
+  later day is larger than every id given earlier; a key keeps its id across versions.
 
-All days are written in one job per table, partitioned by ``run_date``; each day's star is then
-audited and marked in the run log, so every day is published all or nothing.
+The four history tables hold one row per version (``valid_from``, ``valid_to``), so the output
+grows with the number of changes, not with days x keys. The star of day d is the rows valid on d
+(``read_star_as_of``), with ``loaded_at`` = d at 06:30. Each day is audited from the violating
+rows' intervals (a sweep over the few dates) and logged ``complete`` or ``rejected`` in the run
+log, with ``run_dir`` = ``<root>@<date>``, which ``plans.star.read_star`` resolves.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintagestar import schemas
 from vintagestar.functions.buckets import decade_of, era_of
-from vintagestar.operators import quality
 from vintagestar.operators.numbering import number_rows
 from vintagestar.plans import star
+from vintagestar.sources.tables import read_declared
 
 RUN_TIME = dt.time(6, 30)
+HISTORY = "history_{table}"
 
 
-def _valid_days(versions: DataFrame, key: list[str], days: DataFrame, last: dt.date) -> DataFrame:
-    """Expand each key version (key, snapshot_date, ...) to the snapshot dates it is current on."""
-    w = Window.partitionBy(*key).orderBy("snapshot_date")
-    bounded = versions.withColumn("_until", F.lead("snapshot_date").over(w))
-    span = F.sequence(
-        F.col("snapshot_date"),
-        F.coalesce(F.date_sub(F.col("_until"), 1), F.lit(last)),
-        F.expr("INTERVAL 1 DAY"),
-    )
-    out = bounded.select("*", F.explode(span).alias("run_date")).drop("_until")
-    return out.join(days, "run_date", "left_semi")
+def _history_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{HISTORY.format(table=table)}"
+
 
+def _versions(per_day: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Versions of each key: rows where the running maximum of ``value`` changes.
 
-def _since(first: DataFrame, days: DataFrame, last: dt.date) -> DataFrame:
-    """Rows valid on every snapshot date from their first day on."""
-    span = F.sequence(F.col("first_day"), F.lit(last), F.expr("INTERVAL 1 DAY"))
-    out = first.select("*", F.explode(span).alias("run_date")).drop("first_day")
-    return out.join(days, "run_date", "left_semi")
+    ``per_day`` has one row per key and snapshot_date; the result has key, value, valid_from,
+    valid_to (the next version's date, null for the current version).
+    """
+    by_day = Window.partitionBy(*key).orderBy("snapshot_date")
+    running = F.max(value).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    steps = per_day.select(*key, "snapshot_date", running.alias(value))
+    marked = steps.select(
+        "*",
+        F.lag("snapshot_date").over(by_day).isNull().alias("_first"),
+        F.lag(value).over(by_day).alias("_previous"),
+    )
+    changed = marked.where(F.col("_first") | ~F.col(value).eqNullSafe(F.col("_previous")))
+    return changed.select(
+        *key,
+        value,
+        F.col("snapshot_date").alias("valid_from"),
+        F.lead("snapshot_date").over(by_day).alias("valid_to"),
+    )
 
 
 def replay_history(spark: SparkSession, staging: DataFrame, out_root: str) -> DataFrame:
-    """Write one star per snapshot date under ``out_root``; returns the last day's fact."""
+    """Write the star history under ``out_root``, log every day; returns the last day's fact."""
     out_root = out_root.rstrip("/")
-    days = staging.select(F.col("snapshot_date").alias("run_date")).distinct()
-    last = days.agg(F.max("run_date")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schemas.FACT)
-    run_ts = F.to_timestamp_ntz(F.concat(F.col("run_date").cast("string"), F.lit(" 06:30:00")))
+    # One row per snapshot date: bounded by the number of days, not by the data.
+    dates = [r[0] for r in staging.select("snapshot_date").distinct().collect() if r[0] is not None]
+    days = spark.createDataFrame([(d,) for d in dates], "run_date date")
 
+    keys = schemas.FACT_KEYS
     keyed = staging.where(
         F.col("country_iso3").isNotNull() & F.col("year").isNotNull() & F.col("indicator_id").isNotNull()
     ).select(
@@ -71,70 +81,113 @@ def replay_history(spark: SparkSession, staging: DataFrame, out_root: str) -> Da
         "gdp_usd",
         "snapshot_date",
     )
-    keys = schemas.FACT_KEYS
-    per_day = keyed.groupBy(*keys, "snapshot_date").agg(F.max("gdp_usd").alias("day_max"))
-    running = Window.partitionBy(*keys).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    versions = per_day.select(*keys, "snapshot_date", F.max("day_max").over(running).alias("gdp_usd"))
-
+    per_day = keyed.groupBy(*keys, "snapshot_date").agg(F.max("gdp_usd").alias("gdp_usd"))
     first_seen = per_day.groupBy(*keys).agg(F.min("snapshot_date").alias("first_day"))
     ids = number_rows(first_seen, ["first_day", *keys], name="measurement_id", ordered=True).drop("first_day")
-
-    fact = (
-        _valid_days(versions, keys, days, last)
-        .join(ids, keys)
-        .select("measurement_id", *keys, "gdp_usd", run_ts.alias("loaded_at"), "run_date")
+    fact = _versions(per_day, keys, "gdp_usd").join(ids, keys).select(
+        "measurement_id", *keys, "gdp_usd", "valid_from", "valid_to"
     )
 
     coded = staging.where(F.col("country_iso3").isNotNull())
     name_days = coded.groupBy(F.col("country_iso3").alias("country_key"), "snapshot_date").agg(
-        F.max("country_name").alias("day_name")
+        F.max("country_name").alias("country_name")
     )
-    running_c = Window.partitionBy("country_key").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    name_versions = name_days.select(
-        "country_key", "snapshot_date", F.max("day_name").over(running_c).alias("country_name")
-    )
-    country = _valid_days(name_versions, ["country_key"], days, last).select(
+    country = _versions(name_days, ["country_key"], "country_name").select(
         "country_key",
         "country_name",
         F.lit(None).cast("string").alias("region"),
         F.lit(None).cast("string").alias("income_level"),
-        "run_date",
+        "valid_from",
+        "valid_to",
     )
-
-    indicator_first = (
+    indicator = (
         staging.where(F.col("indicator_id").isNotNull())
         .groupBy(F.col("indicator_id").alias("indicator_key"))
-        .agg(F.min("snapshot_date").alias("first_day"))
-    )
-    indicator = _since(indicator_first, days, last).select(
-        "indicator_key", F.col("indicator_key").alias("indicator_name"), "run_date"
+        .agg(F.min("snapshot_date").alias("valid_from"))
+        .select("indicator_key", F.col("indicator_key").alias("indicator_name"), "valid_from",
+                F.lit(None).cast("date").alias("valid_to"))
     )
-    year_first = (
-        staging.where(F.col("year").isNotNull()).groupBy("year").agg(F.min("snapshot_date").alias("first_day"))
+    time = (
+        staging.where(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(F.min("snapshot_date").alias("valid_from"))
+        .select(F.col("year").alias("time_key"), "year", decade_of("year").alias("decade"),
+                era_of("year").alias("era"), "valid_from", F.lit(None).cast("date").alias("valid_to"))
     )
-    time = _since(year_first, days, last).select(
-        F.col("year").alias("time_key"), "year", decade_of("year").alias("decade"), era_of("year").alias("era"), "run_date"
-    )
-
-    template = f"{out_root}/{{table}}"
     tables = {"dim_country": country, "dim_indicator": indicator, "dim_time": time, "fact_gdp": fact}
     for name, df in tables.items():
-        df.repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(
-            star.star_table_path(template, name)
-        )
-    _publish_days(spark, out_root, template)
-    return star.read_star(spark, f"{template}/run_date={last}")["fact_gdp"]
+        df.write.mode("overwrite").parquet(_history_path(out_root, name))
+
+    last = _publish_days(spark, out_root, days)
+    if last is None:
+        return spark.createDataFrame([], schemas.FACT)
+    return read_star_as_of(spark, out_root, last)["fact_gdp"]
 
 
-def _publish_days(spark: SparkSession, out_root: str, template: str) -> None:
-    """Audit every day's star in one pass and log each day complete or rejected."""
-    written = {
-        name: spark.read.parquet(star.star_table_path(template, name)) for name in star.STAR_NAMES
-    }
-    per_day = quality.audit_by(written, "run_date").collect()
+def _history_schema(table: str):
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [f for f in schemas.STAR_TABLES[table].fields if f.name != "loaded_at"]
+        + [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())]
+    )
+
+
+def _valid_on(day: Column) -> Column:
+    return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+
+
+def read_star_as_of(spark: SparkSession, root: str, day: dt.date | str) -> dict[str, DataFrame]:
+    """The star of one day of a replayed history: rows valid on that day."""
+    day_text = day if isinstance(day, str) else day.isoformat()
+    d = F.lit(day_text).cast("date")
+    out = {}
+    for name in star.STAR_NAMES:
+        hist = read_declared(spark, _history_path(root, name), _history_schema(name)).where(_valid_on(d))
+        if name == "fact_gdp":
+            hist = hist.withColumn("loaded_at", F.lit(f"{day_text} 06:30:00").cast("timestamp_ntz"))
+        out[name] = hist.select(*[f.name for f in schemas.STAR_TABLES[name].fields])
+    return out
+
+
+def _violations(spark: SparkSession, root: str) -> DataFrame:
+    """History rows breaking a not-null or length rule, with their validity interval."""
+    parts = []
+    for name in star.STAR_NAMES:
+        hist = read_declared(spark, _history_path(root, name), _history_schema(name))
+        bad = F.lit(False)
+        for c in schemas.STAR_REQUIRED[name]:
+            bad = bad | F.col(c).isNull()
+        for c, n in schemas.STAR_LENGTH_LIMITS[name].items():
+            bad = bad | F.coalesce(F.length(F.rtrim(F.col(c))) > n, F.lit(False))
+        parts.append(hist.where(bad).select("valid_from", "valid_to"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _publish_days(spark: SparkSession, root: str, days: DataFrame) -> dt.date | None:
+    """Audit every day from the violating rows' intervals and log each day; returns the last day.
+
+    Unique keys and foreign keys hold by construction (one version per key and day; every fact
+    key enters its dimension on the fact's first day), so the per-day audit counts the rows
+    breaking a not-null or length rule that are valid that day: +1 where such a row starts, -1
+    where it ends, summed in date order over the few snapshot dates.
+    """
+    bad = _violations(spark, root)
+    events = bad.select(F.col("valid_from").alias("run_date"), F.lit(1).alias("delta")).unionByName(
+        bad.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("run_date"), F.lit(-1).alias("delta"))
+    )
+    per_day = events.groupBy("run_date").agg(F.sum("delta").alias("delta"))
+    calendar = days.unionByName(per_day.select("run_date")).distinct()
+    swept = (
+        calendar.join(per_day, "run_date", "left")
+        .select("run_date", F.sum(F.coalesce("delta", F.lit(0))).over(Window.orderBy("run_date")).alias("violations"))
+        .join(days, "run_date", "left_semi")
+    )
     rows = []
-    for r in sorted(per_day, key=lambda r: r["run_date"]):
-        ok = r["violations"] == 0
+    for r in sorted(swept.collect(), key=lambda r: r["run_date"]):
         ts = dt.datetime.combine(r["run_date"], RUN_TIME)
         rows.append(
             {
@@ -143,9 +196,11 @@ def _publish_days(spark: SparkSession, out_root: str, template: str) -> None:
                 "finished_ts": ts,
                 "snapshot_date": r["run_date"],
                 "attempt": 1,
-                "status": "complete" if ok else "rejected",
+                "status": "complete" if r["violations"] == 0 else "rejected",
                 "batch_id": None,
-                "run_dir": f"{template}/run_date={r['run_date']}",
+                "run_dir": f"{root}@{r['run_date']}",
             }
         )
-    star.append_run_log(spark, out_root, rows)
+    if rows:
+        star.append_run_log(spark, root, rows)
+    return rows[-1]["snapshot_date"] if rows else None

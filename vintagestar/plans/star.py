@@ -45,7 +45,15 @@ def star_table_path(run_dir: str, table: str) -> str:
 
 
 def read_star(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
-    """The four tables of one run folder, with declared schemas (missing tables read as empty)."""
+    """The four tables of one run folder, with declared schemas (missing tables read as empty).
+
+    A run folder written as ``<root>@<date>`` names one day of a replayed history.
+    """
+    if "@" in run_dir:
+        from vintagestar.plans.replay import read_star_as_of
+
+        root, day = run_dir.rsplit("@", 1)
+        return read_star_as_of(spark, root, day)
     return {
         name: read_declared(spark, star_table_path(run_dir, name), schemas.STAR_TABLES[name])
         for name in STAR_NAMES
