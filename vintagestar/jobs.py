@@ -18,7 +18,7 @@ from vintagestar import schemas
 from vintagestar.operators import cleaning, conform, history, merge, quality, runs, summary
 from vintagestar.plans import daily, layers, star
 from vintagestar.sources import pages, snapshots, tables
-from vintagestar.workspace import fresh_folder
+from vintagestar.workspace import fresh_folder, shared_root
 
 DEFAULT_RUN_TS = "2027-01-01 06:30:00"
 DEFAULT_RUN_DATE = "2027-01-01"
@@ -34,6 +34,13 @@ def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_observations(_raw(spark, folder))
 
 
+def _rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows rolled up per observation key and checkpointed: every star candidate (names,
+    codes, years, values) derives from it, so the raw rows are parsed and aggregated once."""
+    shared_root(spark)
+    return conform.observation_rollup(_staging(spark, folder)).checkpoint(eager=True)
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, "raw_files").select("file_path", "snapshot_date", "content")
 
@@ -244,7 +251,7 @@ def page_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def semi_join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    return merge.semi_join_dimensions(conform.dedupe_measurements(_staging(spark, folder)), stored)
+    return merge.semi_join_dimensions(conform.dedupe_measurements(_rollup(spark, folder)), stored)
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,14 +282,14 @@ def load_dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    candidates = conform.dedupe_measurements(_staging(spark, folder))
+    candidates = conform.dedupe_measurements(_rollup(spark, folder))
     return merge.upsert_fact(stored["fact_gdp"], candidates, DEFAULT_RUN_TS).drop("action")
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
     fact = stored["fact_gdp"]
-    candidates = conform.dedupe_measurements(_staging(spark, folder))
+    candidates = conform.dedupe_measurements(_rollup(spark, folder))
     new = candidates.join(fact.select(*schemas.FACT_KEYS), schemas.FACT_KEYS, "left_anti")
     keyed = merge.assign_surrogate_keys(new, merge.max_measurement_id(fact))
     return keyed.select(*schemas.FACT_KEYS, "gdp_usd", "measurement_id")
@@ -290,8 +297,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    staging = _staging(spark, folder)
-    built = star.build_star(staging, stored, DEFAULT_RUN_TS)
+    built = star.build_star(_rollup(spark, folder), stored, DEFAULT_RUN_TS, rolled_up=True)
     return built["fact_gdp"]
 
 

@@ -55,6 +55,9 @@ def resolve_country_names(staging: DataFrame, revisions: str = "max") -> DataFra
     _check_policy(revisions)
     coded = staging.where(F.col("country_iso3").isNotNull())
     if revisions == "max":
+        # Distinct (code, name) pairs first: a hash aggregation that shrinks the rows before the
+        # text maximum, which Spark computes by sorting its input.
+        coded = coded.select("country_iso3", "country_name").distinct()
         name = F.max("country_name")
     else:
         named = F.when(F.col("country_name").isNotNull(), F.struct("snapshot_date", "country_name"))
@@ -107,13 +110,14 @@ def time_candidates(staging: DataFrame) -> DataFrame:
 
 
 def observation_rollup(staging: DataFrame) -> DataFrame:
-    """Staging rows reduced to one row per (code, year, indicator), null keys included.
+    """Staging rows reduced to one row per (code, year, indicator, name), null keys included.
 
-    Each row keeps the greatest name and the largest value of its group. Under the ``max``
-    policy every dimension and fact candidate above gives the same result from this rollup as
-    from the staging rows, so a load aggregates the staging rows once (partially, before the
-    shuffle) and derives everything else from the much smaller rollup.
+    Each row keeps the largest value of its group. Under the ``max`` policy every dimension and
+    fact candidate above gives the same result from this rollup as from the staging rows, so a
+    load aggregates the staging rows once (partially, before the shuffle) and derives everything
+    else from the much smaller rollup. The name is a grouping key rather than a ``max``, which
+    keeps this a hash aggregation (a text maximum would force a sort of every row).
     """
-    return staging.groupBy("country_iso3", "year", "indicator_id").agg(
-        F.max("country_name").alias("country_name"), F.max("gdp_usd").alias("gdp_usd")
+    return staging.groupBy("country_iso3", "year", "indicator_id", "country_name").agg(
+        F.max("gdp_usd").alias("gdp_usd")
     )

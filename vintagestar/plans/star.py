@@ -126,16 +126,22 @@ def build_star(
     run_ts: str,
     revisions: str = "max",
     fold: bool = False,
+    rolled_up: bool = False,
 ) -> dict[str, DataFrame]:
     """The four new tables, each with an ``action`` column, from staging rows and the current star.
 
     Dimensions first (type-1 name upsert for countries, insert-if-absent for indicators and
     years), then the fact: candidates semi-joined to the updated dimensions and upserted.
 
+    Under the ``max`` policy the staging rows are first rolled up per observation key (see
+    ``conform.observation_rollup``); pass ``rolled_up=True`` when they already are.
+
     With ``fold`` the staging rows are only the newly arrived ones, and names and values keep the
     greatest of what the current star holds and what arrived, so folding snapshots one at a
     time gives the same star as one load over all of them.
     """
+    if revisions == "max" and not rolled_up:
+        staging = conform.observation_rollup(staging)
     names = conform.resolve_country_names(staging, revisions)
     candidates = conform.dedupe_measurements(staging, revisions)
     if fold:
@@ -198,7 +204,7 @@ def write_star_in_order(
     source = conform.observation_rollup(staging) if revisions == "max" else staging
     staged = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = build_star(staged, current, run_ts, revisions, fold)
+        tables = build_star(staged, current, run_ts, revisions, fold, rolled_up=True)
         for name in ("dim_country", "dim_indicator", "dim_time"):
             columns = [f.name for f in schemas.STAR_TABLES[name].fields]
             tables[name].select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
