@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_bag, duck_rows, spark_rows
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 from vintagestar import jobs
 from vintagestar.oracles import reference_sql
 
@@ -13,8 +13,10 @@ SQL = reference_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
-    result = getattr(jobs, name)(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, scale, name):
+    folder = data_dir(scale)
+    result = getattr(jobs, name)(spark, folder)
     columns = [c for c in result.columns if c != "run_date"]
-    con = duck(sf001)
+    con = duck(folder)
     assert_same_bag(spark_rows(result, columns), duck_rows(con, SQL[name], columns), name)

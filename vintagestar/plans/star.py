@@ -17,7 +17,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,26 +194,26 @@ def write_star_in_order(
 ) -> dict[str, int]:
     """Build and write a star: the dimensions first, then the fact against the written dimensions.
 
-    The staging rows feed four aggregations, so they are aggregated once into a rollup per
-    observation key (under the ``max`` policy; the rows themselves otherwise), which is persisted
-    for the duration of the load. The fact's semi join reads the dimensions back from the run
-    folder, so nothing upstream of a written table is computed twice. Returns the fact's action
+    The staging rows feed four aggregations, so they are first reduced once - to a rollup per
+    observation key under the ``max`` policy, to the cleaned rows themselves otherwise - and
+    written to ``<run_dir>/_staging``; every later step reads that table (a written table cuts
+    the lineage, and an executor lost later costs a re-read, not a re-parse of raw records). The
+    fact's semi join reads the dimensions back from the run folder. Returns the fact's action
     counts.
     """
     source = conform.observation_rollup(staging) if revisions == "max" else staging
-    staged = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = build_star(staged, current, run_ts, revisions, fold, rolled_up=True)
-        for name in ("dim_country", "dim_indicator", "dim_time"):
-            columns = [f.name for f in schemas.STAR_TABLES[name].fields]
-            tables[name].select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
-        candidates = conform.dedupe_measurements(staged, revisions)
-        if fold:
-            candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
-        candidates = merge.semi_join_dimensions(candidates, read_star(spark, run_dir))
-        return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
-    finally:
-        staged.unpersist()
+    staged_path = f"{run_dir.rstrip('/')}/_staging"
+    source.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    tables = build_star(staged, current, run_ts, revisions, fold, rolled_up=True)
+    for name in ("dim_country", "dim_indicator", "dim_time"):
+        columns = [f.name for f in schemas.STAR_TABLES[name].fields]
+        tables[name].select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
+    candidates = conform.dedupe_measurements(staged, revisions)
+    if fold:
+        candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
+    candidates = merge.semi_join_dimensions(candidates, read_star(spark, run_dir))
+    return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
 
 
 def _write_fact(fact: DataFrame, run_dir: str) -> dict[str, int]:
