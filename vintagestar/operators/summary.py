@@ -37,17 +37,14 @@ def country_summary(cleaned: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> D
 def country_summary_latest(cleaned: DataFrame) -> DataFrame:
     """Summary over only the rows of the newest snapshot holding each (code, indicator, year).
 
-    Rows are shuffled once by observation key (a key holds at most one row per snapshot and
-    repeat, so no key is hot even when an entity is). Within each partition they are reduced to
-    one partial sum per key, snapshot and name, and the newest snapshot per key is chosen by a
-    window over those reduced rows - both without a further shuffle. Only the small per-country
-    partial sums are shuffled again.
+    Rows are first reduced to one partial sum per observation key, snapshot and name (partial
+    aggregation before the shuffle, so repeated copies of a row collapse map-side however many
+    there are); the newest snapshot per key is then chosen over those reduced rows, whose number
+    per key is bounded by the number of snapshots rather than by the data.
     """
     obs = ["country_iso3", "indicator_id", "year"]
-    partial = (
-        cleaned.repartition(*obs)
-        .groupBy(*obs, "snapshot_date", "country_name")
-        .agg(F.sum("gdp_usd").alias("_sum"), F.count("gdp_usd").alias("_n"))
+    partial = cleaned.groupBy(*obs, "snapshot_date", "country_name").agg(
+        F.sum("gdp_usd").alias("_sum"), F.count("gdp_usd").alias("_n")
     )
     newest = F.max("snapshot_date").over(Window.partitionBy(*obs))
     kept = partial.withColumn("_newest", newest).where(F.col("snapshot_date") == F.col("_newest"))

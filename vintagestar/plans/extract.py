@@ -41,9 +41,10 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
     records = api.page_records(responses).join(succeeded, api.EXTRACTION, "left_semi")
 
     table = f"{out_root}/records"
+    # No repartition by date: one day may hold most records, and Spark writes each task's rows
+    # into the date folders it meets; sorting within tasks keeps one open file per task.
     (
-        records.repartition("snapshot_date")
-        .sortWithinPartitions(*api.EXTRACTION, "page", "position")
+        records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
         .partitionBy("snapshot_date")
         .parquet(table)
@@ -52,8 +53,7 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
 
     landing = f"{out_root}/raw"
     (
-        written.repartition("snapshot_date")
-        .sortWithinPartitions("indicator_id", "page", "position")
+        written.sortWithinPartitions("snapshot_date", "indicator_id", "page", "position")
         .select("snapshot_date", "record")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -55,7 +55,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     outcomes = api.extraction_outcomes(logged)
     records = api.page_records(logged).join(outcomes.where("succeeded").select(*api.EXTRACTION), api.EXTRACTION, "left_semi")
     (
-        records.repartition(*api.EXTRACTION)
+        records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*api.EXTRACTION)

@@ -10,12 +10,18 @@ same streaming job that serves live landings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def land_in_order(df: DataFrame, order_column: str, folder: str, files: int) -> str:
-    """Write ``df`` into ``files`` Parquet files cut by ranges of ``order_column``."""
-    df.repartitionByRange(files, order_column).sortWithinPartitions(order_column).write.mode(
+    """Write ``df`` into ``files`` Parquet files cut by ranges of ``order_column``.
+
+    A whole landed file shares one arrival time, so a hash of the row breaks ties: rows with the
+    same arrival time can still spread over several files instead of all going to one task.
+    """
+    tie = F.xxhash64(*df.columns)
+    df.repartitionByRange(files, F.col(order_column), tie).sortWithinPartitions(order_column).write.mode(
         "overwrite"
     ).parquet(folder)
     return folder
