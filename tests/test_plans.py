@@ -19,14 +19,20 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize(
     "name",
     ["clean_observations", "country_summary", "country_summary_latest", "revision_report", "rename_report",
-     "dedupe_measurements", "load_dim_country", "semi_join_dimensions", "check_foreign_keys", "unpack_envelope",
-     "concat_pages", "page_total_reconciliation", "resume_after_stop", "facts_by_era"],
+     "dedupe_measurements", "load_dim_country", "semi_join_dimensions", "check_foreign_keys",
+     "page_total_reconciliation", "resume_after_stop", "facts_by_era"],
 )
 def test_no_python_or_cartesian_operators(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert not [op for op in FORBIDDEN if op in text], text
 
 
+@pytest.mark.parametrize("name", ["unpack_envelope", "concat_pages"])
+def test_record_texts_are_cut_in_arrow_batches(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text and "CartesianProduct" not in text
+
+
 def test_cleaning_reads_only_needed_leaves(spark, sf0001):
     text = plan_text(jobs.clean_observations(spark, sf0001))
     schema = text.split("ReadSchema:")[1].split("\n")[0]

@@ -9,6 +9,9 @@ country and indicator objects (which are strings already) are left alone.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +42,58 @@ def parse_record_array(
 def json_elements(json_text: Column | str) -> Column:
     """Top-level elements of a JSON array as JSON texts; null when the text is not an array."""
     return F.from_json(_col(json_text), T.ArrayType(T.StringType()))
+
+
+def _skip_space(text: str, i: int) -> int:
+    while i < len(text) and text[i] in " \t\r\n":
+        i += 1
+    return i
+
+
+def _array_spans(text: str, start: int, decoder: json.JSONDecoder) -> tuple[list[tuple[int, int]], int]:
+    """(start, end) of each element of the JSON array opening at ``text[start]``, and its end."""
+    spans = []
+    i = _skip_space(text, start + 1)
+    if i < len(text) and text[i] == "]":
+        return spans, i + 1
+    while True:
+        _, end = decoder.raw_decode(text, i)
+        spans.append((i, end))
+        i = _skip_space(text, end)
+        if i < len(text) and text[i] == ",":
+            i = _skip_space(text, i + 1)
+        elif i < len(text) and text[i] == "]":
+            return spans, i + 1
+        else:
+            raise ValueError("unterminated array")
+
+
+def envelope_record_texts(body: str | None) -> list[str] | None:
+    """Exact texts of the records of a ``[metadata, records]`` body, as the source wrote them.
+
+    Null records give an empty list; a body that is not a two-element array gives None.
+    """
+    if body is None:
+        return None
+    decoder = json.JSONDecoder()
+    try:
+        i = _skip_space(body, 0)
+        if i >= len(body) or body[i] != "[":
+            return None
+        spans, end = _array_spans(body, i, decoder)
+        if len(spans) != 2 or _skip_space(body, end) != len(body):
+            return None
+        start, stop = spans[1]
+        if body[start] != "[":
+            return [] if body[start:stop] == "null" else None
+        inner, _ = _array_spans(body, start, decoder)
+        return [body[s:e] for s, e in inner]
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def record_texts(bodies: pd.Series) -> pd.Series:
+    """Arrow-batched ``envelope_record_texts``: Spark's own JSON functions re-serialise numbers
+    (``1.2E+12`` comes back as ``1.2E12``), so exact record texts are cut out in Python."""
+    return bodies.map(envelope_record_texts)

@@ -5,7 +5,8 @@ extraction has (``pages``) and how many records it advertises (``total``). An *e
 all responses of one (snapshot_date, indicator_id). Pages can be fetched more than once; the
 response used for a page is the one fetched last (ties: the larger fetch id).
 
-Everything here is a DataFrame transformation over a table of responses (``api_pages``). Per-page
+Everything here is a DataFrame transformation over a table of responses (``api_pages``); the
+only Python is the Arrow-batched cut of exact record texts out of a body (``record_texts``). Per-page
 choices are aggregations (partially aggregated before the shuffle); per-extraction facts (page
 count, total) are one row per extraction and join back to the pages on the extraction key.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.functions.json_text import json_elements
+from vintagestar.functions.json_text import json_elements, record_texts
 
 EXTRACTION = ["snapshot_date", "indicator_id"]
 
@@ -47,7 +48,7 @@ def unpack_envelope(pages: DataFrame) -> DataFrame:
     ``not_json`` (body does not parse), ``one_element`` (an array of one element), ``bad_shape``.
     """
     el = envelope(F.col("body"))
-    parsed = pages.select("fetch_id", "http_status", el.alias("el"))
+    parsed = pages.select("fetch_id", "http_status", "body", el.alias("el"))
     valid = is_valid_envelope(F.col("http_status"), F.col("el"))
     problem = (
         F.when(F.col("http_status") != 200, "http_error")
@@ -55,7 +56,7 @@ def unpack_envelope(pages: DataFrame) -> DataFrame:
         .when(F.size("el") == 1, "one_element")
         .otherwise("bad_shape")
     )
-    records = json_elements(F.get(F.col("el"), 1))
+    records = record_texts(F.col("body"))
     good = parsed.where(valid).select(
         "fetch_id",
         _metadata_int(F.col("el"), "pages", "int").alias("pages"),
@@ -149,7 +150,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     return in_range.select(
         *EXTRACTION,
         "page",
-        F.posexplode(json_elements(F.get(F.col("elements"), 1))).alias("position", "record"),
+        F.posexplode(record_texts(F.col("body"))).alias("position", "record"),
     ).select(*EXTRACTION, "page", F.col("position").cast("int"), "record")
 
 

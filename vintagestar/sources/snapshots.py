@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagestar import schemas
-from vintagestar.functions.json_text import json_elements, parse_record_array
+from vintagestar.functions.json_text import json_elements, keep_measure_text, parse_record_array
 from vintagestar.functions.paths import date_from_parts, dated_folder, path_part
 
 # Fields of a snapshot record that the scan keeps (unit is not read from files).
@@ -34,7 +34,8 @@ def read_snapshot_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     The snapshot date is recovered from the ``year=/month=/day=`` parts of the path.
     """
-    files = spark.read.option("wholetext", True).text(pattern)
+    # wholetext must be passed to text() itself: its own default would override an option.
+    files = spark.read.text(pattern, wholetext=True)
     path = F.col("_metadata.file_path")
     return files.select(
         path.alias("file_path"),
@@ -114,3 +115,14 @@ def read_landed_records(
         day = snapshot_date if isinstance(snapshot_date, str) else snapshot_date.isoformat()
         df = df.where(F.col("snapshot_date") == F.lit(day).cast("date"))
     return df.select(*[f.name for f in schemas.OBSERVATIONS_RAW.fields])
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records landed one JSON text per line under ``snapshot_date=D`` (as the extraction lands
+    them), parsed with the record schema; the measure keeps the text written. Lines split across
+    tasks, unlike the multi-line snapshot files."""
+    lines = spark.read.schema("value string, snapshot_date date").option("basePath", root).text(root)
+    record = F.from_json(keep_measure_text(F.col("value")), schemas.RAW_RECORD)
+    return lines.select("snapshot_date", record.alias("r")).select(
+        "snapshot_date", *[F.col(f"r.{f.name}").alias(f.name) for f in schemas.RAW_RECORD.fields]
+    )
