@@ -103,21 +103,32 @@ def check_foreign_keys(tables: dict[str, DataFrame], references=FACT_REFERENCES)
 
 
 def star_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Total violations per check and table; ``publishable`` only if every total is zero."""
-    not_null = check_not_null(tables).groupBy("table_name").agg(F.sum("nulls").alias("violations"))
+    """Total violations per check and table; ``publishable`` only if every total is zero.
+
+    Each table is read once for its not-null and length counts together; keys are checked by
+    one aggregation per key, references by one anti join per dimension (dimensions are small).
+    """
+    parts = []
+    for table in STAR_REQUIRED:
+        df = tables[table]
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in STAR_REQUIRED[table]), F.lit(0))
+        longs = sum((_too_long(c, n) for c, n in STAR_LENGTH_LIMITS[table].items()), F.lit(0))
+        counts = df.agg(nulls.cast("long").alias("not_null"), longs.cast("long").alias("max_length"))
+        parts.append(
+            counts.select(
+                F.explode(
+                    F.array(
+                        F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").alias("violations")),
+                        F.struct(F.lit("max_length").alias("check_name"), F.col("max_length").alias("violations")),
+                    )
+                ).alias("c")
+            ).select("c.check_name", F.lit(table).alias("table_name"), "c.violations")
+        )
     unique = check_unique(tables).groupBy("table_name").agg(F.sum("excess_rows").alias("violations"))
-    fk = check_foreign_keys(tables).agg(F.count("*").alias("violations")).select(
-        F.lit("fact_gdp").alias("table_name"), "violations"
-    )
-    length = check_max_length(tables).groupBy("table_name").agg(F.sum("violations").alias("violations"))
-    audit = _union(
-        [
-            not_null.select(F.lit("not_null").alias("check_name"), "table_name", "violations"),
-            unique.select(F.lit("unique").alias("check_name"), "table_name", "violations"),
-            fk.select(F.lit("foreign_key").alias("check_name"), "table_name", "violations"),
-            length.select(F.lit("max_length").alias("check_name"), "table_name", "violations"),
-        ]
-    ).select("check_name", "table_name", F.col("violations").cast("long"))
+    parts.append(unique.select(F.lit("unique").alias("check_name"), "table_name", "violations"))
+    fk = check_foreign_keys(tables).agg(F.count("*").alias("violations"))
+    parts.append(fk.select(F.lit("foreign_key").alias("check_name"), F.lit("fact_gdp").alias("table_name"), "violations"))
+    audit = _union(parts).select("check_name", "table_name", F.col("violations").cast("long"))
     # The audit has a fixed, small number of rows (checks x tables), so one window is fine.
     clean = F.max(F.col("violations")).over(Window.partitionBy(F.lit(1))) == 0
     return audit.withColumn("publishable", clean)
