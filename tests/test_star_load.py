@@ -125,3 +125,16 @@ def test_semi_join_drops_keys_missing_from_a_dimension(spark, two_runs):
     candidates = run2.tables["fact_gdp"].select(*schemas.FACT_KEYS, "gdp_usd")
     kept = merge.semi_join_dimensions(candidates, dims).collect()
     assert len(kept) == 5 and all(r["time_key"] != 2035 for r in kept)
+
+
+def test_daily_run_report(spark):
+    from vintagestar.plans import daily
+
+    base = fresh_folder(spark, "test-daily")
+    roots = daily.DailyRoots(f"{base}/processed", f"{base}/analytics", f"{base}/star")
+    report = daily.run_daily(spark, raw_rows(spark, {D1, D2}), star.empty_star(spark), roots, "2027-01-01 06:30:00").first()
+    assert (report["raw_rows"], report["kept_rows"], report["dropped_rows"], report["summary_rows"]) == (14, 12, 2, 5)
+    assert (report["facts_inserted"], report["facts_updated"], report["facts_untouched"]) == (6, 0, 0)
+    assert report["published"] is True
+    analytics = spark.read.parquet(roots.analytics).where("run_date = DATE'2027-01-01'")
+    assert [r["country_name"] for r in analytics.orderBy("rank").collect()][:2] == ["Alpha", "Beta"]

@@ -9,13 +9,19 @@ country and indicator objects (which are strings already) are left alone.
 
 from __future__ import annotations
 
+import sys
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Code here runs in executors' Python workers; pickling it by value means the workers do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BARE_NUMERIC_VALUE = r'("value"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
 
 

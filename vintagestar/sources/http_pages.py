@@ -20,16 +20,22 @@ serve pages without a network; the default uses ``urllib`` with the given timeou
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Code here runs in executors' Python workers; pickling it by value means the workers do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Fetch = Callable[[str, float], tuple[int, str]]
 
 RESPONSE_SCHEMA = (
