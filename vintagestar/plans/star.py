@@ -212,7 +212,11 @@ def write_star_in_order(
     candidates = conform.dedupe_measurements(staged, revisions)
     if fold:
         candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
-    candidates = merge.semi_join_dimensions(candidates, read_star(spark, run_dir))
+    dims = {
+        name: spark.read.parquet(star_table_path(run_dir, name))
+        for name in ("dim_country", "dim_indicator", "dim_time")
+    }
+    candidates = merge.semi_join_dimensions(candidates, dims)
     return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
 
 
