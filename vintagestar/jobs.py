@@ -18,7 +18,14 @@ from vintagestar import schemas
 from vintagestar.functions.paths import date_from_parts, path_part
 from vintagestar.operators import cleaning, conform, history, merge, quality, runs, summary
 from vintagestar.plans import daily, layers, star
+from vintagestar.plans.extract import extract_snapshots
+from vintagestar.plans.replay import replay_history as replay
 from vintagestar.sources import pages, snapshots, tables
+from vintagestar.sources import staging as stg
+from vintagestar.streaming.incremental import start_incremental_load
+from vintagestar.streaming.landing import read_landed, start_landing_stream
+from vintagestar.streaming.sources import land_in_order
+from vintagestar.streaming.summary import read_summary, start_summary_stream
 from vintagestar.workspace import fresh_folder, shared_root
 
 DEFAULT_RUN_TS = "2027-01-01 06:30:00"
@@ -58,43 +65,53 @@ def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records with the nested codes and names as flat columns, nothing filtered."""
     return cleaning.flatten_records(_raw(spark, folder))
 
 
 def cast_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct date text with the integer year it parses to."""
     return cleaning.year_of_dates(_raw(spark, folder))
 
 
 def cast_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct measure text with the double it parses to."""
     return cleaning.measure_of_values(_raw(spark, folder))
 
 
 def drop_null_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records whose measure reads as a double, with the parsed measure."""
     return cleaning.drop_null_measure(_raw(spark, folder))
 
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned observation rows of every snapshot (the staging rows of the star)."""
     return _staging(spark, folder)
 
 
 def dropped_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows cleaning drops, with the reason, written to a dated quarantine layer and read back."""
     root = fresh_folder(spark, "quarantine")
     return layers.write_quarantine(spark, _raw(spark, folder), root, DEFAULT_RUN_DATE)
 
 
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, kept, dropped, summary and staged row counts, in one scan."""
     return cleaning.row_audit(_raw(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Five cleaned rows for a log."""
     return cleaning.preview_rows(_staging(spark, folder))
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows without whole-row repeats."""
     return cleaning.distinct_rows(_staging(spark, folder))
 
 
 def snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, kept, dropped and late-landed rows per snapshot date."""
     return cleaning.snapshot_audit(_raw(spark, folder))
 
 
@@ -102,38 +119,47 @@ def snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows with all three star keys present."""
     return conform.drop_null_keys(_staging(spark, folder))
 
 
 def project_star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows renamed to the star's key names."""
     return conform.project_star_keys(_staging(spark, folder))
 
 
 def resolve_country_name(spark: SparkSession, folder: str) -> DataFrame:
+    """One name per country code: the greatest in binary order."""
     return conform.resolve_country_names(_staging(spark, folder))
 
 
 def distinct_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """One indicator row per code seen, named by the code."""
     return conform.distinct_indicators(_staging(spark, folder))
 
 
 def dedupe_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact candidate per key with the largest value over all snapshots."""
     return conform.dedupe_measurements(_staging(spark, folder))
 
 
 def distinct_on_year(spark: SparkSession, folder: str) -> DataFrame:
+    """One time-dimension candidate per observed year."""
     return conform.time_candidates(_staging(spark, folder))
 
 
 def decade_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed year with its decade."""
     return conform.time_candidates(_staging(spark, folder)).select("year", "decade")
 
 
 def era_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed year with its era label."""
     return conform.time_candidates(_staging(spark, folder)).select("year", "era")
 
 
 def load_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact candidates stamped with the run's single load time."""
     stamp = F.lit(DEFAULT_RUN_TS).cast("timestamp_ntz")
     return conform.dedupe_measurements(_staging(spark, folder)).withColumn("loaded_at", stamp)
 
@@ -142,26 +168,32 @@ def load_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean measure and row count per country name and code."""
     return summary.country_summary(_staging(spark, folder))
 
 
 def rank_by_average(spark: SparkSession, folder: str) -> DataFrame:
+    """The country summary ranked by mean, highest first."""
     return summary.rank_by_average(summary.country_summary(_staging(spark, folder)))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-ranked countries."""
     return summary.top_countries(summary.country_summary(_staging(spark, folder)))
 
 
 def country_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The country summary over only the newest snapshot holding each observation."""
     return summary.country_summary_latest(_staging(spark, folder))
 
 
 def revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose value changed from one snapshot to the next."""
     return history.revision_report(_staging(spark, folder))
 
 
 def rename_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes whose chosen name changed from one snapshot to the next."""
     return history.rename_report(_raw(spark, folder))
 
 
@@ -169,22 +201,26 @@ def rename_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows written to the processed layer under the run date, read back."""
     root = fresh_folder(spark, "processed")
     return layers.write_processed(spark, _staging(spark, folder), root, DEFAULT_RUN_DATE)
 
 
 def write_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked summary written to the analytics layer under the run date, read back."""
     root = fresh_folder(spark, "analytics")
     ranked = summary.rank_by_average(summary.country_summary(_staging(spark, folder)))
     return layers.write_analytics(spark, ranked, root, DEFAULT_RUN_DATE)
 
 
 def publish_country_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analytics job: raw records to the ranked summary in the analytics layer."""
     root = fresh_folder(spark, "analytics")
     return layers.publish_country_analytics(spark, _raw(spark, folder), root, DEFAULT_RUN_DATE)
 
 
 def write_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One day's raw records landed as JSON lines and read back."""
     root = fresh_folder(spark, "raw")
     day = F.lit(DEFAULT_LANDING_DATE).cast("date")
     snapshots.land_raw_records(_raw(spark, folder).where(F.col("snapshot_date") == day), root, DEFAULT_LANDING_DATE)
@@ -192,10 +228,12 @@ def write_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dated_layer_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records of one snapshot date."""
     return _raw(spark, folder).where(F.col("snapshot_date") == F.lit(DEFAULT_READ_DATE).cast("date"))
 
 
 def run_date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot date recovered from each file's year=/month=/day= path and checked."""
     files = _files(spark, folder)
     parts = files.select(
         "file_path",
@@ -214,14 +252,17 @@ def run_date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of every landed snapshot file; a bad file gives one all-null row."""
     return snapshots.scan_snapshot_files(_files(spark, folder))
 
 
 def corrupt_snapshot_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot file's element count and status (ok, empty, corrupt)."""
     return snapshots.classify_snapshot_files(_files(spark, folder))
 
 
 def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of both raw layouts, matched by column name."""
     scanned = snapshots.scan_snapshot_files(_files(spark, folder)).drop("file_path")
     return snapshots.union_layouts(_raw(spark, folder), scanned)
 
@@ -230,18 +271,22 @@ def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paged_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages 1..N of every extraction with the response used for each."""
     return pages.served_pages(_pages(spark, folder))
 
 
 def unpack_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response split into metadata and records, or the problem it has."""
     return pages.unpack_envelope(_pages(spark, folder))
 
 
 def concat_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the used valid pages 1..N of every extraction."""
     return pages.page_records(_pages(spark, folder))
 
 
 def page_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Records served against the advertised total, per extraction."""
     return pages.reconcile_totals(_pages(spark, folder))
 
 
@@ -249,43 +294,51 @@ def page_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def semi_join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact candidates whose keys exist in the stored dimensions."""
     stored = _stored(spark, folder)
     return merge.semi_join_dimensions(conform.dedupe_measurements(_rollup(spark, folder)), stored)
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored indicator dimension plus unseen codes."""
     stored = _stored(spark, folder)
     out = merge.insert_if_absent(stored["dim_indicator"], conform.distinct_indicators(_staging(spark, folder)), ["indicator_key"])
     return out.drop("action")
 
 
 def upsert_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored country dimension after the type-1 name upsert."""
     return load_dim_country(spark, folder).drop("action")
 
 
 def load_dim_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The country dimension after the upsert, with what each row underwent."""
     stored = _stored(spark, folder)
     names = conform.resolve_country_names(_staging(spark, folder))
     return merge.upsert_dimension(stored["dim_country"], names, ["country_key"], ["country_name"])
 
 
 def load_dim_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator dimension after inserting unseen codes, with the action."""
     stored = _stored(spark, folder)
     return merge.insert_if_absent(stored["dim_indicator"], conform.distinct_indicators(_staging(spark, folder)), ["indicator_key"])
 
 
 def load_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension after inserting unseen years, with the action."""
     stored = _stored(spark, folder)
     return merge.insert_if_absent(stored["dim_time"], conform.time_candidates(_staging(spark, folder)), ["time_key"])
 
 
 def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after upserting the candidates."""
     stored = _stored(spark, folder)
     candidates = conform.dedupe_measurements(_rollup(spark, folder))
     return merge.upsert_fact(stored["fact_gdp"], candidates, DEFAULT_RUN_TS).drop("action")
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """New fact candidates with ids above every stored id."""
     stored = _stored(spark, folder)
     fact = stored["fact_gdp"]
     candidates = conform.dedupe_measurements(_rollup(spark, folder))
@@ -295,12 +348,14 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the upsert against the updated dimensions, with each row's action."""
     stored = _stored(spark, folder)
     built = star.build_star(_rollup(spark, folder), stored, DEFAULT_RUN_TS, rolled_up=True)
     return built["fact_gdp"]
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact without the facts of requested countries."""
     stored = _stored(spark, folder)
     removals = tables.read_table(spark, folder, "country_removals")
     fact, _ = merge.cascade_delete(stored["fact_gdp"], stored["dim_country"], removals)
@@ -308,6 +363,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facts_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts summarised by indicator and era."""
     stored = _stored(spark, folder)
     joined = stored["fact_gdp"].join(stored["dim_time"].select("time_key", "era"), "time_key")
     return joined.groupBy("indicator_key", "era").agg(
@@ -316,15 +372,18 @@ def facts_by_era(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_star_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact read with its declared schema."""
     return _stored(spark, folder)["fact_gdp"]
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required values per star column."""
     required = {_STORED_NAMES[k]: v for k, v in schemas.STAR_REQUIRED.items()}
     return quality.check_not_null(_stored_as_named(spark, folder), required)
 
 
 def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Over-long text values per limited column of staging and the star."""
     stored = _stored_as_named(spark, folder)
     named_limits = {_STORED_NAMES[k]: v for k, v in schemas.STAR_LENGTH_LIMITS.items()}
     return quality.check_staging_length(_staging(spark, folder)).unionByName(
@@ -333,16 +392,19 @@ def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by more than one row, per star key."""
     stored = _stored_as_named(spark, folder)
     keys = {_STORED_NAMES[k]: v for k, v in schemas.STAR_KEYS.items()}
     return quality.check_unique(stored, keys)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts whose keys are missing from their dimension."""
     return quality.check_foreign_keys(_stored(spark, folder))
 
 
 def star_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per check and table of the stored star, and whether it may be published."""
     audit = quality.star_audit(_stored(spark, folder))
     return audit.withColumn("table_name", F.coalesce(F.create_map(*[F.lit(x) for kv in _STORED_NAMES.items() for x in kv])[F.col("table_name")], F.col("table_name")))
 
@@ -362,12 +424,14 @@ def _stored_as_named(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """A full star load into a fresh run folder, audited; returns the new fact."""
     root = fresh_folder(spark, "star")
     load = star.load_star(spark, _staging(spark, folder), _stored(spark, folder), root, DEFAULT_RUN_TS)
     return load.tables["fact_gdp"]
 
 
 def load_star_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """A star load in which the newest snapshot holding an observation wins."""
     root = fresh_folder(spark, "star")
     load = star.load_star(
         spark, _staging(spark, folder), _stored(spark, folder), root, DEFAULT_RUN_TS, revisions="latest"
@@ -376,6 +440,7 @@ def load_star_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily job; returns its one-row report."""
     base = fresh_folder(spark, "daily")
     roots = daily.DailyRoots(f"{base}/processed", f"{base}/analytics", f"{base}/star")
     return daily.run_daily(spark, _raw(spark, folder), _stored(spark, folder), roots, DEFAULT_RUN_TS)
@@ -389,10 +454,12 @@ def _run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_published_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The run readers must use: the newest complete one."""
     return runs.latest_published_run(_run_log(spark, folder))
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot dates still needing a load, with the attempt to use."""
     return runs.dates_to_resume(_run_log(spark, folder))
 
 
@@ -401,15 +468,12 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    from vintagestar.plans.extract import extract_snapshots
-
+    """The extraction job over the stored responses; returns the landed records."""
     return extract_snapshots(spark, _pages(spark, folder), fresh_folder(spark, "extract")).records
 
 
 def jdbc_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the cleaned rows (emptied first) and return the staged table."""
-    from vintagestar.sources import staging as stg
-
     base = fresh_folder(spark, "staging")
     database = "vintagestar_" + base.rsplit("-", 1)[-1]
     table = stg.create_catalog_staging(spark, database, f"{base}/warehouse", "stg_observations")
@@ -419,8 +483,6 @@ def jdbc_staging_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def truncate_reload(spark: SparkSession, folder: str) -> DataFrame:
     """A full load through staging: empty, stage, load the star from staging, empty again."""
-    from vintagestar.sources import staging as stg
-
     base = fresh_folder(spark, "staging")
     database = "vintagestar_" + base.rsplit("-", 1)[-1]
     table = stg.create_catalog_staging(spark, database, f"{base}/warehouse", "stg_observations")
@@ -432,20 +494,16 @@ def truncate_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_history(spark: SparkSession, folder: str) -> DataFrame:
-    from vintagestar.plans.replay import replay_history as replay
-
+    """The star history rebuilt from an empty start; returns the last day's fact."""
     return replay(spark, _staging(spark, folder), fresh_folder(spark, "replay"))
 
 
 def _arrivals(spark: SparkSession, df: DataFrame, column: str, purpose: str, files: int) -> str:
-    from vintagestar.streaming.sources import land_in_order
-
     return land_in_order(df, column, fresh_folder(spark, purpose), files)
 
 
 def streaming_country_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from vintagestar.streaming.summary import read_summary, start_summary_stream
-
+    """The country summary maintained by a stream over the records in arrival order."""
     source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 8)
     out = fresh_folder(spark, "summary")
     query = start_summary_stream(spark, source, f"{out}/summary", f"{out}/_checkpoint", files_per_batch=2)
@@ -454,8 +512,7 @@ def streaming_country_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    from vintagestar.streaming.incremental import start_incremental_load
-
+    """The star folded batch by batch from a stream of the records; returns the final fact."""
     source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 4)
     out = fresh_folder(spark, "incremental")
     query = start_incremental_load(spark, source, f"{out}/star", f"{out}/_checkpoint")
@@ -465,8 +522,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
-    from vintagestar.streaming.landing import read_landed, start_landing_stream
-
+    """API responses landed by a stream in fetch order; returns the landed records."""
     source = _arrivals(spark, _pages(spark, folder), "fetched_at", "arrivals", 4)
     out = fresh_folder(spark, "landing")
     query = start_landing_stream(spark, source, f"{out}/landing", f"{out}/_checkpoint")
