@@ -88,6 +88,16 @@ def latest_written(spark: SparkSession, star_root: str) -> dict[str, DataFrame]
     return None if row is None else read_star(spark, row["run_dir"])
 
 
+def written_runs(spark: SparkSession, star_root: str) -> list:
+    """Fully written runs (complete or rejected), newest first: run_dir and batch_id only.
+
+    The run log holds one row per load, so this is small metadata, not data.
+    """
+    log = read_run_log(spark, star_root).where(F.col("status").isin("complete", "rejected"))
+    ordered = log.orderBy(F.col("run_ts").desc(), F.col("run_id").desc())
+    return ordered.select("run_dir", "batch_id").collect()
+
+
 def batch_recorded(spark: SparkSession, star_root: str, batch_id: int) -> bool:
     """Whether a run for this batch id was already written (a replayed batch changes nothing)."""
     log = read_run_log(spark, star_root)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagestar import schemas
@@ -22,16 +21,17 @@ from vintagestar.streaming.sources import file_stream
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, star_root: str) -> None:
-    """Fold one micro-batch of raw records into the star under ``star_root``."""
-    if star.batch_recorded(spark, star_root, batch_id):
+    """Fold one micro-batch of raw records into the star under ``star_root``.
+
+    The load reduces the batch once into a rollup table of its run folder, so the batch's rows
+    are read a single time.
+    """
+    written = star.written_runs(spark, star_root)
+    if any(r["batch_id"] == batch_id for r in written):
         return
-    current = star.latest_written(spark, star_root) or star.empty_star(spark)
-    staging = clean_observations(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-        star.load_star(spark, staging, current, star_root, run_ts, fold=True, batch_id=batch_id)
-    finally:
-        staging.unpersist()
+    current = star.read_star(spark, written[0]["run_dir"]) if written else star.empty_star(spark)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    star.load_star(spark, clean_observations(batch), current, star_root, run_ts, fold=True, batch_id=batch_id)
 
 
 def start_incremental_load(
