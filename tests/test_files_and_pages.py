@@ -73,6 +73,8 @@ RESPONSES = [
     (6, "Y", 3, DAY, dt.datetime(2026, 7, 1, 5, 1), 200, json.dumps([{"message": "invalid"}])),
     (7, "Z", 1, DAY, dt.datetime(2026, 7, 1, 5, 0), 502, "<html>"),
     (8, "Z", 2, DAY, dt.datetime(2026, 7, 1, 5, 0), 200, _body(2, 2, 3, REC)[:40]),
+    (9, "W", 1, DAY, dt.datetime(2026, 7, 1, 5, 0), 200, json.dumps({"page": 1})),
+    (10, "W", 2, DAY, dt.datetime(2026, 7, 1, 5, 0), 200, json.dumps([[1], REC])),
 ]
 
 
@@ -88,7 +90,7 @@ def responses(spark):
 def test_unpack_envelope_problems(responses):
     rows = pages.unpack_envelope(responses).collect()
     problems = {r["fetch_id"]: r["problem"] for r in rows if r["problem"]}
-    assert problems == {2: "http_error", 6: "one_element", 7: "http_error", 8: "not_json"}
+    assert problems == {2: "http_error", 6: "one_element", 7: "http_error", 8: "not_json", 9: "bad_shape", 10: "bad_shape"}
     first = sorted((r for r in rows if r["fetch_id"] == 1), key=lambda r: r["position"])
     assert [json.loads(r["record"]) for r in first] == REC
     assert first[0]["pages"] == 2 and first[0]["total"] == 3
@@ -97,7 +99,7 @@ def test_unpack_envelope_problems(responses):
 
 def test_served_pages_records_and_totals(responses):
     served = {(r["indicator_id"], r["page"]): r["fetch_id"] for r in pages.served_pages(responses).collect()}
-    assert served == {("X", 1): 1, ("X", 2): 3, ("Y", 1): 5, ("Y", 2): None, ("Y", 3): 6, ("Z", 1): 7}
+    assert served == {("X", 1): 1, ("X", 2): 3, ("Y", 1): 5, ("Y", 2): None, ("Y", 3): 6, ("Z", 1): 7, ("W", 1): 9}
     recs = pages.page_records(responses).collect()
     assert sorted((r["indicator_id"], r["page"], r["position"]) for r in recs) == [
         ("X", 1, 0), ("X", 1, 1), ("X", 2, 0), ("Y", 1, 0), ("Y", 1, 1)]
@@ -106,4 +108,4 @@ def test_served_pages_records_and_totals(responses):
     assert (totals["X"]["served"], totals["X"]["missing_pages"], totals["X"]["complete"]) == (3, 0, True)
     assert (totals["Y"]["served"], totals["Y"]["missing_pages"], totals["Y"]["complete"]) == (2, 2, False)
     outcomes = {r["indicator_id"]: (r["succeeded"], r["first_failed_page"]) for r in pages.extraction_outcomes(responses).collect()}
-    assert outcomes == {"X": (True, None), "Y": (False, 2), "Z": (False, 1)}
+    assert outcomes == {"X": (True, None), "Y": (False, 2), "Z": (False, 1), "W": (False, 1)}

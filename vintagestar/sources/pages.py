@@ -52,7 +52,7 @@ def unpack_envelope(pages: DataFrame) -> DataFrame:
     valid = is_valid_envelope(F.col("http_status"), F.col("el"))
     problem = (
         F.when(F.col("http_status") != 200, "http_error")
-        .when(F.col("el").isNull(), "not_json")
+        .when(F.try_parse_json(F.col("body")).isNull(), "not_json")
         .when(F.size("el") == 1, "one_element")
         .otherwise("bad_shape")
     )
