@@ -138,3 +138,24 @@ def test_daily_run_report(spark):
     assert report["published"] is True
     analytics = spark.read.parquet(roots.analytics).where("run_date = DATE'2027-01-01'")
     assert [r["country_name"] for r in analytics.orderBy("rank").collect()][:2] == ["Alpha", "Beta"]
+
+
+def test_code_without_any_name_blocks_publishing(spark, two_runs):
+    root, run1, _ = two_runs
+    nameless = raw_rows(spark, {D1}).union(
+        spark.createDataFrame([(D2, LANDED, ("GDP", "GDP"), ("EE", None), "", "2001", "5", "", "", 0)],
+                              schemas.OBSERVATIONS_RAW))
+    load = star.load_star(spark, cleaning.clean_observations(nameless), run1.tables, root, "2026-07-03 06:30:00", D2)
+    assert not load.published
+    audit = {(r["check_name"], r["table_name"]): r["violations"] for r in load.audit.collect()}
+    assert audit[("not_null", "dim_country")] == 1
+    assert {r["country_key"]: r["country_name"] for r in load.tables["dim_country"].collect()}["EE"] is None
+
+
+def test_region_survives_a_name_update(spark):
+    stored = spark.createDataFrame([("AA", "Old", "North", "High")], schemas.DIM_COUNTRY)
+    source = spark.createDataFrame([("AA", "Alpha"), ("BB", None)], "country_key string, country_name string")
+    rows = {r["country_key"]: r for r in merge.upsert_dimension(stored, source, ["country_key"], ["country_name"]).collect()}
+    assert (rows["AA"]["country_name"], rows["AA"]["region"], rows["AA"]["income_level"], rows["AA"]["action"]) == (
+        "Alpha", "North", "High", "matched")
+    assert (rows["BB"]["country_name"], rows["BB"]["region"], rows["BB"]["action"]) == (None, None, "inserted")
