@@ -139,34 +139,3 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def audit_by(tables: dict[str, DataFrame], group: str) -> DataFrame:
-    """Total violations of all checks per value of ``group`` (e.g. per run date), in one job.
-
-    For stars stored side by side in one partitioned table per star table; every group present
-    in any table gets a row, with zero when it is clean.
-    """
-    parts = []
-    for table, columns in STAR_REQUIRED.items():
-        df = tables[table]
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in columns), F.lit(0))
-        parts.append(df.groupBy(group).agg(nulls.cast("long").alias("violations")))
-    for table, key_sets in STAR_KEYS.items():
-        for key in key_sets:
-            present = F.lit(True)
-            for k in key:
-                present = present & F.col(k).isNotNull()
-            counted = tables[table].where(present).groupBy(group, *key).count()
-            parts.append(
-                counted.groupBy(group).agg(F.sum(F.greatest(F.col("count") - 1, F.lit(0))).cast("long").alias("violations"))
-            )
-    fact = tables["fact_gdp"]
-    for fact_col, (dim, dim_col) in FACT_REFERENCES.items():
-        keys = tables[dim].select(group, F.col(dim_col).alias(fact_col)).distinct()
-        broken = fact.join(keys, [group, fact_col], "left_anti")
-        parts.append(broken.groupBy(group).agg(F.count("*").alias("violations")))
-    for table, cols in STAR_LENGTH_LIMITS.items():
-        longs = sum((_too_long(c, n) for c, n in cols.items()), F.lit(0))
-        parts.append(tables[table].groupBy(group).agg(longs.cast("long").alias("violations")))
-    return _union(parts).groupBy(group).agg(F.sum("violations").cast("long").alias("violations"))

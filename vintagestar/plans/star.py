@@ -2,13 +2,14 @@
 
 A load computes the four new tables from the staging rows and the current star, writes them
 together under a fresh run folder (never over the folder being read), reads them back, audits
-them (not-null, length, unique and foreign-key checks) and only then appends a ``complete`` row
-to the run log. Readers take the newest complete run, so a failed audit or an interrupted write
-leaves the previous star readable. One writer at a time is assumed.
+them (not-null, length, unique and foreign-key checks) and only then appends a run-log row:
+``complete`` when the audit is clean, ``rejected`` otherwise. Readers take the newest complete
+run, so a failed audit or an interrupted write (no log row at all) leaves the previous star
+readable. One writer at a time is assumed.
 
 The run log is a small Parquet table at ``<star_root>/_runs`` with the columns of ``LOAD_RUNS``.
-A run folder holds one sub-folder per table; a run folder may also be a path template with a
-``{table}`` field when several runs share one partitioned table (see ``plans.replay``).
+A run folder holds one sub-folder per table; ``<root>@<date>`` names one day of a replayed
+history (see ``plans.replay``), and a path with a ``{table}`` field names tables kept elsewhere.
 """
 
 from __future__ import annotations
@@ -98,15 +99,6 @@ def written_runs(spark: SparkSession, star_root: str) -> list:
     return ordered.select("run_dir", "batch_id").collect()
 
 
-def batch_recorded(spark: SparkSession, star_root: str, batch_id: int) -> bool:
-    """Whether a run for this batch id was already written (a replayed batch changes nothing)."""
-    log = read_run_log(spark, star_root)
-    return (
-        log.where((F.col("batch_id") == batch_id) & F.col("status").isin("complete", "rejected")).limit(1).count()
-        > 0
-    )
-
-
 def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
@@ -175,24 +167,6 @@ def _keep_greatest(source: DataFrame, stored: DataFrame, keys: list[str], column
     )
 
 
-def write_star(tables: dict[str, DataFrame], run_dir: str) -> dict[str, int]:
-    """Write the four tables (without ``action``) under ``run_dir``; returns fact action counts."""
-    observation = Observation("fact_actions")
-    for name in STAR_NAMES:
-        df = tables[name]
-        if name == "fact_gdp" and "action" in df.columns:
-            df = df.observe(
-                observation,
-                *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "untouched")],
-            )
-        columns = [f.name for f in schemas.STAR_TABLES[name].fields]
-        df.select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
-    try:
-        return {k: int(v) for k, v in observation.get.items()}
-    except Exception:
-        return {}
-
-
 def write_star_in_order(
     spark: SparkSession,
     staging: DataFrame,
