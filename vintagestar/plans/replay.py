@@ -23,6 +23,7 @@ log, with ``run_dir`` = ``<root>@<date>``, which ``plans.star.read_star`` resolv
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,8 +116,10 @@ def replay_history(spark: SparkSession, staging: DataFrame, out_root: str) -> Da
                 era_of("year").alias("era"), "valid_from", F.lit(None).cast("date").alias("valid_to"))
     )
     tables = {"dim_country": country, "dim_indicator": indicator, "dim_time": time, "fact_gdp": fact}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(_history_path(out_root, name))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, _history_path(out_root, name)) for name, df in tables.items()]
+        for future in writes:
+            future.result()
 
     last = _publish_days(spark, out_root, days)
     if last is None:

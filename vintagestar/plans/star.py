@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,7 @@ from vintagestar.operators import conform, merge, quality, runs
 from vintagestar.sources.tables import read_declared
 
 STAR_NAMES = ("dim_country", "dim_indicator", "dim_time", "fact_gdp")
+DIMENSIONS = ("dim_country", "dim_indicator", "dim_time")
 
 
 @dataclass
@@ -190,20 +192,33 @@ def write_star_in_order(
     source.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     tables = build_star(staged, current, run_ts, revisions, fold, rolled_up=True)
-    for name in ("dim_country", "dim_indicator", "dim_time"):
-        columns = [f.name for f in schemas.STAR_TABLES[name].fields]
-        tables[name].select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
+    write_tables({name: tables[name] for name in DIMENSIONS}, run_dir)
     candidates = conform.dedupe_measurements(staged, revisions)
     if fold:
         candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
-    dims = {
-        name: spark.read.parquet(star_table_path(run_dir, name))
-        for name in ("dim_country", "dim_indicator", "dim_time")
-    }
+    dims = {name: spark.read.parquet(star_table_path(run_dir, name)) for name in DIMENSIONS}
     candidates = merge.semi_join_dimensions(candidates, dims)
     return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
 
 
+def write_tables(tables: dict[str, DataFrame], run_dir: str) -> None:
+    """Write independent star tables as concurrent Spark jobs (their declared columns only).
+
+    Each write is its own job; submitting them from separate driver threads lets the scheduler
+    run them side by side instead of paying each job's fixed cost in turn. The first failure is
+    raised after all writes have ended.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
+        columns = [f.name for f in schemas.STAR_TABLES[name].fields]
+        df.select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, name))
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for future in [pool.submit(write, item) for item in tables.items()]:
+            future.result()
+
+
 def _write_fact(fact: DataFrame, run_dir: str) -> dict[str, int]:
     observation = Observation("fact_actions")
     observed = fact.observe(
