@@ -36,9 +36,12 @@ class Extraction:
 def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str) -> Extraction:
     """Land the records of every complete extraction of ``responses`` under ``out_root``."""
     out_root = out_root.rstrip("/")
-    outcomes = api.extraction_outcomes(responses)
+    used = api.written_used_responses(spark, responses, f"{out_root}/_used")
+    outcomes_path = f"{out_root}/_outcomes"
+    api.extraction_outcomes(responses, used).write.mode("overwrite").parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
     succeeded = outcomes.where("succeeded").select(*api.EXTRACTION)
-    records = api.page_records(responses).join(succeeded, api.EXTRACTION, "left_semi")
+    records = api.page_records(responses, used).join(succeeded, api.EXTRACTION, "left_semi")
 
     table = f"{out_root}/records"
     # No repartition by date: one day may hold most records, and Spark writes each task's rows
@@ -67,7 +70,7 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
         write_dated(spark.createDataFrame([], "value string"), landing, row["snapshot_date"], "snapshot_date", "text")
 
     failures = outcomes.where(~F.col("succeeded")).select(*api.EXTRACTION, "first_failed_page")
-    totals = api.reconcile_totals(responses)
+    totals = api.reconcile_totals(responses, used)
     for row in failures.collect():
         log.warning("extraction %s %s failed at page %s", row["snapshot_date"], row["indicator_id"],
                     row["first_failed_page"])

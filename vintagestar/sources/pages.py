@@ -82,6 +82,17 @@ def unpack_envelope(pages: DataFrame) -> DataFrame:
     return good.unionByName(bad)
 
 
+def written_used_responses(spark, pages: DataFrame, path: str) -> DataFrame:
+    """``used_responses`` written once to ``path`` and read back, for jobs that derive several
+    outputs from it: the per-page aggregation shuffles every body, so it should run once."""
+    used_responses(pages).drop("elements", "valid").write.mode("overwrite").parquet(path)
+    used = spark.read.parquet(path)
+    el = envelope(F.col("body"))
+    return used.withColumn("elements", el).withColumn(
+        "valid", is_valid_envelope(F.col("http_status"), F.col("elements"))
+    )
+
+
 def used_responses(pages: DataFrame) -> DataFrame:
     """The response used for each (extraction, page): the latest fetch, ties to the larger id.
 
@@ -117,12 +128,13 @@ def _page_numbers(n_pages: Column) -> Column:
     return F.when(n_pages >= 1, F.sequence(F.lit(1), n_pages)).otherwise(F.array().cast("array<int>"))
 
 
-def served_pages(pages: DataFrame) -> DataFrame:
+def served_pages(pages: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Pages 1..N of every extraction with the response used for each (null if never fetched).
 
-    An extraction whose page 1 is not valid gives only its page 1 row.
+    An extraction whose page 1 is not valid gives only its page 1 row. ``used`` may pass
+    ``used_responses(pages)`` already computed (and written), here and below.
     """
-    used = used_responses(pages)
+    used = used_responses(pages) if used is None else used
     sizes = extraction_sizes(used)
     wanted = sizes.select(
         *EXTRACTION,
@@ -137,12 +149,12 @@ def served_pages(pages: DataFrame) -> DataFrame:
     ).select(*EXTRACTION, "page", "fetch_id", "http_status", "body")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Records of the used valid responses of pages 1..N, one row each, repeats kept.
 
     Columns: snapshot_date, indicator_id, page, position (0-based), record (JSON text).
     """
-    used = used_responses(pages)
+    used = used_responses(pages) if used is None else used
     sizes = extraction_sizes(used).where(F.col("first_valid"))
     in_range = used.where("valid").join(sizes.select(*EXTRACTION, "n_pages"), EXTRACTION).where(
         F.col("page").between(F.lit(1), F.col("n_pages"))
@@ -154,9 +166,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     ).select(*EXTRACTION, "page", F.col("position").cast("int"), "record")
 
 
-def reconcile_totals(pages: DataFrame) -> DataFrame:
+def reconcile_totals(pages: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Per extraction with a valid page 1: pages N, advertised total, records served, pages missing."""
-    used = used_responses(pages)
+    used = used_responses(pages) if used is None else used
     sizes = extraction_sizes(used).where(F.col("first_valid"))
     counted = used.where("valid").select(
         *EXTRACTION,
@@ -185,9 +197,9 @@ def reconcile_totals(pages: DataFrame) -> DataFrame:
     )
 
 
-def extraction_outcomes(pages: DataFrame) -> DataFrame:
+def extraction_outcomes(pages: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Per extraction: succeeded (page 1 valid and every page 1..N valid) and first failing page."""
-    served = served_pages(pages)
+    served = served_pages(pages, used)
     el = envelope(F.col("body"))
     ok = F.coalesce(is_valid_envelope(F.col("http_status"), el), F.lit(False))
     return served.groupBy(*EXTRACTION).agg(

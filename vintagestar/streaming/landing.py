@@ -52,8 +52,17 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     touched = batch.select(*api.EXTRACTION).distinct()
     logged = spark.read.schema(schemas.API_PAGES).parquet(responses_path).join(touched, api.EXTRACTION, "left_semi")
 
-    outcomes = api.extraction_outcomes(logged)
-    records = api.page_records(logged).join(outcomes.where("succeeded").select(*api.EXTRACTION), api.EXTRACTION, "left_semi")
+    base = root.rstrip("/")
+    used = api.written_used_responses(spark, logged, f"{base}/_used/batch={batch_id}")
+    outcomes_path = f"{base}/_outcomes/batch={batch_id}"
+    touched.join(api.extraction_outcomes(logged, used), api.EXTRACTION, "left").select(
+        *api.EXTRACTION,
+        F.coalesce(F.col("succeeded"), F.lit(False)).alias("complete"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    ).write.mode("overwrite").parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    complete = outcomes.where("complete").select(*api.EXTRACTION)
+    records = api.page_records(logged, used).join(complete, api.EXTRACTION, "left_semi")
     (
         records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
@@ -61,11 +70,8 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         .partitionBy(*api.EXTRACTION)
         .parquet(records_path)
     )
-    touched.join(outcomes, api.EXTRACTION, "left").select(
-        *api.EXTRACTION,
-        F.coalesce(F.col("succeeded"), F.lit(False)).alias("complete"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-    ).write.mode("append").parquet(status_path)
+    # The status rows go last: they are what readers trust.
+    outcomes.write.mode("append").parquet(status_path)
 
 
 def start_landing_stream(
