@@ -71,7 +71,11 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
 
     failures = outcomes.where(~F.col("succeeded")).select(*api.EXTRACTION, "first_failed_page")
     totals = api.reconcile_totals(responses, used)
-    for row in failures.collect():
+    # The full report is ``failures``; the log names the first few only.
+    failed = failures.count()
+    if failed:
+        log.warning("%d extractions failed and landed nothing", failed)
+    for row in failures.orderBy(*api.EXTRACTION).limit(20).collect():
         log.warning("extraction %s %s failed at page %s", row["snapshot_date"], row["indicator_id"],
                     row["first_failed_page"])
     return Extraction(written, failures, totals, landing)
