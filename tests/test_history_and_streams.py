@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag, spark_rows
 from vintagestar import jobs, schemas
+from vintagestar.operators import conform
 from vintagestar.plans import layers
 from vintagestar.workspace import fresh_folder
 
@@ -70,3 +71,14 @@ def test_extraction_lands_only_complete_extractions(spark, sf0001):
     landed = jobs.extract_snapshot(spark, sf0001)
     concat = jobs.concat_pages(spark, sf0001)
     assert landed.join(concat, ["snapshot_date", "indicator_id", "page", "position"], "left_anti").count() == 0
+
+
+def test_star_as_of_a_middle_day_equals_a_load_up_to_that_day(spark, sf0001):
+    fact = jobs.star_as_of(spark, sf0001)
+    day = F.lit(jobs.DEFAULT_LANDING_DATE).cast("date")
+    staging = jobs.clean_observations(spark, sf0001).where(F.col("snapshot_date") <= day)
+
+    cols = [*schemas.FACT_KEYS, "gdp_usd"]
+    assert_same_bag(spark_rows(fact, cols), spark_rows(conform.dedupe_measurements(staging), cols), "as of")
+    assert {r["loaded_at"].isoformat() for r in fact.select("loaded_at").distinct().collect()} == {
+        f"{jobs.DEFAULT_LANDING_DATE}T06:30:00"}

@@ -19,6 +19,7 @@ from vintagestar.functions.paths import date_from_parts, path_part
 from vintagestar.operators import cleaning, conform, history, merge, quality, runs, summary
 from vintagestar.plans import daily, layers, star
 from vintagestar.plans.extract import extract_snapshots
+from vintagestar.plans.replay import read_star_as_of
 from vintagestar.plans.replay import replay_history as replay
 from vintagestar.sources import pages, snapshots, tables
 from vintagestar.sources import staging as stg
@@ -528,3 +529,10 @@ def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
     query = start_landing_stream(spark, source, f"{out}/landing", f"{out}/_checkpoint")
     query.awaitTermination()
     return read_landed(spark, f"{out}/landing")
+
+
+def star_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as published on one day (``DEFAULT_LANDING_DATE``) of the rebuilt history."""
+    root = fresh_folder(spark, "replay")
+    replay(spark, _staging(spark, folder), root)
+    return read_star_as_of(spark, root, DEFAULT_LANDING_DATE)["fact_gdp"]
