@@ -61,12 +61,12 @@ def components(edges: DataFrame) -> DataFrame:
 def classes(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The classes that similar bucket mates form, as node, root for nodes that have a partner.
 
-    ``buckets`` has columns bucket and node (bigint, a node at most once in a bucket);
+    ``buckets`` has columns bucket and node (bigint; repeated rows count once);
     ``similar`` takes distinct pairs a, b and returns those that are similar. Empty buckets give
     no rows.
     """
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = saved(buckets.join(heads.drop("n"), "bucket"), "buckets")
+    ends = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    members = saved(buckets.join(ends.where("head < last").drop("last"), "bucket").distinct(), "buckets")
     pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     edges = saved(similar(pairs), "similar")
     roots = components(edges)

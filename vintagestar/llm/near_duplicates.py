@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagestar.llm.linking import classes
-from vintagestar.llm.tables import saved, text_key
+from vintagestar.llm.tables import saved, sized, text_key
 from vintagestar.llm.words import (
     LETTERS_AND_DIGITS,
     folded_texts,
@@ -148,7 +148,7 @@ def near_duplicate_classes(
     def similar(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         one_each = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-        one_each = one_each.select(F.col("node").alias("rep"), F.col("doc_id").alias("rep_id"))
+        one_each = sized(saved(one_each.select(F.col("node").alias("rep"), F.col("doc_id").alias("rep_id")), "wanted"))
         is_one = (F.col("node") == F.col("rep")) & F.col("doc_id").eqNullSafe(F.col("rep_id"))
         texts = docs.select("doc_id", key, "text").join(one_each, is_one, "left_semi")
         sets = saved(texts.select("node", _elements()("text").alias("units")), "shingles").dropDuplicates(["node"])
@@ -160,8 +160,7 @@ def near_duplicate_classes(
             .select("a", "b")
         )
 
-    buckets = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
-    roots = classes(buckets.select("bucket", "node"), similar)
+    roots = classes(sketches.select(F.explode("bands").alias("bucket"), "node"), similar)
     has_words = F.size("bands") > 0
     grouped = sketches.select("doc_id", "node", has_words.alias("has_words")).join(roots, "node", "left")
     grouped = saved(grouped.select("doc_id", "has_words", F.coalesce("root", "node").alias("root")), "groups")
@@ -176,3 +175,19 @@ def near_duplicate_classes(
         )
         .withColumn("keeps", F.col("doc_id").eqNullSafe(F.col("group_id")))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents without those of which a near duplicate with a lesser doc_id stays.
+
+    Of rows that repeat a doc_id within a group, all stay if that doc_id does, but for exact repeats
+    of doc_id and text, of which one stays. Texts without words all stay. Columns are as they were.
+    """
+    groups = near_duplicate_classes(docs, similarity)
+    leaving = groups.where("not keeps").select(F.col("doc_id").alias("_leaving")).distinct()
+    kept = docs.join(sized(saved(leaving, "duplicates")), F.col("doc_id") == F.col("_leaving"), "left_anti")
+    repeats = groups.where("keeps and group_size > 1").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    repeats = sized(saved(repeats.select(F.col("doc_id").alias("_repeated")), "duplicates"))
+    once = kept.join(repeats, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left_anti")
+    again = kept.join(repeats, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left_semi")
+    return once.union(again.dropDuplicates(["doc_id", "text"]))

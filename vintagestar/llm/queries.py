@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagestar.llm import bpe, decontamination, near_duplicates
+from vintagestar.llm import bpe, decontamination, language, language_model, lines, near_duplicates, pseudonyms, quality, sentence_spans, warc
+from vintagestar.llm.tables import saved
 from vintagestar.sources.tables import read_table
 
 
@@ -48,3 +49,55 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its quality counts and whether the rules keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    measured = saved(quality.measure(docs).drop("text"), "quality")
+    judged = quality.judge(measured, saved(quality.thresholds(measured), "thresholds"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    return judged.select("doc_id", *[F.col(f"quality.{c}").alias(c) for c in counts], "kept", "broken")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text with private values replaced, under a key made for the example."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key="example key")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text without passages that an earlier document has."""
+    return sentence_spans.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text without lines that repeat an earlier one, exactly or nearly."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its record as read back from the archives that all pages were written to."""
+    pages = read_table(spark, folder, "pages")
+    index = warc.write_archives(pages, warc.archive_folder(pages))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def languages_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document and per page, its language. Documents have no markup or address; their source
+    stands for the host."""
+    docs = read_table(spark, folder, "documents")
+    pages = language.page_evidence(read_table(spark, folder, "pages"))
+    none = F.lit(None).cast("string").alias("declared")
+    texts = docs.select("doc_id", "text", none, F.col("source").alias("host")).unionByName(
+        pages.select("page_id", "text", "declared", "host"), allowMissingColumns=True
+    )
+    found = language.identify(texts, language.learn_languages(docs))
+    return found.select("doc_id", "page_id", "lang", "probability", "text_lang", "declared")
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log probability. A tenth of the documents is held out, another tunes."""
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(0))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold == 0).alias("held_out"), (fold == 1).alias("tuning"))
+    return language_model.score_texts(docs)

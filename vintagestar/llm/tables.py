@@ -23,3 +23,42 @@ def text_key(text: Column) -> Column:
     """64-bit hash that stands for a text: equal texts share it, so copies collapse before any
     text is shuffled. Among n different texts about n^2 / 3.7e19 pairs collide."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+#: Rows of keys or numbers that are sent to every executor; a few dozen megabytes at most.
+SMALL_ROWS = 1_000_000
+
+
+def sized(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """A written table, marked for broadcast if it holds at most a million keys or numbers.
+
+    ``values`` says how many a row holds (one if left out). Larger tables stay as they are and are
+    joined by a shuffle.
+    """
+    held = df.agg(F.coalesce(F.sum(F.lit(1) if values is None else values), F.lit(0))).first()[0]
+    return F.broadcast(df) if held <= SMALL_ROWS else df
+
+
+def without(pieces: Column, removed: Column) -> Column:
+    """The strings of an array but for those at the given positions (from 0), joined to one."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed)
+    return F.transform(kept, lambda at: F.get(pieces, at))
+
+
+def drop_pieces(docs: DataFrame, pieces: Column, glue: str, removed: DataFrame, counted: str) -> DataFrame:
+    """The documents without some pieces of their texts.
+
+    ``pieces`` cuts column text into an array that ``glue`` joins again; ``removed`` has doc_id,
+    text_key and at, the position of a piece to remove (from 0). Column ``counted`` says how many
+    went; a text that loses none stays as it is, be it null.
+    """
+    columns = [c for c in docs.columns if c != counted]
+    gone = removed.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("at").alias("_at"))
+    gone = sized(saved(gone, "removed"), F.size("_at"))
+    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
+    cut = docs.join(gone, here, "left").select(*columns, "_at", F.when(F.col("_at").isNotNull(), pieces).alias("_pieces"))
+    text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(F.array_join(without(F.col("_pieces"), F.col("_at")), glue))
+    return cut.select(
+        *[text.alias(c) if c == "text" else F.col(c) for c in columns],
+        F.when(F.col("_at").isNull(), 0).otherwise(F.size("_at")).cast("bigint").alias(counted),
+    )
