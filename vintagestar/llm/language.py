@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagestar.llm.near_duplicates import GROUP_BYTES, groups_of
-from vintagestar.llm.tables import saved, sized
+from vintagestar.llm.tables import bound, saved, sized
 from vintagestar.llm.words import folded_texts, folding_table
 
 #: Trigrams are counted by hash, in so many cells for each language.
@@ -103,8 +103,9 @@ def _text_scores(model: dict[str, np.ndarray]):
 
 def _shares(scores: Column) -> Column:
     """Probabilities in proportion to exp(score)."""
-    top = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    return F.transform(top, lambda e: e / F.aggregate(top, F.lit(0.0), lambda a, b: a + b))
+    powers = bound(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))
+    total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
+    return bound(total, lambda t: F.transform(powers, lambda e: e / t))
 
 
 def identify(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
@@ -150,8 +151,8 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     def smoothed(n: Column, wider: Column) -> Column:
         """Shares of a group without the page itself, smoothed towards a wider group's."""
         others = F.zip_with(n, F.col("_own"), lambda a, own: F.greatest(a - own, F.lit(0.0)))
-        return F.transform(
-            F.zip_with(others, wider, lambda a, w: a + PRIOR_PAGES * w), lambda a: a / (total(others) + PRIOR_PAGES)
+        return bound(
+            total(others) + PRIOR_PAGES, lambda t: F.zip_with(others, wider, lambda a, w: (a + PRIOR_PAGES * w) / t)
         )
 
     none = F.array_repeat(F.lit(0.0), size)

@@ -91,6 +91,9 @@ def measure(docs: DataFrame) -> DataFrame:
     failed = (F.col("_n_words") < MIN_WORDS) | (
         100 * F.col("_n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_n_words")
     )
+    # The optimizer moves no filter below a row number. Moved below the counts, a filter on them would
+    # count anew for each of its conditions and, within arrays, for each element.
+    failed = failed | (F.monotonically_increasing_id() < 0)
     return counted.select(
         *columns, F.struct(*[F.col(f"_{name}").alias(name) for name in counts], failed.alias("base_failed")).alias("quality")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,23 @@ def sized(df: DataFrame, values: Column | None = None) -> DataFrame:
     return F.broadcast(df) if held <= SMALL_ROWS else df
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row.
+
+    A column that a function of array elements refers to is computed anew for every element where
+    the optimizer moves a filter below its definition; a bound value never is.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def without(pieces: Column, removed: Column) -> Column:
-    """The strings of an array but for those at the given positions (from 0), joined to one."""
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed)
-    return F.transform(kept, lambda at: F.get(pieces, at))
+    """The strings of an array but for those at the given positions (from 0)."""
+
+    def kept(strings: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(strings) - 1), removed)
+        return F.transform(places, lambda at: F.get(strings, at))
+
+    return bound(pieces, kept)
 
 
 def drop_pieces(docs: DataFrame, pieces: Column, glue: str, removed: DataFrame, counted: str) -> DataFrame:
