@@ -13,95 +13,86 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.llm.tables import saved
+from vintagestar.llm.tables import saved, sized
 
 #: Rounds with one leader for each bucket before the remaining pairs are compared directly.
-LEADER_ROUNDS = 6
-#: Remaining pairs for each remaining member that are compared without a further leader round.
-PAIRS_EACH = 8
+LEADER_ROUNDS = 4
+#: Remaining pairs for each item in a bucket that are compared without a further leader round.
+PAIRS_EACH = 20
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Distributed union-find: the least node of every connected component.
+    """Distributed union-find: one number for every connected component.
 
-    ``edges`` has columns a and b (bigint). Returns node, root for every node of an edge. Rounds
-    alternate between hanging a node's greater neighbours and its lesser ones on the least
-    neighbour, until nothing changes; a chain of n nodes takes about log n rounds. Only minima
-    are aggregated, so a node with very many neighbours is not gathered anywhere. No edges give
-    no rows; an edge from a node to itself counts for nothing.
+    ``edges`` has columns a and b (bigint). Returns node, root for every node of an edge between two
+    different nodes. In each round every node takes the least number among itself and its neighbours,
+    and the edges between nodes of different numbers become the next round's edges; with nodes numbered
+    at random their count shrinks by a steady factor. Only minima are aggregated, so a node with very
+    many neighbours is not gathered anywhere.
     """
-    tree = saved(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
-        "links",
-    )
-    before = None
-    while True:
-        both = tree.select("u", "v").union(tree.select(F.col("v"), F.col("u")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (
-            both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        )
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(least, "u")
-            .select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
-            .select(F.col("e.v").alias("u"), F.col("e.m").alias("v"))
-            .where("u <> v")
-            .distinct()
-        )
-        tree = saved(small, "links")
-        now = tree.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    roots = tree.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    return tree.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
+    edges = saved(edges.where("a <> b").select("a", "b").distinct(), "links")
+    roots = None
+    while edges.head(1):
+        both = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
+        both = both.union(edges.select("b", "a"))
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
+        least = sized(saved(least, "links"))
+        if roots is None:
+            roots = least
+        else:
+            next_root = least.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            roots = roots.join(next_root, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        left = least.select(F.col("node").alias("a"), F.col("root").alias("ra"))
+        right = least.select(F.col("node").alias("b"), F.col("root").alias("rb"))
+        moved = edges.join(left, "a").join(right, "b").where("ra <> rb")
+        edges = saved(moved.select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else saved(roots, "roots")
 
 
 def classes(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The classes that similar bucket mates form, as node, root for nodes that have a partner.
 
-    ``buckets`` has columns bucket and node (bigint; repeated rows count once);
-    ``similar`` takes distinct pairs a, b and returns those that are similar. Empty buckets give
-    no rows.
+    ``buckets`` has columns bucket and node (bigint; repeated rows count once); ``similar`` takes
+    distinct pairs a, b and returns those that are similar. Empty buckets give no rows.
+
+    A member found similar to a leader counts as settled with all others that are similar to the same
+    one. Members that are not settled with each other are compared directly once there are few such
+    pairs, and else with a further leader.
     """
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    members = saved(buckets.join(ends.where("head < last").drop("last"), "bucket").distinct(), "buckets")
-    pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    edges = saved(similar(pairs), "similar")
-    roots = components(edges)
+    shared = sized(saved(ends.where("head < last").drop("last"), "buckets"))
+    members = saved(buckets.join(shared, "bucket").distinct(), "buckets")
+    items = members.count()
+    edges, settled = None, None
     for turn in range(LEADER_ROUNDS + 1):
-        # The head has met all others of its bucket that were not yet in its class.
-        rest = members.where("node <> head").select("bucket", "node").join(roots, "node", "left")
-        rest = rest.select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        mixed = (
-            rest.groupBy("bucket", "root")
-            .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node")).alias("h"))
+        pairs = members.where("node <> head")
+        pairs = pairs.where("label <> head_label") if turn else pairs
+        found = saved(similar(pairs.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "similar")
+        edges = found if edges is None else edges.union(found)
+        # One number for those similar to the same leader, the leader included.
+        met = edges.select(F.col("b").alias("node"), F.col("a").alias("label")).union(edges.select("a", "a"))
+        settled = sized(saved(met.groupBy("node").agg(F.min("label").alias("label")), "settled"))
+        # The head has met all others of its bucket that it was not settled with.
+        rest = members.where("node <> head").select("bucket", "node").join(settled, "node", "left")
+        rest = rest.select("bucket", "node", F.coalesce("label", "node").alias("label"))
+        heads = (
+            rest.groupBy("bucket", "label")
+            .agg(F.count("*").alias("n"), F.min(F.xxhash64("node", F.lit(turn))).alias("h"))
             .groupBy("bucket")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum(F.col("n") * F.col("n")).alias("own"),
-                F.min(F.struct("h.h", "h.node", "root")).alias("h"),
-                F.count("*").alias("roots"),
-            )
-            .where("roots > 1")
-            .select("bucket", "n", "own", F.col("h.node").alias("head"), F.col("h.root").alias("head_root"))
+            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"), F.min("h").alias("h"), F.count("*").alias("labels"))
+            .where("labels > 1")
         )
-        members = saved(rest.join(mixed, "bucket"), "buckets")
-        size = members.groupBy("bucket").agg(F.first("n").alias("n"), F.first("own").alias("own")).agg(
-            F.sum("n").alias("rows"), (F.sum(F.col("n").cast("double") * F.col("n") - F.col("own")) / 2).alias("pairs")
-        ).first()
-        if not size["rows"]:
+        heads = sized(saved(heads, "buckets"))
+        n_pairs = heads.agg(F.coalesce(F.sum((F.col("n").cast("double") * F.col("n") - F.col("own")) / 2), F.lit(0.0))).first()[0]
+        if not n_pairs:
             break
-        last = turn == LEADER_ROUNDS or size["pairs"] <= PAIRS_EACH * size["rows"]
-        if last:
-            other = members.select("bucket", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = members.join(other, "bucket").where("node < b and root <> other").select(F.col("node").alias("a"), "b")
-        else:
-            pairs = members.where("root <> head_root").select(F.col("head").alias("a"), F.col("node").alias("b"))
-        found = saved(similar(pairs.distinct()), "similar")
-        edges = edges.union(found)
-        roots = components(edges)
-        if last:
+        rest = saved(rest.join(heads.select("bucket", "h"), "bucket"), "buckets")
+        if n_pairs <= PAIRS_EACH * items or turn == LEADER_ROUNDS:
+            other = rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
+            pairs = rest.join(other, "bucket").where("node < b and label <> other").select(F.col("node").alias("a"), "b")
+            edges = edges.union(saved(similar(pairs.distinct()), "similar"))
             break
-    return roots
+        is_head = F.xxhash64("node", F.lit(turn)) == F.col("h")
+        head = rest.where(is_head).select("bucket", F.col("node").alias("head"), F.col("label").alias("head_label"))
+        members = saved(rest.drop("h").join(head, "bucket"), "buckets")
+    return components(edges)
