@@ -356,11 +356,14 @@ def load_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact without the facts of requested countries."""
+    """Removes requested countries: writes the trimmed country dimension and fact to a run folder
+    and returns the fact as written."""
     stored = _stored(spark, folder)
     removals = tables.read_table(spark, folder, "country_removals")
-    fact, _ = merge.cascade_delete(stored["fact_gdp"], stored["dim_country"], removals)
-    return fact
+    fact, countries = merge.cascade_delete(stored["fact_gdp"], stored["dim_country"], removals)
+    run_dir = fresh_folder(spark, "removals")
+    star.write_tables({"fact_gdp": fact, "dim_country": countries}, run_dir)
+    return star.read_star(spark, run_dir)["fact_gdp"]
 
 
 def facts_by_era(spark: SparkSession, folder: str) -> DataFrame:

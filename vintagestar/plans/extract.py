@@ -1,14 +1,15 @@
-"""The extraction job: API responses to landed raw records, one folder per snapshot date.
+"""The extraction job: API responses to landed raw records, one folder per snapshot date and indicator.
 
 An extraction (one indicator on one snapshot date) lands only when page 1 is valid and every
 page 1..N has a valid latest response; otherwise it lands nothing and is reported with its first
-failing page. Records are landed unmodified, one JSON text per line, under ``snapshot_date=D``;
+failing page. Records are landed unmodified, one JSON text per line, under
+``snapshot_date=D/indicator_id=I``;
 the job also keeps a Parquet record table with each record's page and position, which is what
 it returns (read back), and a per-extraction report of records served against the advertised
 total.
 
-Rerunning a day replaces that day's landing only (dynamic partition overwrite), and a day whose
-extractions all failed is emptied explicitly, since dynamic overwrite would skip it.
+Rerunning an extraction replaces its own landing only (dynamic partition overwrite); one that fails
+leaves what it landed before.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagestar.sources import pages as api
-from vintagestar.sources.lake import write_dated
+from vintagestar.sources.tables import read_declared
 
 log = logging.getLogger(__name__)
 
@@ -45,37 +46,31 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
 
     table = f"{out_root}/records"
     # No repartition by date: one day may hold most records, and Spark writes each task's rows
-    # into the date folders it meets; sorting within tasks keeps one open file per task.
+    # into the folders it meets; sorting within tasks keeps one open file per task. Only the folders
+    # of extractions that succeeded now are replaced.
     (
         records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
-        .partitionBy("snapshot_date")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*api.EXTRACTION)
         .parquet(table)
     )
-    written = spark.read.parquet(table).select(*api.EXTRACTION, "page", "position", "record")
+    stored = read_declared(spark, table, records.schema, partitioned=True)
+    written = stored.join(succeeded, api.EXTRACTION, "left_semi")
 
     landing = f"{out_root}/raw"
     (
-        written.sortWithinPartitions("snapshot_date", "indicator_id", "page", "position")
-        .select("snapshot_date", "record")
+        written.sortWithinPartitions(*api.EXTRACTION, "page", "position")
+        .select(*api.EXTRACTION, "record")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
+        .partitionBy(*api.EXTRACTION)
         .text(landing)
     )
-    # Days seen in the responses that landed no record at all: empty their folders explicitly.
-    landed_days = written.select("snapshot_date").distinct()
-    empty_days = responses.select("snapshot_date").distinct().join(landed_days, "snapshot_date", "left_anti")
-    for row in empty_days.collect():
-        write_dated(spark.createDataFrame([], "value string"), landing, row["snapshot_date"], "snapshot_date", "text")
 
     failures = outcomes.where(~F.col("succeeded")).select(*api.EXTRACTION, "first_failed_page")
     totals = api.reconcile_totals(responses, used)
-    # The full report is ``failures``; the log names the first few only.
     failed = failures.count()
     if failed:
-        log.warning("%d extractions failed and landed nothing", failed)
-    for row in failures.orderBy(*api.EXTRACTION).limit(20).collect():
-        log.warning("extraction %s %s failed at page %s", row["snapshot_date"], row["indicator_id"],
-                    row["first_failed_page"])
+        log.warning("%d extractions failed and landed nothing; see %s", failed, outcomes_path)
     return Extraction(written, failures, totals, landing)

@@ -15,6 +15,7 @@ history (see ``plans.replay``), and a path with a ``{table}`` field names tables
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -49,9 +50,10 @@ def star_table_path(run_dir: str, table: str) -> str:
 def read_star(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
     """The four tables of one run folder, with declared schemas (missing tables read as empty).
 
-    A run folder written as ``<root>@<date>`` names one day of a replayed history.
+    A run folder that ends in ``@<date>`` names one day of a replayed history; any other @ is part
+    of the path, as in the address of a cloud store.
     """
-    if "@" in run_dir:
+    if re.search(r"@\d{4}-\d{2}-\d{2}$", run_dir):
         from vintagestar.plans.replay import read_star_as_of
 
         root, day = run_dir.rsplit("@", 1)
@@ -145,20 +147,28 @@ def build_star(
     """
     if revisions == "max" and not rolled_up:
         staging = conform.observation_rollup(staging)
-    names = conform.resolve_country_names(staging, revisions)
+    dims = build_dimensions(staging, current, revisions, fold)
     candidates = conform.dedupe_measurements(staging, revisions)
     if fold:
-        names = _keep_greatest(names, current["dim_country"], ["country_key"], "country_name")
         candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
+    candidates = merge.semi_join_dimensions(candidates, dims)
+    fact = merge.upsert_fact(current["fact_gdp"], candidates, run_ts)
+    return {**dims, "fact_gdp": fact}
+
+
+def build_dimensions(
+    staging: DataFrame, current: dict[str, DataFrame], revisions: str = "max", fold: bool = False
+) -> dict[str, DataFrame]:
+    """The three new dimensions, each with an ``action`` column, without touching the fact."""
+    names = conform.resolve_country_names(staging, revisions)
+    if fold:
+        names = _keep_greatest(names, current["dim_country"], ["country_key"], "country_name")
     country = merge.upsert_dimension(current["dim_country"], names, ["country_key"], ["country_name"])
     indicator = merge.insert_if_absent(
         current["dim_indicator"], conform.distinct_indicators(staging), ["indicator_key"]
     )
     time = merge.insert_if_absent(current["dim_time"], conform.time_candidates(staging), ["time_key"])
-    dims = {"dim_country": country, "dim_indicator": indicator, "dim_time": time}
-    candidates = merge.semi_join_dimensions(candidates, dims)
-    fact = merge.upsert_fact(current["fact_gdp"], candidates, run_ts)
-    return {**dims, "fact_gdp": fact}
+    return {"dim_country": country, "dim_indicator": indicator, "dim_time": time}
 
 
 def _keep_greatest(source: DataFrame, stored: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -191,8 +201,7 @@ def write_star_in_order(
     staged_path = f"{run_dir.rstrip('/')}/_staging"
     source.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    tables = build_star(staged, current, run_ts, revisions, fold, rolled_up=True)
-    write_tables({name: tables[name] for name in DIMENSIONS}, run_dir)
+    write_tables(build_dimensions(staged, current, revisions, fold), run_dir)
     candidates = conform.dedupe_measurements(staged, revisions)
     if fold:
         candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
@@ -276,11 +285,17 @@ def load_star(
     revisions: str = "max",
     fold: bool = False,
     batch_id: int | None = None,
+    stream: str | None = None,
 ) -> StarLoad:
-    """One all-or-nothing star load into a fresh run folder under ``star_root``."""
+    """One all-or-nothing star load into a fresh run folder under ``star_root``.
+
+    A load of a stream's batch goes to a folder of that stream, by which the run log tells its
+    batch ids from those of other loads.
+    """
     run_id = new_run_id()
     stamp = run_ts.replace(":", "").replace(" ", "T").replace("-", "").replace(".", "")
-    run_dir = f"{star_root.rstrip('/')}/run={stamp}-{run_id}"
+    parent = star_root.rstrip("/") + (f"/stream={stream}" if stream else "")
+    run_dir = f"{parent}/run={stamp}-{run_id}"
     actions = write_star_in_order(spark, staging, current, run_dir, run_ts, revisions, fold)
     published, audit, written = audit_and_publish(
         spark, star_root, run_dir, run_id, run_ts, snapshot_date, batch_id

@@ -22,16 +22,19 @@ EXTRACTION = ["snapshot_date", "indicator_id"]
 
 
 def envelope(body: Column) -> Column:
-    """Top-level elements of a response body as JSON texts, null unless it is a JSON array."""
-    return json_elements(body)
+    """Top-level elements of a response body as JSON texts, null unless it is a JSON array with
+    nothing after it (which Spark's parser alone would let pass)."""
+    return F.when(F.rtrim(body, F.lit(" \t\r\n")).endswith("]"), json_elements(body))
 
 
 def is_valid_envelope(status: Column, elements: Column) -> Column:
-    """Status 200 and a two-element array whose first element is an object."""
+    """Status 200 and an array of two elements: an object, then an array of records or null."""
+    second = F.ltrim(F.get(elements, 1))
     return F.coalesce(
         (status == 200)
         & (F.size(elements) == 2)
-        & F.ltrim(F.get(elements, 0)).startswith("{"),
+        & F.ltrim(F.get(elements, 0)).startswith("{")
+        & (second.isNull() | second.startswith("[") | (second == "null")),
         F.lit(False),
     )
 
@@ -114,11 +117,15 @@ def used_responses(pages: DataFrame) -> DataFrame:
 
 
 def extraction_sizes(used: DataFrame) -> DataFrame:
-    """Per extraction: whether page 1's used response is valid, its page count N and total."""
+    """Per extraction: whether page 1's used response is valid, its page count N and total.
+
+    An extraction whose page 1 was never fetched counts as one without a valid page 1.
+    """
     first = used.where(F.col("page") == 1)
+    first = used.select(*EXTRACTION).distinct().join(first, EXTRACTION, "left")
     return first.select(
         *EXTRACTION,
-        F.col("valid").alias("first_valid"),
+        F.coalesce("valid", F.lit(False)).alias("first_valid"),
         F.when(F.col("valid"), _metadata_int(F.col("elements"), "pages", "int")).alias("n_pages"),
         F.when(F.col("valid"), _metadata_int(F.col("elements"), "total", "bigint")).alias("total"),
     )

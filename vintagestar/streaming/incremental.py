@@ -11,6 +11,7 @@ and new ones get ids above every stored id, so ids never change across batches.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,18 +21,30 @@ from vintagestar.plans import star
 from vintagestar.streaming.sources import file_stream
 
 
-def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, star_root: str) -> None:
+def stream_name(checkpoint: str) -> str:
+    """A name for the stream that keeps its progress in this checkpoint folder."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def fold_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, star_root: str, stream: str = "default"
+) -> None:
     """Fold one micro-batch of raw records into the star under ``star_root``.
 
+    Only a batch of the same stream with the same id counts as done: other loads and other streams
+    number their batches on their own.
+
     The load reduces the batch once into a rollup table of its run folder, so the batch's rows
     are read a single time.
     """
     written = star.written_runs(spark, star_root)
-    if any(r["batch_id"] == batch_id for r in written):
+    if any(r["batch_id"] == batch_id and f"/stream={stream}/" in r["run_dir"] for r in written):
         return
     current = star.read_star(spark, written[0]["run_dir"]) if written else star.empty_star(spark)
     run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-    star.load_star(spark, clean_observations(batch), current, star_root, run_ts, fold=True, batch_id=batch_id)
+    star.load_star(
+        spark, clean_observations(batch), current, star_root, run_ts, fold=True, batch_id=batch_id, stream=stream
+    )
 
 
 def start_incremental_load(
@@ -39,9 +52,10 @@ def start_incremental_load(
 ):
     """Start the incremental load over landed raw files; runs until no file is left."""
     stream = file_stream(spark, source, schemas.OBSERVATIONS_RAW, files_per_batch)
+    name = stream_name(checkpoint)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: fold_batch(spark, batch, batch_id, star_root))
+        .foreachBatch(lambda batch, batch_id: fold_batch(spark, batch, batch_id, star_root, name))
         .trigger(availableNow=True)
         .start()
     )
