@@ -44,18 +44,23 @@ def spans(parts: list[str]) -> Iterator[tuple[int, int, int]]:
         held -= len(words[full[start]])
 
 
-@F.arrow_udf("array<struct<at: int, size: int, span: bigint>>")
-def _spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("at", pa.int32()), ("size", pa.int32()), ("span", pa.int64())]))
-    for texts in batches:
-        rows = [[{"at": a, "size": n, "span": h} for a, n, h in spans(parts.as_py() or [])] for parts in texts]
-        yield pa.array(rows, kind)
+def _spans():
+    """A column function: sentences -> the spans they form."""
+
+    @F.arrow_udf("array<struct<at: int, size: int, span: bigint>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("at", pa.int32()), ("size", pa.int32()), ("span", pa.int64())]))
+        for texts in batches:
+            rows = [[{"at": a, "size": n, "span": h} for a, n, h in spans(parts.as_py() or [])] for parts in texts]
+            yield pa.array(rows, kind)
+
+    return find.asNondeterministic()
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
     """The sentences to remove: doc_id, text_key, at. Of equal spans, the first by doc_id (a missing
     one before all others) and position stays."""
-    parts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _spans(sentences(F.col("text"))).alias("spans"))
+    parts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _spans()(sentences(F.col("text"))).alias("spans"))
     found = saved(parts.select("doc_id", "text_key", F.inline("spans")), "spans")
     order = F.struct("doc_id", "text_key", "at")
     first = found.groupBy("span").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
