@@ -27,7 +27,7 @@ from vintagestar.llm.tables import saved
 from vintagestar.llm.words import WHITE_SPACE, folded_texts, folding_table, hash_words, mix
 
 #: Bytes of text in a block; a task holds one block, and the counts of its words, at a time.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000
 END = np.uint64(0x5E0F7E87)
 #: Logarithms of estimates are rounded to a quarter of a power of two for learning the weights.
 STEPS, LEAST = 4, 40
@@ -59,6 +59,18 @@ class Block:
         return np.add.reduceat(per_token, self.starts)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted hashes as steps from one to the next, their highest bytes first and together: these are
+    mostly zeros, which the shuffle's compression removes."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return steps.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def _local_counts(ranges: int):
     """Each different word and pair of a block with its count in training texts, by hash range."""
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
@@ -71,7 +83,7 @@ def _local_counts(ranges: int):
             n = np.bincount(at, weights=training, minlength=len(keys)).astype(np.uint32)
             cuts = [0, *np.searchsorted(keys, edges), len(keys)]
             out += [
-                (size, k, keys[a:b].tobytes(), n[a:b].tobytes())
+                (size, k, packed(keys[a:b]), n[a:b].tobytes())
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
                 if a < b
             ]
@@ -100,7 +112,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
 
     ``deleted`` holds the part of the sums that comes from tuning texts, for blocks of such texts.
     """
-    keys = [np.frombuffer(k, dtype=np.uint64) for k in rows.column("keys").to_pylist()]
+    keys = [unpacked(k) for k in rows.column("keys").to_pylist()]
     counts = np.concatenate([np.frombuffer(n, dtype=np.uint32) for n in rows.column("n").to_pylist()])
     tuning = rows.column("tuning").to_pylist()
     known, at = np.unique(np.concatenate(keys), return_inverse=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagestar.llm.linking import classes
-from vintagestar.llm.tables import drop_pieces, saved, sized, text_key
+from vintagestar.llm.tables import bound, drop_pieces, saved, sized, text_key
 
 SIMILARITY = 0.8
 #: Shorter lines, without blanks at their ends, are too common to be copies; they all stay.
@@ -71,13 +71,21 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def similar(pairs: DataFrame) -> DataFrame:
         wanted = sized(saved(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "wanted"))
         texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
-        every = F.array_distinct(shingles_of(F.col("line"), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"))
-        sets = saved(texts.select("line_key", F.transform(every, lambda s: F.xxhash64(s)).alias("set")), "shingles")
-        shared = F.size(F.array_intersect("x.set", "y.set"))
+        texts = saved(texts, "candidates")
+
+        def alike(x: Column, y: Column) -> Column:
+            shared = F.size(F.array_intersect(x, y))
+            return bound(shared, lambda n: n >= similarity * (F.size(x) + F.size(y) - n))
+
+        def every(line: str) -> Column:
+            return F.array_distinct(shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"))
+
+        # The lines travel, not their shingles, which are many times longer.
+        both = F.struct(every("x.line").alias("x"), every("y.line").alias("y"))
         return (
-            pairs.join(sets.alias("x"), F.col("a") == F.col("x.line_key"))
-            .join(sets.alias("y"), F.col("b") == F.col("y.line_key"))
-            .where(shared >= similarity * (F.size("x.set") + F.size("y.set") - shared))
+            pairs.join(texts.alias("x"), F.col("a") == F.col("x.line_key"))
+            .join(texts.alias("y"), F.col("b") == F.col("y.line_key"))
+            .where(bound(both, lambda sets: alike(sets["x"], sets["y"])))
             .select("a", "b")
         )
 

@@ -15,7 +15,7 @@ LETTERS_AND_DIGITS = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Only white space separates words.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
-WINDOW = 1 << 22
+WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
