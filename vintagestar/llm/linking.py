@@ -18,7 +18,7 @@ from vintagestar.llm.tables import saved, sized
 #: Rounds with one leader for each bucket before the remaining pairs are compared directly.
 LEADER_ROUNDS = 4
 #: Remaining pairs for each item in a bucket that are compared without a further leader round.
-PAIRS_EACH = 20
+PAIRS_EACH = 4
 
 
 def components(edges: DataFrame) -> DataFrame:
