@@ -25,18 +25,20 @@ def components(edges: DataFrame) -> DataFrame:
     """Distributed union-find: one number for every connected component.
 
     ``edges`` has columns a and b (bigint). Returns node, root for every node of an edge between two
-    different nodes. In each round every node takes the least number among itself and its neighbours,
-    and the edges between nodes of different numbers become the next round's edges; with nodes numbered
-    at random their count shrinks by a steady factor. Only minima are aggregated, so a node with very
-    many neighbours is not gathered anywhere.
+    different nodes. In each round every node takes the one that comes first, in a random order, among
+    itself and its neighbours, and the edges between nodes that took different ones become the next
+    round's edges, whose count shrinks by a steady factor. Only minima are aggregated, so a node with
+    very many neighbours is not gathered anywhere.
     """
     edges = saved(edges.where("a <> b").select("a", "b").distinct(), "links")
     roots = None
     while edges.head(1):
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
         both = both.union(edges.select("b", "a"))
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        least = sized(saved(least, "links"))
+        rank = F.xxhash64("other")
+        least = both.groupBy("node").agg(F.min(rank).alias("rank"), F.min_by("other", rank).alias("other"))
+        root = F.when(F.col("rank") < F.xxhash64("node"), F.col("other")).otherwise(F.col("node"))
+        least = sized(saved(least.select("node", root.alias("root")), "links"))
         if roots is None:
             roots = least
         else:
@@ -49,50 +51,69 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else saved(roots, "roots")
 
 
+def _left_to_compare(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Bucket members with their class, but for the leaders, which have met all others."""
+    rest = members.where("node <> head").select("bucket", "node").join(roots, "node", "left")
+    return rest.select("bucket", "node", F.coalesce("root", "node").alias("label"))
+
+
+def _labels_of_buckets(rest: DataFrame, turn: int) -> DataFrame:
+    """For buckets with several classes: n_pairs of members of different classes, the largest class
+    (main), and the least random number of a member (h), which picks the next leader."""
+    return (
+        rest.groupBy("bucket", "label")
+        .agg(F.count("*").alias("n"), F.min(F.xxhash64("node", F.lit(turn))).alias("h"))
+        .withColumn("n", F.col("n").cast("double"))
+        .groupBy("bucket")
+        .agg(
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs"),
+            F.max_by("label", "n").alias("main"),
+            F.min("h").alias("h"),
+        )
+        .where("n_pairs > 0")
+    )
+
+
 def classes(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The classes that similar bucket mates form, as node, root for nodes that have a partner.
 
     ``buckets`` has columns bucket and node (bigint; repeated rows count once); ``similar`` takes
     distinct pairs a, b and returns those that are similar. Empty buckets give no rows.
 
-    A member found similar to a leader counts as settled with all others that are similar to the same
-    one. Members that are not settled with each other are compared directly once there are few such
-    pairs, and else with a further leader.
+    Members that links already join, directly or through others, need no comparison with each
+    other. Those of different classes are compared directly once there are few such pairs, and
+    else with a further leader.
     """
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     shared = sized(saved(ends.where("head < last").drop("last"), "buckets"))
     members = saved(buckets.join(shared, "bucket").distinct(), "buckets")
     items = members.count()
-    edges, settled = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = members.where("node <> head")
-        pairs = pairs.where("label <> head_label") if turn else pairs
-        found = saved(similar(pairs.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "similar")
-        edges = found if edges is None else edges.union(found)
-        # One number for those similar to the same leader, the leader included.
-        met = edges.select(F.col("b").alias("node"), F.col("a").alias("label")).union(edges.select("a", "a"))
-        settled = sized(saved(met.groupBy("node").agg(F.min("label").alias("label")), "settled"))
-        # The head has met all others of its bucket that it was not settled with.
-        rest = members.where("node <> head").select("bucket", "node").join(settled, "node", "left")
-        rest = rest.select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        heads = (
-            rest.groupBy("bucket", "label")
-            .agg(F.count("*").alias("n"), F.min(F.xxhash64("node", F.lit(turn))).alias("h"))
-            .groupBy("bucket")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"), F.min("h").alias("h"), F.count("*").alias("labels"))
-            .where("labels > 1")
-        )
-        heads = sized(saved(heads, "buckets"))
-        n_pairs = heads.agg(F.coalesce(F.sum((F.col("n").cast("double") * F.col("n") - F.col("own")) / 2), F.lit(0.0))).first()[0]
+    pairs = members.where("node <> head")
+    edges = saved(similar(pairs.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "similar")
+    roots = sized(components(edges))
+    for turn in range(1, LEADER_ROUNDS + 1):
+        rest = _left_to_compare(members, roots)
+        several = sized(saved(_labels_of_buckets(rest, turn), "buckets"))
+        n_pairs = several.agg(F.sum("n_pairs")).first()[0]
         if not n_pairs:
-            break
-        rest = saved(rest.join(heads.select("bucket", "h"), "bucket"), "buckets")
-        if n_pairs <= PAIRS_EACH * items or turn == LEADER_ROUNDS:
-            other = rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-            pairs = rest.join(other, "bucket").where("node < b and label <> other").select(F.col("node").alias("a"), "b")
-            edges = edges.union(saved(similar(pairs.distinct()), "similar"))
-            break
-        is_head = F.xxhash64("node", F.lit(turn)) == F.col("h")
-        head = rest.where(is_head).select("bucket", F.col("node").alias("head"), F.col("label").alias("head_label"))
-        members = saved(rest.drop("h").join(head, "bucket"), "buckets")
-    return components(edges)
+            return roots
+        rest = saved(rest.join(several.drop("n_pairs"), "bucket"), "buckets")
+        direct = n_pairs <= PAIRS_EACH * items or turn == LEADER_ROUNDS
+        if direct:
+            # One side leaves out the largest class, so that no more than twice the pairs wanted are looked at.
+            a = rest.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
+            b = rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main")
+            pairs = a.join(b, "bucket").where("label_a <> label_b and (a < b or label_b = main)")
+        else:
+            is_head = F.xxhash64("node", F.lit(turn)) == F.col("h")
+            head = rest.where(is_head).select("bucket", F.col("node").alias("head"), F.col("label").alias("head_label"))
+            members = saved(rest.select("bucket", "node", "label").join(head, "bucket"), "buckets")
+            pairs = members.where("label <> head_label").select(F.col("head").alias("a"), F.col("node").alias("b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = saved(similar(pairs), "similar")
+        if found.head(1):
+            edges = edges.union(found)
+            roots = sized(components(edges))
+        if direct:
+            return roots
+    return roots
