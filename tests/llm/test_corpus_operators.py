@@ -68,6 +68,22 @@ def test_members_that_differ_from_the_leader_are_still_compared(spark):
     assert len(roots) == 30 and len({r["root"] for r in roots}) == 3
 
 
+def test_similar_sets_share_a_rare_element(spark):
+    rng = random.Random(9)
+    common = list(range(40))
+    sets = {k: set(common) | {rng.randrange(100, 10**6) for _ in range(40)} for k in range(40)}
+    for k in range(40, 80):
+        changed = rng.sample(sorted(sets[k - 40]), rng.randrange(12))
+        sets[k] = sets[k - 40] - set(changed) | {10**6 + 100 * k + n for n in range(len(changed) // 2)}
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()] + [(99, [])], "node bigint, units array<int>")
+    held = {}
+    for row in linking.rare_elements(rows, 0.8).collect():
+        held.setdefault(row["bucket"], set()).add(row["node"])
+    met = {(a, b) for nodes in held.values() for a in nodes for b in nodes if a < b}
+    alike = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike and alike <= met and len(met) <= 40
+
+
 def test_near_duplicates_keep_one_of_each_group(docs, nothing):
     rows = near_duplicates.near_duplicate_classes(docs).collect()
     groups = {r["doc_id"]: (r["group_id"], r["group_size"]) for r in rows}

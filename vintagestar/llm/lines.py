@@ -14,7 +14,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.llm.linking import classes
+from vintagestar.llm.linking import classes, rare_elements
 from vintagestar.llm.tables import bound, drop_pieces, saved, sized, text_key
 
 SIMILARITY = 0.8
@@ -68,18 +68,27 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     hashed = lines.select("doc_id", "text_key", "at", "line_key", F.transform(anchored, lambda s: F.xxhash64(s)).alias("hashes"))
     found = saved(hashed.select("doc_id", "text_key", "at", "line_key", band_keys("hashes").alias("bands")), "lines")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        wanted = sized(saved(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "wanted"))
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        wanted = sized(saved(wanted, "wanted"))
         texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
-        texts = saved(texts, "candidates")
+        return saved(texts, "candidates")
+
+    def every(line: str) -> Column:
+        return F.array_distinct(shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"))
+
+    def narrower(nodes: DataFrame) -> DataFrame:
+        hashes = F.array_distinct(F.transform(every("line"), lambda s: F.xxhash64(s)))
+        texts = texts_of(nodes.select(F.col("node").alias("line_key")))
+        return rare_elements(texts.select(F.col("line_key").alias("node"), hashes.alias("units")), similarity)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
+        texts = sized(texts, F.length("line"))
 
         def alike(x: Column, y: Column) -> Column:
             shared = F.size(F.array_intersect(x, y))
             return bound(shared, lambda n: n >= similarity * (F.size(x) + F.size(y) - n))
 
-        def every(line: str) -> Column:
-            return F.array_distinct(shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"))
-
         # The lines travel, not their shingles, which are many times longer.
         both = F.struct(every("x.line").alias("x"), every("y.line").alias("y"))
         return (
@@ -89,7 +98,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .select("a", "b")
         )
 
-    roots = classes(found.select(F.explode("bands").alias("bucket"), F.col("line_key").alias("node")), similar)
+    roots = classes(found.select(F.explode("bands").alias("bucket"), F.col("line_key").alias("node")), similar, narrower)
     roots = sized(saved(roots, "classes"))
     place = found.select("doc_id", "text_key", "at", "line_key").join(roots, F.col("line_key") == F.col("node"), "left")
     place = saved(place.select("doc_id", "text_key", "at", F.coalesce("root", "line_key").alias("root")), "places")

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagestar.llm.tables import saved, sized
 
 #: Rounds with one leader for each bucket before the remaining pairs are compared directly.
-LEADER_ROUNDS = 4
-#: Remaining pairs for each item in a bucket that are compared without a further leader round.
-PAIRS_EACH = 4
+LEADER_ROUNDS = 6
+#: Remaining pairs for each item that are compared without a further leader round.
+PAIRS_EACH = 2
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -51,69 +51,106 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else saved(roots, "roots")
 
 
-def _left_to_compare(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Bucket members with their class, but for the leaders, which have met all others."""
-    rest = members.where("node <> head").select("bucket", "node").join(roots, "node", "left")
-    return rest.select("bucket", "node", F.coalesce("root", "node").alias("label"))
+def rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
+    """Buckets (bucket, node) in which every two sets of at least this Jaccard similarity meet.
 
+    ``sets`` has columns node and units, an array of distinct numbers. Sets that are so similar share
+    one of each other's rarest elements: as many as may be missing from the other set, and one more.
+    So sets that have only common elements in common do not meet.
+    """
+    size = F.size("units")
+    rarest = size - F.ceil(size * F.lit(similarity) - F.lit(1e-6)) + 1
+    each = saved(sets.select("node", size.alias("size"), rarest.alias("rarest"), F.explode("units").alias("bucket")), "elements")
+    shared = each.join(each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    # Elements of one set only come before all others.
+    own = F.col("size") - F.count("*").over(Window.partitionBy("node"))
+    place = own + F.row_number().over(Window.partitionBy("node").orderBy("n", "bucket"))
+    placed = shared.withColumn("place", place).where("place <= rarest")
+    return placed.select(F.col("bucket").cast("bigint").alias("bucket"), "node")
+
+
+def _ranked(buckets: DataFrame) -> DataFrame:
+    """Members of buckets that hold several: bucket, node, rank, the higher the more bucket mates a
+    node has over all buckets. Ties are broken by 20 random bits, alike in every bucket."""
+    ends = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("last"))
+    shared = sized(saved(ends.where("least < last").select("bucket"), "buckets"))
+    members = saved(buckets.join(shared, "bucket").distinct(), "buckets")
+    sizes = sized(saved(members.groupBy("bucket").agg(F.count("*").alias("size")), "buckets"))
+    mates = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates"))
+    rank = F.shiftleft("mates", 20) + F.xxhash64("node").bitwiseAND(F.lit((1 << 20) - 1))
+    return saved(members.join(mates, "node").select("bucket", "node", rank.alias("rank")), "buckets")
+
+
+def _labelled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members with their class so far (label)."""
+    if roots is None:
+        return members.withColumn("label", F.col("node"))
+    return members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
-def _labels_of_buckets(rest: DataFrame, turn: int) -> DataFrame:
+
+def _leaders(members: DataFrame) -> DataFrame:
     """For buckets with several classes: n_pairs of members of different classes, the largest class
-    (main), and the least random number of a member (h), which picks the next leader."""
+    (main), and the member of the highest rank (head) with its class (head_label)."""
     return (
-        rest.groupBy("bucket", "label")
-        .agg(F.count("*").alias("n"), F.min(F.xxhash64("node", F.lit(turn))).alias("h"))
-        .withColumn("n", F.col("n").cast("double"))
+        members.groupBy("bucket", "label")
+        .agg(F.count("*").cast("double").alias("n"), F.max_by("node", "rank").alias("node"), F.max("rank").alias("rank"))
         .groupBy("bucket")
         .agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs"),
             F.max_by("label", "n").alias("main"),
-            F.min("h").alias("h"),
+            F.max_by("node", "rank").alias("head"),
+            F.max_by("label", "rank").alias("head_label"),
         )
         .where("n_pairs > 0")
     )
 
 
-def classes(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def classes(
+    buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], narrower: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The classes that similar bucket mates form, as node, root for nodes that have a partner.
 
     ``buckets`` has columns bucket and node (bigint; repeated rows count once); ``similar`` takes
     distinct pairs a, b and returns those that are similar. Empty buckets give no rows.
 
-    Members that links already join, directly or through others, need no comparison with each
-    other. Those of different classes are compared directly once there are few such pairs, and
-    else with a further leader.
+    The leader of a bucket is the member with the most mates in all its buckets: where many texts
+    were made from one, that is the one they resemble most. Members that links already join,
+    directly or through others, need no comparison with each other. Those of different classes are
+    compared directly once there are few such pairs, and else with a further leader.
+
+    ``narrower`` takes nodes (node) and returns buckets in which similar ones surely meet. Where many
+    pairs are left after the first leaders, as in a bucket of texts that share a common passage only,
+    these buckets replace the first ones.
     """
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    shared = sized(saved(ends.where("head < last").drop("last"), "buckets"))
-    members = saved(buckets.join(shared, "bucket").distinct(), "buckets")
-    items = members.count()
-    pairs = members.where("node <> head")
-    edges = saved(similar(pairs.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "similar")
-    roots = sized(components(edges))
-    for turn in range(1, LEADER_ROUNDS + 1):
-        rest = _left_to_compare(members, roots)
-        several = sized(saved(_labels_of_buckets(rest, turn), "buckets"))
-        n_pairs = several.agg(F.sum("n_pairs")).first()[0]
+    members = _labelled(_ranked(buckets), None)
+    few = PAIRS_EACH * members.select("node").distinct().count()
+    edges = roots = None
+    for turn in range(LEADER_ROUNDS + 1):
+        leaders = sized(saved(_leaders(members), "buckets"))
+        n_pairs = leaders.agg(F.coalesce(F.sum("n_pairs"), F.lit(0.0))).first()[0]
+        if turn == 1 and narrower and n_pairs > few:
+            left = saved(members.join(leaders.select("bucket"), "bucket").select("node").distinct(), "unsettled")
+            members = _labelled(_ranked(narrower(left)), roots)
+            leaders = sized(saved(_leaders(members), "buckets"))
+            n_pairs = leaders.agg(F.coalesce(F.sum("n_pairs"), F.lit(0.0))).first()[0]
         if not n_pairs:
-            return roots
-        rest = saved(rest.join(several.drop("n_pairs"), "bucket"), "buckets")
-        direct = n_pairs <= PAIRS_EACH * items or turn == LEADER_ROUNDS
+            break
+        members = saved(members.join(leaders.drop("n_pairs"), "bucket"), "buckets")
+        direct = turn > 0 and (n_pairs <= few or turn == LEADER_ROUNDS)
         if direct:
             # One side leaves out the largest class, so that no more than twice the pairs wanted are looked at.
-            a = rest.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-            b = rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main")
+            a = members.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
+            b = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main")
             pairs = a.join(b, "bucket").where("label_a <> label_b and (a < b or label_b = main)")
         else:
-            is_head = F.xxhash64("node", F.lit(turn)) == F.col("h")
-            head = rest.where(is_head).select("bucket", F.col("node").alias("head"), F.col("label").alias("head_label"))
-            members = saved(rest.select("bucket", "node", "label").join(head, "bucket"), "buckets")
             pairs = members.where("label <> head_label").select(F.col("head").alias("a"), F.col("node").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = saved(similar(pairs), "similar")
         if found.head(1):
-            edges = edges.union(found)
+            edges = found if edges is None else edges.union(found)
             roots = sized(components(edges))
         if direct:
-            return roots
-    return roots
+            break
+        # The leaders have met all others.
+        members = _labelled(members.where("node <> head").select("bucket", "node", "rank"), roots)
+    return members.selectExpr("node", "node root").limit(0) if roots is None else roots

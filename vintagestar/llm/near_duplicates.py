@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.llm.linking import classes
+from vintagestar.llm.linking import classes, rare_elements
 from vintagestar.llm.tables import saved, sized, text_key
 from vintagestar.llm.words import (
     LETTERS_AND_DIGITS,
@@ -145,13 +145,16 @@ def near_duplicate_classes(
     key = text_key(F.col("text")).alias("node")
     sketches = saved(docs.select("doc_id", key, _bands(bands, band_size)("text").alias("bands")), "signatures")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def sets_of(wanted: DataFrame) -> DataFrame:
         one_each = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
         one_each = sized(saved(one_each.select(F.col("node").alias("rep"), F.col("doc_id").alias("rep_id")), "wanted"))
         is_one = (F.col("node") == F.col("rep")) & F.col("doc_id").eqNullSafe(F.col("rep_id"))
         texts = docs.select("doc_id", key, "text").join(one_each, is_one, "left_semi")
-        sets = saved(texts.select("node", _elements()("text").alias("units")), "shingles").dropDuplicates(["node"])
+        return saved(texts.select("node", _elements()("text").alias("units")), "shingles").dropDuplicates(["node"])
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        sets = sized(sets, F.size("units"))
         shared = F.size(F.array_intersect("x.units", "y.units"))
         return (
             pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
@@ -160,7 +163,11 @@ def near_duplicate_classes(
             .select("a", "b")
         )
 
-    roots = classes(sketches.select(F.explode("bands").alias("bucket"), "node"), similar)
+    def narrower(nodes: DataFrame) -> DataFrame:
+        sets = sets_of(nodes).select("node", F.array_distinct("units").alias("units"))
+        return rare_elements(sets, similarity)
+
+    roots = classes(sketches.select(F.explode("bands").alias("bucket"), "node"), similar, narrower)
     has_words = F.size("bands") > 0
     grouped = sketches.select("doc_id", "node", has_words.alias("has_words")).join(roots, "node", "left")
     grouped = saved(grouped.select("doc_id", "has_words", F.coalesce("root", "node").alias("root")), "groups")
