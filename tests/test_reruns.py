@@ -6,10 +6,11 @@ import datetime as dt
 import json
 
 from vintagestar import jobs, schemas
-from vintagestar.plans import star
+from vintagestar.plans import daily, star
 from vintagestar.plans.extract import extract_snapshots
 from vintagestar.sources import pages
-from vintagestar.streaming import incremental
+from vintagestar.streaming import incremental, landing
+from vintagestar.streaming.sources import arrival_ranges
 from vintagestar.workspace import fresh_folder
 
 RESPONSES = (
@@ -94,3 +95,56 @@ def test_removal_writes_the_trimmed_dimension_too(spark, sf0001):
     removed = {r["country_key"] for r in jobs.tables.read_table(spark, sf0001, "country_removals").collect()}
     kept = {r["country_key"] for r in star.read_star(spark, run_dir)["dim_country"].collect()}
     assert kept and not kept & removed
+
+
+def test_streamed_retry_that_empties_an_extraction_removes_its_records(spark):
+    root = fresh_folder(spark, "test-landing")
+    landing.land_batch(spark, _response(spark, ("A", 1, 1, _body(1, 2)), ("B", 1, 1, _body(3))), 0, root)
+    assert landing.read_landed(spark, root).count() == 3
+    retry = _response(spark, ("A", 1, 1, _body())).selectExpr(
+        "fetch_id + 10 fetch_id", "indicator_id", "page", "per_page", "snapshot_date", "fetched_at + interval 1 hour fetched_at",
+        "http_status", "request_url", "body",
+    )
+    landing.land_batch(spark, retry, 1, root)
+    assert [r["indicator_id"] for r in landing.read_landed(spark, root).collect()] == ["B"]
+
+
+def test_arrival_ranges_are_in_order_and_whole(spark):
+    days = [None, 3, 1, 2, 2, 2, 9, 8, 7, 5]
+    rows = [(k, d and dt.datetime(2026, 7, d)) for k, d in enumerate(days)]
+    table = spark.createDataFrame(rows, "id int, at timestamp")
+    parts = [[(r["at"] or dt.datetime.min, r["id"]) for r in part.collect()] for part in arrival_ranges(table, "at", 4)]
+    assert len(parts) > 2 and all(parts)
+    assert all(max(a)[0] < min(b)[0] for a, b in zip(parts, parts[1:]))
+    assert sorted(i for part in parts for _, i in part) == list(range(10))
+    assert [p.count() for p in arrival_ranges(table.limit(0), "at", 4)] == [0]
+
+
+def test_responses_become_facts_in_one_job(spark):
+    def record(country, year, value):
+        return {"indicator": {"id": "X"}, "country": {"id": country, "value": country}, "date": year, "value": value}
+
+    # Made-up responses: a value revised on the next day, and an extraction that fails.
+    def body(*records):
+        return json.dumps([{"page": 1, "pages": 1, "total": len(records)}, records])
+
+    responses = _response(
+        spark, ("X", 1, 1, body(record("AA", "2001", 1.5), record("BB", "2001", None))),
+        ("X", 2, 1, body(record("AA", "2001", 2.5), record("AA", "2002", "7"))), ("Y", 1, 1, "broken"),
+    )
+    fact = daily.run_from_responses(
+        spark, responses, star.empty_star(spark), fresh_folder(spark, "test-chain"), "2027-01-01 06:30:00"
+    )
+    rows = sorted((r["country_key"], r["time_key"], r["indicator_key"], r["gdp_usd"]) for r in fact.collect())
+    assert rows == [("AA", 2001, "X", 2.5), ("AA", 2002, "X", 7.0)]
+
+
+def test_preview_union_and_staging(spark, sf0001):
+    cleaned = jobs.clean_observations(spark, sf0001)
+    preview = jobs.preview_rows(spark, sf0001)
+    assert preview.count() == 5 and preview.join(cleaned, preview.columns[:1], "left_anti").count() == 0
+    files = jobs.scan_raw_snapshots(spark, sf0001).count()
+    assert jobs.union_snapshots(spark, sf0001).count() == jobs._raw(spark, sf0001).count() + files
+    assert jobs.jdbc_staging_load(spark, sf0001).count() == cleaned.count()
+    emptied = jobs.truncate_reload(spark, sf0001)
+    assert emptied.count() == 0 and emptied.columns

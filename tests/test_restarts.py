@@ -14,7 +14,6 @@ from vintagestar.operators import summary
 from vintagestar.plans import star
 from vintagestar.sources import snapshots
 from vintagestar.streaming import incremental
-from vintagestar.streaming.sources import land_in_order
 from vintagestar.streaming.summary import read_summary, start_summary_stream
 from vintagestar.workspace import fresh_folder
 
@@ -29,11 +28,11 @@ def test_summary_stream_restarts_without_double_counting(spark, sf0001):
     first, second = _halves(spark, sf0001)
     base = fresh_folder(spark, "test-restart")
     source, out, checkpoint = f"{base}/source", f"{base}/out", f"{base}/_checkpoint"
-    land_in_order(first, "landed_at", f"{source}/part=1", 2)
-    start_summary_stream(spark, source, out, checkpoint).awaitTermination()
-    land_in_order(second, "landed_at", f"{source}/part=2", 2)
-    start_summary_stream(spark, source, out, checkpoint).awaitTermination()
-    start_summary_stream(spark, source, out, checkpoint).awaitTermination()
+    first.repartition(2).write.parquet(f"{source}/part=1")
+    start_summary_stream(spark, source, out, checkpoint, files_per_batch=1).awaitTermination()
+    second.repartition(2).write.parquet(f"{source}/part=2")
+    start_summary_stream(spark, source, out, checkpoint, files_per_batch=1).awaitTermination()
+    start_summary_stream(spark, source, out, checkpoint, files_per_batch=1).awaitTermination()
     cols = ["country_name", "country_iso3", "avg_gdp_usd", "year_count"]
     batch = summary.country_summary(jobs.clean_observations(spark, sf0001))
     assert_same_bag(spark_rows(read_summary(spark, out), cols), spark_rows(batch, cols), "restarted summary")

@@ -11,6 +11,8 @@ Run parameters default to one example run: the run time ``DEFAULT_RUN_TS`` and t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from vintagestar.sources import pages, snapshots, tables
 from vintagestar.sources import staging as stg
 from vintagestar.streaming.incremental import start_incremental_load
 from vintagestar.streaming.landing import read_landed, start_landing_stream
-from vintagestar.streaming.sources import land_in_order
+from vintagestar.streaming.sources import arrival_ranges
 from vintagestar.streaming.summary import read_summary, start_summary_stream
 from vintagestar.workspace import fresh_folder, shared_root
 
@@ -33,6 +35,8 @@ DEFAULT_RUN_TS = "2027-01-01 06:30:00"
 DEFAULT_RUN_DATE = "2027-01-01"
 DEFAULT_LANDING_DATE = "2026-10-15"
 DEFAULT_READ_DATE = "2026-11-02"
+#: Landings that a stored table is replayed in.
+LANDINGS = 4
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +379,13 @@ def facts_by_era(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def facts_by_country_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts summarised by country, indicator and era, written to the analytics layer."""
+    stored = _stored(spark, folder)
+    rows = summary.facts_by_country_era(stored["fact_gdp"], stored["dim_country"], stored["dim_time"])
+    return layers.write_report(spark, rows, fresh_folder(spark, "analytics"), DEFAULT_RUN_DATE)
+
+
 def scan_star_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact read with its declared schema."""
     return _stored(spark, folder)["fact_gdp"]
@@ -476,6 +487,13 @@ def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return extract_snapshots(spark, _pages(spark, folder), fresh_folder(spark, "extract")).records
 
 
+def extract_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain from API responses to the star; returns the new fact."""
+    return daily.run_from_responses(
+        spark, _pages(spark, folder), _stored(spark, folder), fresh_folder(spark, "chain"), DEFAULT_RUN_TS
+    )
+
+
 def jdbc_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the cleaned rows (emptied first) and return the staged table."""
     base = fresh_folder(spark, "staging")
@@ -502,35 +520,42 @@ def replay_history(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, _staging(spark, folder), fresh_folder(spark, "replay"))
 
 
-def _arrivals(spark: SparkSession, df: DataFrame, column: str, purpose: str, files: int) -> str:
-    return land_in_order(df, column, fresh_folder(spark, purpose), files)
+def _replay_arrivals(spark: SparkSession, df: DataFrame, column: str, start: Callable) -> None:
+    """Lands the rows in order of arrival and runs the stream that ``start`` begins after each landing."""
+    source = fresh_folder(spark, "arrivals")
+    for landing in arrival_ranges(df, column, LANDINGS):
+        landing.write.mode("append").parquet(source)
+        start(source).awaitTermination()
 
 
 def streaming_country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The country summary maintained by a stream over the records in arrival order."""
-    source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 8)
     out = fresh_folder(spark, "summary")
-    query = start_summary_stream(spark, source, f"{out}/summary", f"{out}/_checkpoint", files_per_batch=2)
-    query.awaitTermination()
+    _replay_arrivals(
+        spark, _raw(spark, folder), "landed_at",
+        lambda source: start_summary_stream(spark, source, f"{out}/summary", f"{out}/_checkpoint"),
+    )
     return read_summary(spark, f"{out}/summary")
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The star folded batch by batch from a stream of the records; returns the final fact."""
-    source = _arrivals(spark, _raw(spark, folder), "landed_at", "arrivals", 4)
     out = fresh_folder(spark, "incremental")
-    query = start_incremental_load(spark, source, f"{out}/star", f"{out}/_checkpoint")
-    query.awaitTermination()
+    _replay_arrivals(
+        spark, _raw(spark, folder), "landed_at",
+        lambda source: start_incremental_load(spark, source, f"{out}/star", f"{out}/_checkpoint"),
+    )
     latest = star.latest_written(spark, f"{out}/star") or star.empty_star(spark)
     return latest["fact_gdp"].select(*schemas.FACT_KEYS, "gdp_usd")
 
 
 def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
     """API responses landed by a stream in fetch order; returns the landed records."""
-    source = _arrivals(spark, _pages(spark, folder), "fetched_at", "arrivals", 4)
     out = fresh_folder(spark, "landing")
-    query = start_landing_stream(spark, source, f"{out}/landing", f"{out}/_checkpoint")
-    query.awaitTermination()
+    _replay_arrivals(
+        spark, _pages(spark, folder), "fetched_at",
+        lambda source: start_landing_stream(spark, source, f"{out}/landing", f"{out}/_checkpoint"),
+    )
     return read_landed(spark, f"{out}/landing")
 
 

@@ -4,7 +4,7 @@ Parquet tables have no MERGE, so every merge is a join that produces the whole n
 caller writes it to a new folder (never over the folder being read). The source side of every
 merge has one row per key and no null keys, which the conforming aggregations guarantee.
 
-Upserts use a full outer join with presence flags rather than ``coalesce``, so an incoming null
+Upserts join with presence flags rather than ``coalesce``, so an incoming null
 overwrites (as an ``UPDATE SET c = EXCLUDED.c`` would) and columns the source does not carry
 (curated ``region`` and ``income_level``) survive an update and are null on insert.
 """
@@ -103,17 +103,17 @@ def upsert_fact(
     stamp = F.lit(run_ts).cast("timestamp_ntz")
     if above is None:
         above = max_measurement_id(fact)
-    joined = _flagged_outer(fact, candidates, FACT_KEYS, ["gdp_usd"])
-    in_target = F.col(_IN_TARGET).isNotNull()
+    # Two joins, not one full outer join: that would run again for the numbering of the new rows.
+    incoming = candidates.select(*FACT_KEYS, F.col("gdp_usd").alias("_src_gdp_usd"), F.lit(True).alias(_IN_SOURCE))
     in_source = F.col(_IN_SOURCE).isNotNull()
-    existing = joined.where(in_target).select(
+    existing = fact.join(incoming, FACT_KEYS, "left").select(
         "measurement_id",
         *FACT_KEYS,
         F.when(in_source, F.col("_src_gdp_usd")).otherwise(F.col("gdp_usd")).alias("gdp_usd"),
         F.when(in_source, stamp).otherwise(F.col("loaded_at")).alias("loaded_at"),
         F.when(in_source, "updated").otherwise("untouched").alias("action"),
     )
-    new = joined.where(~in_target).select(*FACT_KEYS, F.col("_src_gdp_usd").alias("gdp_usd"))
+    new = candidates.select(*FACT_KEYS, "gdp_usd").join(fact.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     inserted = assign_surrogate_keys(new, above).select(
         "measurement_id", *FACT_KEYS, "gdp_usd", stamp.alias("loaded_at"), F.lit("inserted").alias("action")
     )

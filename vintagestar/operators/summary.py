@@ -53,6 +53,19 @@ def country_summary_latest(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def facts_by_country_era(fact: DataFrame, countries: DataFrame, times: DataFrame) -> DataFrame:
+    """Stored facts per country, indicator and era: rows, rows with a value, and their mean.
+
+    Facts whose country or year is in no dimension are left out. A country stored several times
+    counts once, under its greatest name in binary order.
+    """
+    names = countries.groupBy("country_key").agg(F.max("country_name").alias("country_name"))
+    placed = fact.join(names, "country_key").join(times.select("time_key", "era"), "time_key")
+    return placed.groupBy("country_key", "country_name", "indicator_key", "era").agg(
+        F.count("*").alias("facts"), F.count("gdp_usd").alias("valued"), F.avg("gdp_usd").alias("avg_gdp_usd")
+    )
+
+
 def rank_by_average(summary: DataFrame) -> DataFrame:
     """Every summary row with ``rank`` 1..n by mean (highest first), then code, then name.
 

@@ -48,6 +48,7 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "load_dim_time": (_OPS, "time_dim_actions.sql"),
     "cascade_delete": (_OPS, "facts_after_cascade_delete.sql"),
     "facts_by_era": (_OPS, "facts_by_era.sql"),
+    "facts_by_country_era": (_OPS, "facts_by_country_era.sql"),
     "check_not_null": (_OPS, "required_column_nulls.sql"),
     "check_max_length": (_OPS, "over_long_values.sql"),
     "check_unique": (_OPS, "duplicate_keys.sql"),

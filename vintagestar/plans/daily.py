@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vintagestar.functions.parsing import parse_measure
 from vintagestar.operators import cleaning, summary
 from vintagestar.plans import layers, star
+from vintagestar.plans.extract import extract_snapshots
+from vintagestar.sources.snapshots import read_landed_lines
 
 
 @dataclass
@@ -68,6 +70,22 @@ def run_daily(
     return spark.createDataFrame([report], REPORT_SCHEMA)
 
 
+def run_from_responses(
+    spark: SparkSession, responses: DataFrame, current_star: dict[str, DataFrame], root: str, run_ts: str
+) -> DataFrame:
+    """API responses to landed records, then the daily job over these; returns the new fact.
+
+    The fact is returned whether or not its audit let the star be published. Extractions with a failed
+    page land nothing and are reported by the extraction. Everything is written under ``root``.
+    """
+    root = root.rstrip("/")
+    landed = extract_snapshots(spark, responses, f"{root}/landing")
+    raw = read_landed_lines(spark, landed.landing_root)
+    roots = DailyRoots(f"{root}/processed", f"{root}/analytics", f"{root}/star")
+    run_daily(spark, raw, current_star, roots, run_ts)
+    return star.latest_written(spark, roots.star)["fact_gdp"]
+
+
 REPORT_SCHEMA = (
     "raw_rows bigint, kept_rows bigint, dropped_rows bigint, summary_rows bigint, "
     "facts_inserted bigint, facts_updated bigint, facts_untouched bigint, published boolean"

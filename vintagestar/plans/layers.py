@@ -36,7 +36,11 @@ def write_analytics(spark: SparkSession, ranked: DataFrame, root: str, run_date:
 
 def write_quarantine(spark: SparkSession, raw: DataFrame, root: str, run_date: dt.date | str) -> DataFrame:
     """The rows cleaning drops, with their reason, under ``run_date=D`` of a quarantine layer."""
-    rows = cleaning.quarantine_rows(raw)
+    return write_report(spark, cleaning.quarantine_rows(raw), root, run_date)
+
+
+def write_report(spark: SparkSession, rows: DataFrame, root: str, run_date: dt.date | str) -> DataFrame:
+    """Any result under ``run_date=D`` of a layer of its own; other dates are kept."""
     write_dated(rows, root, run_date)
     return read_dated(spark, root, run_date, rows.schema).drop("run_date")
 

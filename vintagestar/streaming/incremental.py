@@ -48,7 +48,7 @@ def fold_batch(
 
 
 def start_incremental_load(
-    spark: SparkSession, source: str, star_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, star_root: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Start the incremental load over landed raw files; runs until no file is left."""
     stream = file_stream(spark, source, schemas.OBSERVATIONS_RAW, files_per_batch)

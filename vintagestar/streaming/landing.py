@@ -5,8 +5,8 @@ re-evaluates only the extractions the batch touched, from all their logged respo
 latest response per page wins, so a later retry replaces an earlier one. A complete extraction
 (page 1 valid and every page 1..N valid) has its records written to the landing, replacing that
 extraction's folder; every re-evaluated extraction also gets a status row. Readers take the
-records of extractions whose newest status is complete, so an extraction lands only when
-complete, and stops counting if a later retry breaks it. The checkpoint holds the stream's
+records that an extraction's newest status row came with, if that says complete, so an extraction
+lands only when complete, and its records stop counting if a later retry breaks or empties it. The checkpoint holds the stream's
 progress; replaying a batch appends identical responses, which change no outcome.
 """
 
@@ -28,6 +28,7 @@ _RECORDS = T.StructType(
         T.StructField("record", T.StringType()),
         T.StructField("snapshot_date", T.DateType()),
         T.StructField("indicator_id", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 _STATUS = T.StructType(
@@ -50,7 +51,10 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     responses_path, records_path, status_path = _paths(root)
     batch.write.mode("append").partitionBy("snapshot_date").parquet(responses_path)
     touched = batch.select(*api.EXTRACTION).distinct()
-    logged = spark.read.schema(schemas.API_PAGES).parquet(responses_path).join(touched, api.EXTRACTION, "left_semi")
+    # A batch holds few snapshot dates; only their folders of the log are read.
+    dates = [r["snapshot_date"] for r in batch.select("snapshot_date").distinct().collect()]
+    logged = spark.read.schema(schemas.API_PAGES).parquet(responses_path).where(F.col("snapshot_date").isin(dates))
+    logged = logged.join(touched, api.EXTRACTION, "left_semi")
 
     base = root.rstrip("/")
     used = api.written_used_responses(spark, logged, f"{base}/_used/batch={batch_id}")
@@ -64,7 +68,8 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     complete = outcomes.where("complete").select(*api.EXTRACTION)
     records = api.page_records(logged, used).join(complete, api.EXTRACTION, "left_semi")
     (
-        records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
+        records.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*api.EXTRACTION)
@@ -75,7 +80,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
 
 
 def start_landing_stream(
-    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Start landing responses from a folder of landed response files (available-now)."""
     stream = file_stream(spark, source, schemas.API_PAGES, files_per_batch)
@@ -88,13 +93,13 @@ def start_landing_stream(
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every extraction whose newest status is complete."""
+    """Records of every extraction whose newest status is complete, as landed with that status."""
     _, records_path, status_path = _paths(root)
     status = read_declared(spark, status_path, _STATUS, partitioned=True)
     newest = status.withColumn(
         "_n", F.row_number().over(Window.partitionBy(*api.EXTRACTION).orderBy(F.col("batch_id").desc()))
     ).where("_n = 1 AND complete")
     records = read_declared(spark, records_path, _RECORDS, partitioned=True)
-    return records.join(newest.select(*api.EXTRACTION), api.EXTRACTION, "left_semi").select(
+    return records.join(newest, [*api.EXTRACTION, "batch_id"], "left_semi").select(
         *api.EXTRACTION, "page", "position", "record"
     )

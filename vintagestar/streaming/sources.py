@@ -1,10 +1,9 @@
-"""File-stream sources: landed files read as a stream, oldest first.
+"""File-stream sources: landed files read as a stream.
 
-A stream reads a folder that files land in over time. ``land_in_order`` writes a stored table
-into such a folder as several files cut by ranges of an arrival column (``landed_at`` for raw
-records, ``fetched_at`` for API pages), each file sorted by that column, so a stream over the
-folder sees the rows in arrival batches. It is how a historical table is replayed through the
-same streaming job that serves live landings.
+A stream reads a folder that files land in over time. ``arrival_ranges`` cuts a stored table into
+ranges of an arrival column (``landed_at`` for raw records, ``fetched_at`` for API pages). Landing
+one range after the other, and running the stream after each, replays a historical table through
+the same streaming job that serves live landings, in the order of arrival.
 """
 
 from __future__ import annotations
@@ -14,25 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def land_in_order(df: DataFrame, order_column: str, folder: str, files: int) -> str:
-    """Write ``df`` into ``files`` Parquet files cut by ranges of ``order_column``.
+def arrival_ranges(df: DataFrame, column: str, ranges: int) -> list[DataFrame]:
+    """``df`` cut into at most ``ranges`` parts of about equal size, earliest arrivals first.
 
-    A whole landed file shares one arrival time, so a hash of the row breaks ties: rows with the
-    same arrival time can still spread over several files instead of all going to one task.
+    Rows with the same arrival time stay in one part; rows without one come first. Only the cut
+    points come to the driver, and each part filters on the stored column, so its scan can skip
+    what arrived at other times.
     """
-    tie = F.xxhash64(*df.columns)
-    df.repartitionByRange(files, F.col(order_column), tie).sortWithinPartitions(order_column).write.mode(
-        "overwrite"
-    ).parquet(folder)
-    return folder
+    at = F.unix_micros(column)
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(at, shares).alias("cuts"), F.max(at).alias("last")).first()
+    marks = [F.timestamp_micros(F.lit(m)) for m in sorted(set(cuts["cuts"] or [])) if m < cuts["last"]]
+    if not marks:
+        return [df]
+    arrived = F.col(column)
+    between = [df.where((arrived > low) & (arrived <= high)) for low, high in zip(marks, marks[1:])]
+    return [df.where(arrived.isNull() | (arrived <= marks[0])), *between, df.where(arrived > marks[-1])]
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder``, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A streaming DataFrame over the Parquet files of ``folder``.
+
+    A micro-batch takes all files that have landed since the one before, or ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

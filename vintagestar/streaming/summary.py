@@ -19,7 +19,7 @@ from vintagestar.streaming.sources import file_stream
 
 
 def start_summary_stream(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Start the stream over landed raw files; runs until no file is left (available-now)."""
     stream = file_stream(spark, source, schemas.OBSERVATIONS_RAW, files_per_batch)
