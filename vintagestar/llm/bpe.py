@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words, and runs of text between white space, whose ids a worker remembers before it starts anew.
+REMEMBERED_WORDS, REMEMBERED_RUNS = 400_000, 150_000
 #: Word pieces after lower-casing, as the vocabulary file's split pattern has them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WHITE_SPACE = regex.compile(r"\s+")
@@ -213,7 +214,7 @@ class Encoder:
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             for word in PIECES.findall(part.lower()):
                 ids += self._words.get(word) or self.encode_word(word)
-        if len(self._runs) >= REMEMBERED_WORDS:
+        if len(self._runs) >= REMEMBERED_RUNS:
             self._runs.clear()
         self._runs[run] = found = tuple(ids)
         return found
@@ -265,8 +266,11 @@ def add_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids = shared().encode
         for texts in batches:
-            encoded = [np.array(to_ids(t.as_py() or ""), dtype=np.int32) for t in texts]
-            yield pa.array(encoded, pa.list_(pa.int32()))
+            ids, ends = array("i"), [0]
+            for text in texts:
+                ids.extend(to_ids(text.as_py() or ""))
+                ends.append(len(ids))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
 
     return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
 
@@ -282,6 +286,6 @@ def add_decoded_text(docs: DataFrame, encoder: Encoder) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_text = shared().decode
         for rows in batches:
-            yield pa.array([to_text(ids.as_py() or []) for ids in rows], pa.string())
+            yield pa.array((to_text(ids.as_py() or []) for ids in rows), pa.string(), size=len(rows))
 
     return docs.withColumn("decoded", decode.asNondeterministic()("token_ids"))
