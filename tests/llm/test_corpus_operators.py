@@ -112,7 +112,7 @@ def test_repeated_lines_and_passages_stay_once(spark, nothing):
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"first\n{near}\nshort"), (3, None), (4, ""), (5, other), (6, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     cut = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in lines.drop_repeated_lines(docs).collect()}
-    assert cut == {1: (rows[0][1], 0), 2: ("first\nshort", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), 6: ("x", 0)}
+    assert cut == {1: (rows[0][1], 0), 2: ("first", 2), 3: (None, 0), 4: ("", 0), 5: ("", 1), 6: ("x", 0)}
     passage = _prose(13, 54)
     rows = [(1, f"A start. {passage} An end."), (2, f"Own words here. {passage} Another end."), (3, None), (4, "One. Two.")]
     cut = sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
@@ -121,6 +121,13 @@ def test_repeated_lines_and_passages_stay_once(spark, nothing):
     assert lines.drop_repeated_lines(nothing).count() == sentence_spans.drop_repeated_passages(nothing).count() == 0
 
 
+def test_short_lines_repeat_equal_ones_only(spark):
+    rows = [(1, "Menu\n\n- 1 -\nChapter 11\n\u00a0"), (2, " Menu\t\n\nChapter 12\n- 1 -\n\u00a0\nown"), (3, "Menu")]
+    cut = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    texts = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in cut.collect()}
+    assert texts == {1: (rows[0][1], 0), 2: ("\nChapter 12\n\u00a0\nown", 2), 3: ("", 1)}
+
+
 def test_quality_rules_keep_good_and_reject_junk(spark, docs, nothing):
     good = [(k, _prose(k, 80), "en", "s") for k in range(300)]
     junk = [(1000 + k, " ".join(w + "###" for w in _words(k, 80)), "en", "s") for k in range(60)]

@@ -18,7 +18,8 @@ from vintagestar.llm.linking import classes, rare_elements
 from vintagestar.llm.tables import bound, drop_pieces, saved, sized, text_key
 
 SIMILARITY = 0.8
-#: Shorter lines, without blanks at their ends, are too common to be copies; they all stay.
+#: Shorter lines, without blanks at their ends, repeat only lines that equal them: a letter or digit
+#: makes another heading or list item of them.
 MIN_CHARS = 20
 ANCHORED_CHARS = 7
 SHINGLE_CHARS = 5
@@ -50,23 +51,26 @@ def band_keys(hashes: str, bands: int = BANDS, band_size: int = BAND_SIZE) -> Co
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line long enough: doc_id, text_key, at (its position), line, line_key."""
+    """Every line that is not blank: doc_id, text_key, at (its position), line, line_key."""
     exploded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-    lines = exploded.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\f"))).where(F.length("line") >= MIN_CHARS)
+    lines = exploded.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\f"))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id, text_key, at.
 
-    Lines are alike from a Jaccard similarity of their five-character shingles of ``similarity``.
+    Lines are alike if they are equal but for blanks at their ends, and those of at least 20 characters
+    also from a Jaccard similarity of their five-character shingles of ``similarity``.
     Each class of lines that are linked keeps the one that comes first by doc_id (a missing one
     before all others) and position.
     """
     lines = _occurrences(docs.select("doc_id", "text"))
     anchored = shingles_of(F.col("line"), rf"(?<!\S)(?=(\S.{{{ANCHORED_CHARS - 1}}}))")
-    hashed = lines.select("doc_id", "text_key", "at", "line_key", F.transform(anchored, lambda s: F.xxhash64(s)).alias("hashes"))
-    found = saved(hashed.select("doc_id", "text_key", "at", "line_key", band_keys("hashes").alias("bands")), "lines")
+    # Equal lines meet by their key; only lines that may resemble others need bands.
+    hashes = F.when(F.length("line") >= MIN_CHARS, F.transform(anchored, lambda s: F.xxhash64(s)))
+    hashed = lines.select("doc_id", "text_key", "at", "line_key", hashes.alias("hashes"))
+    found = saved(hashed.select("doc_id", "text_key", "at", "line_key", F.when(F.col("hashes").isNotNull(), band_keys("hashes")).alias("bands")), "lines")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         wanted = sized(saved(wanted, "wanted"))
@@ -110,7 +114,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without lines that repeat an earlier one, and n_lines_removed.
 
-    Blank and short lines stay. A null text stays null. Rows that share doc_id and text are one
+    Blank lines stay. A null text stays null. Rows that share doc_id and text are one
     document, whose lines do not repeat each other's. A column n_lines_removed is replaced.
     """
     return drop_pieces(docs, _lines(F.col("text")), "\n", repeated_lines(docs, similarity), "n_lines_removed")
