@@ -128,6 +128,14 @@ def test_short_lines_repeat_equal_ones_only(spark):
     assert texts == {1: (rows[0][1], 0), 2: ("\nChapter 12\n\u00a0\nown", 2), 3: ("", 1)}
 
 
+def test_long_lines_without_blanks_are_compared_as_a_whole(spark):
+    rng = random.Random(21)
+    signs = ["".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(100)) for _ in range(20)]
+    changed = [s[: 3 + k % 4] + "x" + s[4 + k % 4 :] for k, s in enumerate(signs)]
+    docs = spark.createDataFrame(list(enumerate(signs + changed)), "doc_id bigint, text string")
+    assert {r["doc_id"] for r in lines.repeated_lines(docs).collect()} == set(range(20, 40))
+
+
 def test_quality_rules_keep_good_and_reject_junk(spark, docs, nothing):
     good = [(k, _prose(k, 80), "en", "s") for k in range(300)]
     junk = [(1000 + k, " ".join(w + "###" for w in _words(k, 80)), "en", "s") for k in range(60)]

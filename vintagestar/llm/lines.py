@@ -2,7 +2,9 @@
 
 The signature of a line takes the seven characters from every word's beginning as shingles, and for
 each of some random points keeps the shingle hash nearest to it (by exclusive or), which two lines
-share with a chance equal to their Jaccard similarity. Bands of such minima bring lines together;
+share with a chance equal to their Jaccard similarity. Bands of such minima bring lines together.
+Lines with few words for their length, as in scripts without blanks or with long addresses, also
+have bands of all their five-character shingles, since word beginnings say little about them;
 the exact Jaccard similarity over all five-character shingles decides; distributed union-find
 forms classes, and each class keeps its first line. Everything runs as built-in SQL functions.
 """
@@ -25,6 +27,8 @@ ANCHORED_CHARS = 7
 SHINGLE_CHARS = 5
 #: With 10 bands of 3 minima, lines meet with a chance of 0.99 where signatures are 0.72 alike.
 BANDS, BAND_SIZE = 10, 3
+#: Lines with fewer word beginnings, or fewer for their characters, have bands of all shingles too.
+FEW_WORDS, CHARS_EACH_WORD = 10, 10
 
 
 def _lines(text: Column) -> Column:
@@ -37,7 +41,7 @@ def shingles_of(line: Column, pattern: str) -> Column:
 
 
 def band_keys(hashes: str, bands: int = BANDS, band_size: int = BAND_SIZE) -> Column:
-    """One key for each band of minima of a column of shingle hashes."""
+    """One key for each band of minima of a column of shingle hashes; none without hashes."""
     points = random.Random(0)
 
     def nearest(point: int) -> Column:
@@ -47,7 +51,7 @@ def band_keys(hashes: str, bands: int = BANDS, band_size: int = BAND_SIZE) -> Co
     for band in range(bands):
         minima = [nearest(points.getrandbits(63)) for _ in range(band_size)]
         keys.append(F.xxhash64(F.lit(band), *minima))
-    return F.array(*keys)
+    return F.when(F.size(hashes) > 0, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -66,24 +70,31 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     before all others) and position.
     """
     lines = _occurrences(docs.select("doc_id", "text"))
-    anchored = shingles_of(F.col("line"), rf"(?<!\S)(?=(\S.{{{ANCHORED_CHARS - 1}}}))")
+    place = ("doc_id", "text_key", "at", "line_key")
+
+    def every(line: str) -> Column:
+        return shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))")
+
+    def hashes(strings: Column) -> Column:
+        return F.transform(strings, lambda s: F.xxhash64(s))
+
     # Equal lines meet by their key; only lines that may resemble others need bands.
-    hashes = F.when(F.length("line") >= MIN_CHARS, F.transform(anchored, lambda s: F.xxhash64(s)))
-    hashed = lines.select("doc_id", "text_key", "at", "line_key", hashes.alias("hashes"))
-    found = saved(hashed.select("doc_id", "text_key", "at", "line_key", F.when(F.col("hashes").isNotNull(), band_keys("hashes")).alias("bands")), "lines")
+    anchored = F.when(F.length("line") >= MIN_CHARS, shingles_of(F.col("line"), rf"(?<!\S)(?=(\S.{{{ANCHORED_CHARS - 1}}}))"))
+    cut = lines.select(*place, "line", anchored.alias("anchored"))
+    few = F.size("anchored") < F.greatest(F.lit(FEW_WORDS), F.length("line") / CHARS_EACH_WORD)
+    few = F.col("anchored").isNotNull() & few
+    hashed = cut.select(*place, hashes(F.col("anchored")).alias("anchored"), F.when(few, hashes(every("line"))).alias("every"))
+    found = saved(hashed.select(*place, F.concat(band_keys("anchored"), band_keys("every")).alias("bands")), "lines")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         wanted = sized(saved(wanted, "wanted"))
         texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
         return saved(texts, "candidates")
 
-    def every(line: str) -> Column:
-        return F.array_distinct(shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"))
-
     def narrower(nodes: DataFrame) -> DataFrame:
-        hashes = F.array_distinct(F.transform(every("line"), lambda s: F.xxhash64(s)))
         texts = texts_of(nodes.select(F.col("node").alias("line_key")))
-        return rare_elements(texts.select(F.col("line_key").alias("node"), hashes.alias("units")), similarity)
+        units = F.array_distinct(hashes(every("line"))).alias("units")
+        return rare_elements(texts.select(F.col("line_key").alias("node"), units), similarity)
 
     def similar(pairs: DataFrame) -> DataFrame:
         texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
@@ -94,7 +105,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             return bound(shared, lambda n: n >= similarity * (F.size(x) + F.size(y) - n))
 
         # The lines travel, not their shingles, which are many times longer.
-        both = F.struct(every("x.line").alias("x"), every("y.line").alias("y"))
+        both = F.struct(F.array_distinct(every("x.line")).alias("x"), F.array_distinct(every("y.line")).alias("y"))
         return (
             pairs.join(texts.alias("x"), F.col("a") == F.col("x.line_key"))
             .join(texts.alias("y"), F.col("b") == F.col("y.line_key"))
@@ -104,11 +115,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     roots = classes(found.select(F.explode("bands").alias("bucket"), F.col("line_key").alias("node")), similar, narrower)
     roots = sized(saved(roots, "classes"))
-    place = found.select("doc_id", "text_key", "at", "line_key").join(roots, F.col("line_key") == F.col("node"), "left")
-    place = saved(place.select("doc_id", "text_key", "at", F.coalesce("root", "line_key").alias("root")), "places")
+    places = found.select(*place).join(roots, F.col("line_key") == F.col("node"), "left")
+    places = saved(places.select("doc_id", "text_key", "at", F.coalesce("root", "line_key").alias("root")), "places")
     order = F.struct("doc_id", "text_key", "at")
-    first = place.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return place.join(first, "root").where(order != F.col("first")).select("doc_id", "text_key", "at")
+    first = places.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return places.join(first, "root").where(order != F.col("first")).select("doc_id", "text_key", "at")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
