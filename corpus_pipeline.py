@@ -41,9 +41,9 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the token ids that a model is trained on."""
+    """Adds the token ids that a model is trained on, and the text that they decode to."""
     encoder = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.add_token_ids(docs, encoder)
+    return bpe.add_decoded_text(bpe.add_token_ids(docs, encoder), encoder)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
     ("line dedup", without_repeated_lines),
     ("near-duplicate removal", without_near_duplicates),
     ("benchmark decontamination", without_benchmark_passages),
-    ("BPE encoding", token_ids),
+    ("BPE encoding and decoding", token_ids),
 ]
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vintagestar.llm import bpe, decontamination, language, language_model, lines, linking
 from vintagestar.llm import near_duplicates, pseudonyms, quality, sentence_spans, warc
 
@@ -106,6 +107,15 @@ def test_encoding_equals_the_tokenizers_library(spark, docs):
         assert row["decoded"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_last_stage_encodes_and_decodes(spark):
+    docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id bigint, text string")
+    _, encoding = corpus_pipeline.STAGES[-1]
+    rows = {r["doc_id"]: r for r in encoding(spark, docs, "").collect()}
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert rows[1]["decoded"] == library.decode(rows[1]["token_ids"], skip_special_tokens=False) and rows[1]["token_ids"]
+    assert rows[2]["decoded"] == ""
+
+
 def test_repeated_lines_and_passages_stay_once(spark, nothing):
     line, other = _prose(11, 30), _prose(12, 30)
     near = line.replace(line.split(" ")[15], "zz", 1)
