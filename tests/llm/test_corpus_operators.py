@@ -96,6 +96,15 @@ def test_near_duplicates_keep_one_of_each_group(docs, nothing):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_with_repeated_or_missing_ids(spark):
+    texts = [_prose(k, 80) for k in range(30, 34)]
+    near = [f"{t} end" for t in texts]
+    rows = [(1, texts[0]), (2, near[0]), (2, texts[1]), (None, near[1]), (None, texts[2]), (None, near[2]), (3, texts[3]), (3, near[3])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = [(r["doc_id"], r["text"].removesuffix(" end")) for r in kept]
+    assert len(kept) == 4 and set(kept) == {(1, texts[0]), (2, texts[1]), (None, texts[2]), (3, texts[3])}
+
+
 def test_encoding_equals_the_tokenizers_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, encoder = Tokenizer.from_file(path), bpe.read_vocabulary(path)

@@ -129,18 +129,8 @@ def _elements():
     return elements.asNondeterministic()
 
 
-def near_duplicate_classes(
-    docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_size: int = BAND_SIZE
-) -> DataFrame:
-    """One row for each document row: doc_id, group_id, group_size, keeps.
-
-    group_id is the least doc_id among the documents that are linked, directly or through others,
-    by a weighted Jaccard similarity of five-word shingles of at least ``similarity``; group_size
-    counts the rows of the group. keeps is true for the rows with the group's least doc_id.
-    Case and punctuation do not count. A document of fewer than five words is one shingle. Texts
-    without words (null and empty ones too) are duplicates of nothing: each row is a group of its
-    own. Rows without a doc_id join groups too, and keep only where no row of the group has one.
-    """
+def _grouped(docs: DataFrame, similarity: float, bands: int, band_size: int) -> DataFrame:
+    """The rows of near_duplicate_classes with text_key, which tells apart texts of one doc_id."""
     docs = docs.select("doc_id", "text")
     key = text_key(F.col("text")).alias("node")
     sketches = saved(docs.select("doc_id", key, _bands(bands, band_size)("text").alias("bands")), "signatures")
@@ -170,31 +160,49 @@ def near_duplicate_classes(
     roots = classes(sketches.select(F.explode("bands").alias("bucket"), "node"), similar, narrower)
     has_words = F.size("bands") > 0
     grouped = sketches.select("doc_id", "node", has_words.alias("has_words")).join(roots, "node", "left")
-    grouped = saved(grouped.select("doc_id", "has_words", F.coalesce("root", "node").alias("root")), "groups")
-    sizes = grouped.where("has_words").groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    grouped = saved(grouped.select("doc_id", "node", "has_words", F.coalesce("root", "node").alias("root")), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
+    firsts = grouped.where("has_words").groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
     own = F.col("has_words")
-    return (
-        grouped.join(sizes, "root", "left")
-        .select(
-            "doc_id",
-            F.when(own, F.col("least")).otherwise(F.col("doc_id")).alias("group_id"),
-            F.when(own, F.col("size")).otherwise(F.lit(1)).cast("bigint").alias("group_size"),
-        )
-        .withColumn("keeps", F.col("doc_id").eqNullSafe(F.col("group_id")))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("node") == F.col("first.node"))
+    return grouped.join(firsts, "root", "left").select(
+        "doc_id",
+        F.col("node").alias("text_key"),
+        F.when(own, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("group_id"),
+        F.when(own, F.col("size")).otherwise(F.lit(1)).cast("bigint").alias("group_size"),
+        F.when(own, is_first).otherwise(F.lit(True)).alias("keeps"),
     )
 
 
+def near_duplicate_classes(
+    docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_size: int = BAND_SIZE
+) -> DataFrame:
+    """One row for each document row: doc_id, group_id, group_size, keeps.
+
+    group_id is the least doc_id among the documents that are linked, directly or through others,
+    by a weighted Jaccard similarity of five-word shingles of at least ``similarity``; group_size
+    counts the rows of the group. keeps is true for one text of the group, which has the least doc_id,
+    and for its exact repeats under that doc_id.
+    Case and punctuation do not count. A document of fewer than five words is one shingle. Texts
+    without words (null and empty ones too) are duplicates of nothing: each row is a group of its
+    own. Rows without a doc_id join groups too, and keep only where no row of the group has one.
+    """
+    return _grouped(docs, similarity, bands, band_size).drop("text_key")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those of which a near duplicate with a lesser doc_id stays.
+    """The documents without those of which a near duplicate stays: one row of every group.
 
-    Of rows that repeat a doc_id within a group, all stay if that doc_id does, but for exact repeats
-    of doc_id and text, of which one stays. Texts without words all stay. Columns are as they were.
+    It is one with the group's least doc_id; rows without a doc_id come last. Where a doc_id has several
+    texts, each is judged by itself. Texts without words all stay. Columns are as they were.
     """
-    groups = near_duplicate_classes(docs, similarity)
-    leaving = groups.where("not keeps").select(F.col("doc_id").alias("_leaving")).distinct()
-    kept = docs.join(sized(saved(leaving, "duplicates")), F.col("doc_id") == F.col("_leaving"), "left_anti")
-    repeats = groups.where("keeps and group_size > 1").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    repeats = sized(saved(repeats.select(F.col("doc_id").alias("_repeated")), "duplicates"))
-    once = kept.join(repeats, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left_anti")
-    again = kept.join(repeats, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left_semi")
+    groups = _grouped(docs, similarity, BANDS, BAND_SIZE)
+    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
+    ids = (F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    leaving = sized(saved(groups.where("not keeps").select(*ids).distinct(), "duplicates"), F.lit(2))
+    kept = docs.join(leaving, here, "left_anti")
+    repeats = groups.where("keeps and group_size > 1").groupBy(*ids).agg(F.count("*").alias("n")).where("n > 1")
+    repeats = sized(saved(repeats.select("_id", "_key"), "duplicates"), F.lit(2))
+    once = kept.join(repeats, here, "left_anti")
+    again = kept.join(repeats, here, "left_semi")
     return once.union(again.dropDuplicates(["doc_id", "text"]))
