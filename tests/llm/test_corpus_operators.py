@@ -165,6 +165,18 @@ def test_quality_rules_keep_good_and_reject_junk(spark, docs, nothing):
     assert quality.drop_low_quality(nothing).count() == 0
 
 
+def test_limit_of_repeated_lines_follows_the_group(spark):
+    def song(seed, n_same):
+        verses = [_prose(1000 * seed + k, 12) for k in range(12)]
+        return "\n".join(v if k > n_same else f"{v}\n{_prose(seed, 3)}" for k, v in enumerate(verses))
+
+    rows = [(k, song(k + 1, 0), "en", "plain") for k in range(120)] + [(500, song(500, 10), "en", "plain")]
+    rows += [(1000 + k, song(k + 1, k % 11), "en", "songs") for k in range(121)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    judged = quality.judge(measured, quality.thresholds(measured)).where("not kept").collect()
+    assert [(r["doc_id"], r["broken"]) for r in judged] == [(500, ["repeated_lines"])]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up personal data; the first card number passes its check, the second does not.
     private = "Pay 4539578763621486, not 4539578763621487; call +1 (499) 555-6503 or a.b9@mail.example.com from 10.20.30.40 on 2024-02-29."

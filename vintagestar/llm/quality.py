@@ -4,7 +4,9 @@ A document is measured in ratios: symbols for each word, characters for each wor
 and repeated words. Quantile sketches of each measure are built for every language and source and
 merged for every language. A document is rejected if a measure lies beyond its group's fence: the
 median plus a multiple of the spread that the group's lower half shows. Up to half of a group can
-be junk without moving the fence by much, and a group of good documents loses none.
+be junk without moving the fence by much, and a group of good documents loses none. Most texts repeat
+no line, so the lower half shows no spread there; for repeated lines the third quarter shows it, and
+up to a quarter of a group can be junk.
 
 Words are runs of characters other than ASCII white space.
 """
@@ -27,7 +29,7 @@ REACH = 4
 LEAST_SPREAD = {
     "symbols_each": 0.05,
     "chars_each": 1.0,
-    "repeated_lines": 0.15,
+    "repeated_lines": 0.1,
     "repeated_words": 0.05,
 }
 #: A language and source with fewer documents takes the thresholds of its language.
@@ -132,8 +134,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     def fence(name: str) -> Column:
         sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"wide_{name}"))
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
-        return middle + REACH * F.greatest(middle - low, F.lit(LEAST_SPREAD[name]))
+        edge = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75 if name == "repeated_lines" else 0.1))
+        return middle + REACH * F.greatest(F.abs(middle - edge), F.lit(LEAST_SPREAD[name]))
 
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[fence(m).alias(f"most_{m}") for m in ratios])
 
