@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagestar.llm import bpe, decontamination, language, language_model, lines, near_duplicates, pseudonyms, quality, sentence_spans, warc
+from vintagestar.llm import bpe, decontamination, language, language_model, lines, manifest, mixing, near_duplicates, pseudonyms, quality
+from vintagestar.llm import sentence_spans, warc, whitening
 from vintagestar.llm.tables import saved
 from vintagestar.sources.tables import read_table
 
@@ -101,3 +102,52 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(0))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold == 0).alias("held_out"), (fold == 1).alias("tuning"))
     return language_model.score_texts(docs)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words a mix of the sources takes that is as large as all of them."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and component, the whitened coordinate; vectors are first put on a grid of whole numbers."""
+    vectors = whitening.usable_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    on_grid = F.transform("embedding", lambda c: F.floor(c * 1024) + 100_000)
+    found = whitening.whiten(vectors.select("vec_id", on_grid.alias("x")))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "found.whitened",
+        "found.explained",
+        "identity_error",
+    )
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its leaf in the manifest of the table and digests of its proof.
+
+    A fifth of the documents is then lower-cased, which their proofs must bring to light.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(F.translate("text", upper, upper.lower())))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proven = manifest.dataset_manifest(leaves)
+    folded = proven.withColumn("folded_root", manifest.root_from(F.coalesce("changed", "leaf"), F.col("witness")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("witness")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
