@@ -77,12 +77,15 @@ def _pieces(most_copies: int, piece_words: int) -> Column:
     """Each piece of each copy of a document: the virtual time at which it is done, and its words."""
     ends = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_words))).otherwise(F.array().cast("array<bigint>"))
 
-    def piece(copy: int, start: Column) -> Column:
-        words = F.least(F.lit(piece_words), F.col("size") - start).cast("bigint")
-        served = F.col("source_size") * copy + F.col("before") + start + words
-        return F.struct((served / F.col("weight")).alias("done"), words.alias("words"))
+    def copy_of(earlier: int) -> Column:
+        def piece(start: Column) -> Column:
+            words = F.least(F.lit(piece_words), F.col("size") - start).cast("bigint")
+            served = F.col("source_size") * earlier + F.col("before") + start + words
+            return F.struct((served / F.col("weight")).alias("done"), words.alias("words"))
 
-    return F.concat(*[F.transform(ends, lambda start, copy=copy: piece(copy, start)) for copy in range(most_copies)])
+        return F.transform(ends, piece)
+
+    return F.concat(*[copy_of(earlier) for earlier in range(most_copies)])
 
 
 def _last_time(pieces: DataFrame, budget: float) -> float:
