@@ -9,10 +9,11 @@ country and indicator objects (which are strings already) are left alone.
 
 from __future__ import annotations
 
-import sys
 import json
+import sys
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,56 +51,111 @@ def json_elements(json_text: Column | str) -> Column:
     return F.from_json(_col(json_text), T.ArrayType(T.StringType()))
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _skip_space(text: str, i: int) -> int:
     while i < len(text) and text[i] in " \t\r\n":
         i += 1
     return i
 
 
-def _array_spans(text: str, start: int, decoder: json.JSONDecoder) -> tuple[list[tuple[int, int]], int]:
+def _value_parser() -> Callable[[str, int], int]:
+    """A function from where a JSON value begins in a text to where it ends.
+
+    Python's parser would let NaN and Infinity pass. A decoder can't be pickled, hence a new one.
+    """
+    decoder = json.JSONDecoder(parse_constant=_no_constant)
+    return lambda text, i: decoder.raw_decode(text, i)[1]
+
+
+def _array_spans(text: str, start: int, value_end: Callable[[str, int], int]) -> tuple[list[tuple[int, int]], int]:
     """(start, end) of each element of the JSON array opening at ``text[start]``, and its end."""
     spans = []
     i = _skip_space(text, start + 1)
-    if i < len(text) and text[i] == "]":
+    if text[i : i + 1] == "]":
         return spans, i + 1
     while True:
-        _, end = decoder.raw_decode(text, i)
+        end = value_end(text, i)
         spans.append((i, end))
         i = _skip_space(text, end)
-        if i < len(text) and text[i] == ",":
+        if text[i : i + 1] == ",":
             i = _skip_space(text, i + 1)
-        elif i < len(text) and text[i] == "]":
+        elif text[i : i + 1] == "]":
             return spans, i + 1
         else:
             raise ValueError("unterminated array")
 
 
-def envelope_record_texts(body: str | None) -> list[str] | None:
-    """Exact texts of the records of a ``[metadata, records]`` body, as the source wrote them.
+def array_texts(text: str | None) -> list[str] | None:
+    """Exact texts of the elements of a JSON array; None if the text is anything but one whole array."""
+    try:
+        start = _skip_space(text or "", 0)
+        if not text or text[start : start + 1] != "[":
+            return None
+        spans, end = _array_spans(text, start, _value_parser())
+        return [text[s:e] for s, e in spans] if _skip_space(text, end) == len(text) else None
+    except (ValueError, RecursionError):
+        return None
+
 
-    Null records give an empty list; a body that is not a two-element array gives None.
+def parse_response(body: str | None) -> dict | None:
+    """A response body cut up by a strict JSON parser, each part exactly as the source wrote it.
+
+    ``elements``: how many elements the array has, None if the body is another kind of JSON;
+    ``metadata``: the first element if it is an object; ``records``: the elements of the second element, none
+    if that is null. A body that isn't JSON from its first to its last character gives None.
     """
-    if body is None:
-        return None
-    decoder = json.JSONDecoder()
+    inner = {}
+    plain_end = _value_parser()
+
+    def value_end(text: str, i: int) -> int:
+        if text[i : i + 1] != "[":
+            return plain_end(text, i)
+        inner[i], end = _array_spans(text, i, plain_end)
+        return end
+
     try:
-        i = _skip_space(body, 0)
-        if i >= len(body) or body[i] != "[":
+        start = _skip_space(body or "", 0)
+        if not body:
             return None
-        spans, end = _array_spans(body, i, decoder)
-        if len(spans) != 2 or _skip_space(body, end) != len(body):
+        is_array = body[start : start + 1] == "["
+        spans, end = _array_spans(body, start, value_end) if is_array else ([], plain_end(body, start))
+        if _skip_space(body, end) != len(body):
             return None
-        start, stop = spans[1]
-        if body[start] != "[":
-            return [] if body[start:stop] == "null" else None
-        inner, _ = _array_spans(body, start, decoder)
-        return [body[s:e] for s, e in inner]
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def record_texts(bodies: pd.Series) -> pd.Series:
-    """Arrow-batched ``envelope_record_texts``: Spark's own JSON functions re-serialise numbers
-    (``1.2E+12`` comes back as ``1.2E12``), so exact record texts are cut out in Python."""
-    return bodies.map(envelope_record_texts)
+    parts = {"elements": len(spans) if is_array else None, "metadata": None, "records": None}
+    if spans and body[spans[0][0]] == "{":
+        parts["metadata"] = body[slice(*spans[0])]
+    if len(spans) > 1:
+        second = spans[1]
+        if second[0] in inner:
+            parts["records"] = [body[s:e] for s, e in inner[second[0]]]
+        elif body[slice(*second)] == "null":
+            parts["records"] = []
+    return parts
+
+
+RESPONSE_PARTS = T.StructType(
+    [
+        T.StructField("elements", T.IntegerType()),
+        T.StructField("metadata", T.StringType()),
+        T.StructField("records", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+@F.arrow_udf(RESPONSE_PARTS)
+def response_parts(bodies: pa.Array) -> pa.Array:
+    """Arrow-batched ``parse_response``: Spark's own JSON functions let broken bodies pass and rewrite
+    numbers (``1.2E+12`` comes back as ``1.2E12``)."""
+    kind = pa.struct([("elements", pa.int32()), ("metadata", pa.string()), ("records", pa.list_(pa.string()))])
+    return pa.array([parse_response(body) for body in bodies.to_pylist()], kind)
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def record_texts(texts: pa.Array) -> pa.Array:
+    """Arrow-batched ``array_texts``."""
+    return pa.array([array_texts(text) for text in texts.to_pylist()], pa.list_(pa.string()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vintagestar import schemas
 from vintagestar.functions.paths import date_from_parts, path_part
 from vintagestar.operators import cleaning, conform, history, merge, quality, runs, summary
-from vintagestar.plans import daily, layers, star
+from vintagestar.plans import daily, extract, layers, star
 from vintagestar.plans.extract import extract_snapshots
 from vintagestar.plans.replay import read_star_as_of
 from vintagestar.plans.replay import replay_history as replay
@@ -487,6 +487,12 @@ def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return extract_snapshots(spark, _pages(spark, folder), fresh_folder(spark, "extract")).records
 
 
+def extract_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page that the extractions ask for, with the attempts it took; complete extractions are landed."""
+    requests = extract.extract_with_retries(spark, _pages(spark, folder), fresh_folder(spark, "extract"))
+    return requests.drop("n")
+
+
 def extract_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain from API responses to the star; returns the new fact."""
     return daily.run_from_responses(

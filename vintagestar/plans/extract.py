@@ -1,7 +1,7 @@
 """The extraction job: API responses to landed raw records, one folder per snapshot date and indicator.
 
 An extraction (one indicator on one snapshot date) lands only when page 1 is valid and every
-page 1..N has a valid latest response; otherwise it lands nothing and is reported with its first
+page 1..N has a valid response; otherwise it lands nothing and is reported with its first
 failing page. Records are landed unmodified, one JSON text per line, under
 ``snapshot_date=D/indicator_id=I``;
 the job also keeps a Parquet record table with each record's page and position, which is what
@@ -9,7 +9,8 @@ it returns (read back), and a per-extraction report of records served against th
 total.
 
 Rerunning an extraction replaces its own landing only (dynamic partition overwrite); one that fails
-leaves what it landed before.
+leaves what it landed before. That overwrite touches only folders that get a row, so an extraction without
+records lands one blank line, which readers skip.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from vintagestar.sources.tables import read_declared
 log = logging.getLogger(__name__)
 
 
+#: Pages whose records share a file; without such groups every task would write into every folder.
+PAGES_PER_FILE = 100
+
+
 @dataclass
 class Extraction:
     records: DataFrame
@@ -38,39 +43,62 @@ def extract_snapshots(spark: SparkSession, responses: DataFrame, out_root: str)
     """Land the records of every complete extraction of ``responses`` under ``out_root``."""
     out_root = out_root.rstrip("/")
     used = api.written_used_responses(spark, responses, f"{out_root}/_used")
-    outcomes_path = f"{out_root}/_outcomes"
-    api.extraction_outcomes(responses, used).write.mode("overwrite").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    succeeded = outcomes.where("succeeded").select(*api.EXTRACTION)
-    records = api.page_records(responses, used).join(succeeded, api.EXTRACTION, "left_semi")
+    outcomes = _written(api.extraction_outcomes(responses, used), f"{out_root}/_outcomes")
+    written = _land(spark, api.page_records(responses, used), outcomes, out_root)
+    totals = api.reconcile_totals(responses, used)
+    return Extraction(written, _failures(outcomes), totals, f"{out_root}/raw")
+
+
+def extract_with_retries(
+    spark: SparkSession, responses: DataFrame, out_root: str, most_attempts: int = api.MOST_ATTEMPTS
+) -> DataFrame:
+    """Land every extraction that is complete after repeating failed requests; returns the requests made.
 
+    ``responses`` play the API (see ``sources.pages.requested_pages``); ``sources.http_pages`` makes the same
+    attempts on a live one, with a wait between them. Extractions that stay incomplete are logged with their
+    first failed page and written to ``<out_root>/_failures``.
+    """
+    out_root = out_root.rstrip("/")
+    requests = _written(api.requested_pages(responses, most_attempts), f"{out_root}/_requests")
+    outcomes = _written(api.requested_outcomes(requests), f"{out_root}/_outcomes")
+    _land(spark, api.accepted_records(responses, requests), outcomes, out_root)
+    _written(_failures(outcomes), f"{out_root}/_failures")
+    return requests
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _failures(outcomes: DataFrame) -> DataFrame:
+    failures = outcomes.where(~F.col("succeeded")).select(*api.EXTRACTION, "first_failed_page")
+    failed = failures.count()
+    if failed:
+        log.warning("%d extractions failed and landed nothing", failed)
+    return failures
+
+
+def _land(spark: SparkSession, records: DataFrame, outcomes: DataFrame, out_root: str) -> DataFrame:
+    """Writes the records of the extractions that succeeded to both landings; returns them read back."""
+    succeeded = outcomes.where("succeeded").select(*api.EXTRACTION)
+    emptied = outcomes.where("succeeded AND records = 0").select(*api.EXTRACTION)
+    rows = records.join(succeeded, api.EXTRACTION, "left_semi").unionByName(emptied, allowMissingColumns=True)
     table = f"{out_root}/records"
-    # No repartition by date: one day may hold most records, and Spark writes each task's rows
-    # into the folders it meets; sorting within tasks keeps one open file per task. Only the folders
-    # of extractions that succeeded now are replaced.
     (
-        records.sortWithinPartitions(*api.EXTRACTION, "page", "position")
+        rows.repartition(*api.EXTRACTION, F.floor(F.col("page") / PAGES_PER_FILE))
+        .sortWithinPartitions(*api.EXTRACTION, "page", "position")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*api.EXTRACTION)
         .parquet(table)
     )
-    stored = read_declared(spark, table, records.schema, partitioned=True)
-    written = stored.join(succeeded, api.EXTRACTION, "left_semi")
-
-    landing = f"{out_root}/raw"
+    written = read_declared(spark, table, rows.schema, partitioned=True).join(succeeded, api.EXTRACTION, "left_semi")
     (
-        written.sortWithinPartitions(*api.EXTRACTION, "page", "position")
-        .select(*api.EXTRACTION, "record")
+        written.select(*api.EXTRACTION, "record")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*api.EXTRACTION)
-        .text(landing)
+        .text(f"{out_root}/raw")
     )
-
-    failures = outcomes.where(~F.col("succeeded")).select(*api.EXTRACTION, "first_failed_page")
-    totals = api.reconcile_totals(responses, used)
-    failed = failures.count()
-    if failed:
-        log.warning("%d extractions failed and landed nothing; see %s", failed, outcomes_path)
-    return Extraction(written, failures, totals, landing)
+    return written.where("record IS NOT NULL")

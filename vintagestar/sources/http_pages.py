@@ -7,8 +7,9 @@ partition per remaining page, so executors fetch pages in parallel, bounded by t
 tasks Spark runs at once. Each row is one response, shaped like the stored ``api_pages`` table,
 so the envelope, page-selection and landing operators of ``sources.pages`` apply unchanged.
 
-A failed request becomes a row with its HTTP status (or 599 for a network error) and the error
-text as body, instead of aborting the read; the extraction job then refuses to land an
+A request is repeated until its response is valid, at most three times, with a wait in between. If
+all attempts fail, the last one becomes a row with its HTTP status (or 599 for a network error) and the
+error text as body, instead of aborting the read; the extraction job then refuses to land an
 extraction with a failed page.
 
 Every evaluation of the result fetches again, so land the responses (write them as a table)
@@ -20,9 +21,10 @@ serve pages without a network; the default uses ``urllib`` with the given timeou
 
 from __future__ import annotations
 
-import sys
 import datetime as dt
 import json
+import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -32,6 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from vintagestar.functions.json_text import parse_response
+from vintagestar.sources.pages import MOST_ATTEMPTS
+
 # Code here runs in executors' Python workers; pickling it by value means the workers do not
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,16 +66,18 @@ def page_url(base: str, indicator: str, page: int, per_page: int) -> str:
 
 def page_count(body: str) -> int | None:
     """``pages`` of a valid ``[metadata, records]`` body, else None."""
+    parts = parse_response(body)
+    if not is_valid_body(parts):
+        return None
     try:
-        data = json.loads(body)
-    except ValueError:
+        return int(json.loads(parts["metadata"]).get("pages"))
+    except (TypeError, ValueError):
         return None
-    if isinstance(data, list) and len(data) == 2 and isinstance(data[0], dict):
-        try:
-            return int(data[0].get("pages"))
-        except (TypeError, ValueError):
-            return None
-    return None
+
+
+def is_valid_body(parts: dict | None) -> bool:
+    """Whether a parsed body is an object followed by records, as ``sources.pages.is_valid`` asks."""
+    return bool(parts) and parts["elements"] == 2 and None not in (parts["metadata"], parts["records"])
 
 
 class _Page(InputPartition):
@@ -85,7 +92,8 @@ def paged_api_source(fetch: Fetch = fetch_url) -> type[DataSource]:
     """A data source class (format ``paged_api``) that fetches pages with ``fetch``.
 
     Options: ``base_url``, ``indicators`` (comma-separated), ``per_page`` (default 1000),
-    ``timeout`` seconds (default 60), ``snapshot_date`` (default: today, UTC).
+    ``timeout`` seconds (default 60), ``attempts`` for each page (default 3), ``wait`` seconds between them
+    (default 1), ``snapshot_date`` (default: today, UTC).
     """
 
     class PagedApiReader(DataSourceReader):
@@ -94,12 +102,19 @@ def paged_api_source(fetch: Fetch = fetch_url) -> type[DataSource]:
             self.indicators = [i.strip() for i in options["indicators"].split(",") if i.strip()]
             self.per_page = int(options.get("per_page", "1000"))
             self.timeout = float(options.get("timeout", "60"))
+            self.attempts = int(options.get("attempts", MOST_ATTEMPTS))
+            self.wait = float(options.get("wait", "1"))
             day = options.get("snapshot_date") or dt.datetime.now(dt.timezone.utc).date().isoformat()
             self.snapshot_date = dt.date.fromisoformat(day)
 
         def _response(self, indicator: str, page: int) -> tuple:
             url = page_url(self.base, indicator, page, self.per_page)
-            status, body = fetch(url, self.timeout)
+            for attempt in range(self.attempts):
+                if attempt:
+                    time.sleep(self.wait)
+                status, body = fetch(url, self.timeout)
+                if status == 200 and is_valid_body(parse_response(body)):
+                    break
             fetched = dt.datetime.now(dt.timezone.utc)
             return (indicator, page, self.per_page, self.snapshot_date, fetched, status, url, body)
 
@@ -140,6 +155,8 @@ def read_pages(
     per_page: int = 1000,
     timeout: float = 60.0,
     fetch: Fetch = fetch_url,
+    attempts: int = MOST_ATTEMPTS,
+    wait: float = 1.0,
 ) -> DataFrame:
     """Fetch every page of every indicator; one row per response, with a ``fetch_id``."""
     spark.dataSource.register(paged_api_source(fetch))
@@ -150,6 +167,8 @@ def read_pages(
         .option("indicators", ",".join(indicators))
         .option("per_page", str(per_page))
         .option("timeout", str(timeout))
+        .option("attempts", str(attempts))
+        .option("wait", str(wait))
         .option("snapshot_date", day)
         .load()
     )

@@ -120,8 +120,12 @@ def read_landed_records(
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Records landed one JSON text per line under ``snapshot_date=D`` (as the extraction lands
     them), parsed with the record schema; the measure keeps the text written. Lines split across
-    tasks, unlike the multi-line snapshot files."""
-    lines = spark.read.schema("value string, snapshot_date date").option("basePath", root).text(root)
+    tasks, unlike the multi-line snapshot files. Blank lines are no records, and a landing without any
+    folder has none."""
+    lines = spark.read.option("basePath", root).text(root)
+    if "snapshot_date" not in lines.columns:
+        lines = lines.withColumn("snapshot_date", F.lit(None))
+    lines = lines.where("value != ''").withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     record = F.from_json(keep_measure_text(F.col("value")), schemas.RAW_RECORD)
     return lines.select("snapshot_date", record.alias("r")).select(
         "snapshot_date", *[F.col(f"r.{f.name}").alias(f.name) for f in schemas.RAW_RECORD.fields]
