@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from vintagestar import jobs, schemas
-from vintagestar.plans import daily, star
+from vintagestar.plans import commits, daily, star
 from vintagestar.plans.extract import extract_snapshots
 from vintagestar.sources import pages
 from vintagestar.streaming import incremental, landing
@@ -40,16 +40,16 @@ def _landed(spark, root):
 def test_stream_batch_after_published_load_is_folded(spark, sf0001):
     raw = jobs._raw(spark, sf0001)
     root = fresh_folder(spark, "test@streams")
-    star.append_run_log(spark, root, [{
+    commits.append(spark, root, [{
         "run_id": 1, "run_ts": dt.datetime(2026, 1, 1), "attempt": 1, "status": "complete", "batch_id": 0,
         "run_dir": f"{root}/run=earlier",
     }])
     incremental.fold_batch(spark, raw.limit(2000), 0, root, "one")
-    first = star.read_run_log(spark, root).count()
+    first = commits.read_run_log(spark, root).count()
     incremental.fold_batch(spark, raw.limit(2000), 0, root, "one")
-    assert star.read_run_log(spark, root).count() == first == 2
+    assert commits.read_run_log(spark, root).count() == first == 2
     incremental.fold_batch(spark, raw, 0, root, "two")
-    assert star.read_run_log(spark, root).count() == 3
+    assert commits.read_run_log(spark, root).count() == 3
     fact = star.latest_written(spark, root)["fact_gdp"]
     assert fact.count() == jobs.dedupe_measurements(spark, sf0001).select(*schemas.FACT_KEYS).count()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_bag, spark_rows
 from vintagestar import jobs, schemas
 from vintagestar.operators import summary
-from vintagestar.plans import star
+from vintagestar.plans import commits, star
 from vintagestar.sources import snapshots
 from vintagestar.streaming import incremental
 from vintagestar.streaming.summary import read_summary, start_summary_stream
@@ -43,15 +43,15 @@ def test_incremental_replayed_batch_changes_nothing(spark, sf0001):
     root = fresh_folder(spark, "test-fold")
     incremental.fold_batch(spark, first, 0, root)
     incremental.fold_batch(spark, second, 1, root)
-    runs_before = star.read_run_log(spark, root).count()
+    runs_before = commits.read_run_log(spark, root).count()
     incremental.fold_batch(spark, second, 1, root)
-    assert star.read_run_log(spark, root).count() == runs_before
+    assert commits.read_run_log(spark, root).count() == runs_before
     fact = star.latest_written(spark, root)["fact_gdp"]
     cols = [*schemas.FACT_KEYS, "gdp_usd"]
     assert_same_bag(spark_rows(fact, cols), spark_rows(jobs.dedupe_measurements(spark, sf0001), cols), "folded")
     ids_first = {
         tuple(r[k] for k in schemas.FACT_KEYS): r["measurement_id"]
-        for r in star.read_star(spark, star.read_run_log(spark, root).where("batch_id = 0").first()["run_dir"])["fact_gdp"].collect()
+        for r in star.read_star(spark, commits.read_run_log(spark, root).where("batch_id = 0").first()["run_dir"])["fact_gdp"].collect()
     }
     ids_last = {tuple(r[k] for k in schemas.FACT_KEYS): r["measurement_id"] for r in fact.collect()}
     assert all(ids_last[k] == v for k, v in ids_first.items())

@@ -11,6 +11,7 @@ Run parameters default to one example run: the run time ``DEFAULT_RUN_TS`` and t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,23 @@ from pyspark.sql import functions as F
 
 from vintagestar import schemas
 from vintagestar.functions.paths import date_from_parts, path_part
-from vintagestar.operators import cleaning, conform, history, merge, quality, runs, summary
+from vintagestar.operators import cleaning, conform, history, merge, quality, reconcile, runs, summary
 from vintagestar.plans import daily, extract, layers, star
 from vintagestar.plans.extract import extract_snapshots
 from vintagestar.plans.replay import read_star_as_of
 from vintagestar.plans.replay import replay_history as replay
+from vintagestar.plans.valid_star import publish_valid_star as publish_valid
 from vintagestar.sources import pages, snapshots, tables
 from vintagestar.sources import staging as stg
+from vintagestar.streaming.files import start_file_load
 from vintagestar.streaming.incremental import start_incremental_load
 from vintagestar.streaming.landing import read_landed, start_landing_stream
-from vintagestar.streaming.sources import arrival_ranges
+from vintagestar.streaming.sources import arrival_ranges, file_stream
 from vintagestar.streaming.summary import read_summary, start_summary_stream
 from vintagestar.workspace import fresh_folder, shared_root
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_TS = "2027-01-01 06:30:00"
 DEFAULT_RUN_DATE = "2027-01-01"
 DEFAULT_LANDING_DATE = "2026-10-15"
@@ -386,6 +391,13 @@ def facts_by_country_era(spark: SparkSession, folder: str) -> DataFrame:
     return layers.write_report(spark, rows, fresh_folder(spark, "analytics"), DEFAULT_RUN_DATE)
 
 
+def yearly_country_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries ranked within each year and indicator, with growth, written to the analytics layer."""
+    stored = _stored(spark, folder)
+    rows = summary.yearly_country_growth(stored["fact_gdp"], *[stored[name] for name in star.DIMENSIONS])
+    return layers.write_report(spark, rows, fresh_folder(spark, "analytics"), DEFAULT_RUN_DATE)
+
+
 def scan_star_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact read with its declared schema."""
     return _stored(spark, folder)["fact_gdp"]
@@ -454,6 +466,21 @@ def load_star_latest(spark: SparkSession, folder: str) -> DataFrame:
     return load.tables["fact_gdp"]
 
 
+def publish_valid_star(spark: SparkSession, folder: str) -> DataFrame:
+    """A star load that sets aside every row that breaks a constraint; returns the published fact."""
+    load = publish_valid(spark, _staging(spark, folder), _stored(spark, folder), fresh_folder(spark, "star"), DEFAULT_RUN_TS)
+    return load.tables["fact_gdp"]
+
+
+def reconcile_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact compared with the newest snapshots key by key; logs how many keys have each status."""
+    found = reconcile.reconcile_fact(_raw(spark, folder), _stored(spark, folder)["fact_gdp"])
+    report = layers.write_report(spark, found, fresh_folder(spark, "reconciliation"), DEFAULT_RUN_DATE)
+    for row in report.groupBy("status").count().orderBy("status").collect():
+        log.info("%s: %d keys", row["status"], row["count"])
+    return report
+
+
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily job; returns its one-row report."""
     base = fresh_folder(spark, "daily")
@@ -555,6 +582,18 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return latest["fact_gdp"].select(*schemas.FACT_KEYS, "gdp_usd")
 
 
+def stream_files_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The star folded from a stream of snapshot files in the order in which they were written; returns the final fact."""
+    out = fresh_folder(spark, "files")
+    files = tables.read_table(spark, folder, "raw_files")
+    _replay_arrivals(
+        spark, files, "modified_at",
+        lambda source: start_file_load(file_stream(spark, source, files.schema), f"{out}/star", f"{out}/_checkpoint"),
+    )
+    latest = star.latest_written(spark, f"{out}/star") or star.empty_star(spark)
+    return latest["fact_gdp"].select(*schemas.FACT_KEYS, "gdp_usd")
+
+
 def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
     """API responses landed by a stream in fetch order; returns the landed records."""
     out = fresh_folder(spark, "landing")

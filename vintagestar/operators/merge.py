@@ -93,12 +93,14 @@ def upsert_fact(
     candidates: DataFrame,
     run_ts: str,
     above: int | None = None,
+    keep_greatest: bool = False,
 ) -> DataFrame:
     """Upsert candidates on (country_key, time_key, indicator_key).
 
     Matched facts take the candidate value and ``loaded_at = run_ts`` and keep their id
     (``updated``); other facts are unchanged (``untouched``); unmatched candidates are inserted
-    with new ids above every stored id and ``loaded_at = run_ts`` (``inserted``).
+    with new ids above every stored id and ``loaded_at = run_ts`` (``inserted``). With ``keep_greatest`` a
+    matched fact changes only if the candidate value is greater.
     """
     stamp = F.lit(run_ts).cast("timestamp_ntz")
     if above is None:
@@ -106,6 +108,8 @@ def upsert_fact(
     # Two joins, not one full outer join: that would run again for the numbering of the new rows.
     incoming = candidates.select(*FACT_KEYS, F.col("gdp_usd").alias("_src_gdp_usd"), F.lit(True).alias(_IN_SOURCE))
     in_source = F.col(_IN_SOURCE).isNotNull()
+    if keep_greatest:
+        in_source = in_source & F.coalesce(F.col("_src_gdp_usd") > F.col("gdp_usd"), F.col("gdp_usd").isNull())
     existing = fact.join(incoming, FACT_KEYS, "left").select(
         "measurement_id",
         *FACT_KEYS,

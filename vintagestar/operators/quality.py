@@ -7,7 +7,7 @@ rows. Each check reads a table once: all columns of a table are counted in one a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagestar.schemas import (
@@ -38,8 +38,13 @@ def check_not_null(tables: dict[str, DataFrame], required: dict[str, list[str]]
     return _union(parts)
 
 
-def _too_long(column: str, limit: int):
-    return F.count_if(F.length(F.rtrim(F.col(column))) > limit)
+def is_too_long(column: str, limit: int) -> Column:
+    """More characters than the limit, trailing spaces ignored."""
+    return F.length(F.rtrim(F.col(column))) > limit
+
+
+def _too_long(column: str, limit: int) -> Column:
+    return F.count_if(is_too_long(column, limit))
 
 
 def check_max_length(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagestar.operators.numbering import number_rows
+from vintagestar.schemas import FACT_KEYS
 
 SUMMARY_KEYS = ("country_name", "country_iso3")
 
@@ -90,3 +91,39 @@ def top_countries(summary: DataFrame, k: int = 10) -> DataFrame:
         "year_count",
         F.row_number().over(Window.orderBy(*rank_order())).cast("int").alias("rank"),
     )
+
+
+def yearly_country_growth(
+    fact: DataFrame, dim_country: DataFrame, dim_indicator: DataFrame, dim_time: DataFrame
+) -> DataFrame:
+    """Countries ranked within each indicator and year, with growth and rank change on the year before.
+
+    Facts without a value or with a key that no dimension has are left out; of facts with the same keys the
+    greatest value counts (NaN is the greatest). A year without a value stays a gap: the year after it has no
+    previous value. Growth from zero is null. Equal values share a rank.
+    """
+    valued = fact.where(F.col("gdp_usd").isNotNull())
+    for dimension, key in ((dim_country, "country_key"), (dim_indicator, "indicator_key"), (dim_time, "time_key")):
+        valued = valued.join(dimension.select(key), key, "left_semi")
+    values = valued.groupBy(*FACT_KEYS).agg(F.max("gdp_usd").alias("value"))
+    in_year = Window.partitionBy("indicator_key", "time_key").orderBy(F.col("value").desc())
+    ranked = values.withColumn("rank", F.rank().over(in_year))
+    by_year = Window.partitionBy("indicator_key", "country_key").orderBy("time_key")
+    follows = F.lag("time_key").over(by_year) == F.col("time_key") - 1
+    compared = ranked.select(
+        "*",
+        F.when(follows, F.lag("value").over(by_year)).alias("previous_value"),
+        F.when(follows, F.lag("rank").over(by_year)).alias("previous_rank"),
+    )
+    names = dim_country.groupBy("country_key").agg(F.max("country_name").alias("country_name"))
+    return compared.join(names, "country_key", "left").select(
+        "indicator_key",
+        "time_key",
+        "country_key",
+        "country_name",
+        "value",
+        "previous_value",
+        F.when(F.col("previous_value") != 0, F.col("value") / F.col("previous_value") - 1).alias("growth"),
+        "rank",
+        "previous_rank",
+    )

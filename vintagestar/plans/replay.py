@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from vintagestar import schemas
 from vintagestar.functions.buckets import decade_of, era_of
 from vintagestar.operators.numbering import number_rows
-from vintagestar.plans import star
+from vintagestar.plans import commits, star
 from vintagestar.sources.tables import read_declared
 
 RUN_TIME = dt.time(6, 30)
@@ -205,5 +205,5 @@ def _publish_days(spark: SparkSession, root: str, days: DataFrame) -> dt.date |
             }
         )
     if rows:
-        star.append_run_log(spark, root, rows)
+        commits.append(spark, root, rows)
     return rows[-1]["snapshot_date"] if rows else None

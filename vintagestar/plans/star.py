@@ -1,14 +1,19 @@
 """Loading the star all or nothing, and finding the star readers must use.
 
-A load computes the four new tables from the staging rows and the current star, writes them
-together under a fresh run folder (never over the folder being read), reads them back, audits
-them (not-null, length, unique and foreign-key checks) and only then appends a run-log row:
+A load computes the new tables from the staging rows and the current star, writes them
+under a fresh run folder (never over the folder being read), reads them back, audits
+them (not-null, length, unique and foreign-key checks) and only then commits a run-log row:
 ``complete`` when the audit is clean, ``rejected`` otherwise. Readers take the newest complete
 run, so a failed audit or an interrupted write (no log row at all) leaves the previous star
-readable. One writer at a time is assumed.
+readable.
 
-The run log is a small Parquet table at ``<star_root>/_runs`` with the columns of ``LOAD_RUNS``.
-A run folder holds one sub-folder per table; ``<root>@<date>`` names one day of a replayed
+Loads may overlap. Each one remembers which commit its current star came from, and can only become the
+next one after that (see ``plans.commits``). A load that finds its place taken merges the same staging rows
+into the star that got there first and tries again, so the result is always that of loads run one after another.
+
+A run folder holds one sub-folder per table. The fact lies in parts, by a hash of indicator and year; a
+load rewrites the parts for which it has candidates and takes over the others where they lie. The table
+``fact_parts`` of a run says where each part is. ``<root>@<date>`` names one day of a replayed
 history (see ``plans.replay``), and a path with a ``{table}`` field names tables kept elsewhere.
 """
 
@@ -18,17 +23,44 @@ import datetime as dt
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintagestar import schemas
-from vintagestar.operators import conform, merge, quality, runs
+from vintagestar.operators import conform, merge, quality
+from vintagestar.plans import commits
 from vintagestar.sources.tables import read_declared
 
 STAR_NAMES = ("dim_country", "dim_indicator", "dim_time", "fact_gdp")
 DIMENSIONS = ("dim_country", "dim_indicator", "dim_time")
+ACTIONS = ("inserted", "updated", "untouched")
+#: Parts of a new fact; a later load keeps the number that it finds.
+FACT_PARTS = 16
+_PARTS = T.StructType(
+    [
+        T.StructField("part", T.IntegerType()),
+        T.StructField("parts", T.IntegerType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("facts", T.LongType()),
+        T.StructField("max_id", T.LongType()),
+    ]
+)
+
+
+class Star(dict):
+    """The four tables by name, the commit they came with (0 for none), and the parts of the fact.
+
+    ``parts`` has a row for each part: its number, how many there are, folder, facts, greatest id. It is empty for a
+    fact that does not lie in parts.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame], commit_no: int = 0, parts: list | None = None):
+        super().__init__(tables)
+        self.commit_no = commit_no
+        self.parts = parts or []
 
 
 @dataclass
@@ -38,16 +70,30 @@ class StarLoad:
     run_dir: str
     run_id: int
     published: bool
-    tables: dict[str, DataFrame]
+    tables: Star
     audit: DataFrame
     fact_actions: dict[str, int]
 
 
+@dataclass
+class PreparedLoad:
+    """A star that is written but not committed, with all it takes to build it anew on another star."""
+
+    star_root: str
+    run_id: int
+    run_dir: str
+    run_ts: str
+    staged: DataFrame
+    base: int
+    fact_actions: dict[str, int]
+    options: dict = field(default_factory=dict)
+
+
 def star_table_path(run_dir: str, table: str) -> str:
     return run_dir.replace("{table}", table) if "{table}" in run_dir else f"{run_dir.rstrip('/')}/{table}"
 
 
-def read_star(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+def read_star(spark: SparkSession, run_dir: str, commit_no: int = 0) -> Star:
     """The four tables of one run folder, with declared schemas (missing tables read as empty).
 
     A run folder that ends in ``@<date>`` names one day of a replayed history; any other @ is part
@@ -57,72 +103,50 @@ def read_star(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
         from vintagestar.plans.replay import read_star_as_of
 
         root, day = run_dir.rsplit("@", 1)
-        return read_star_as_of(spark, root, day)
-    return {
-        name: read_declared(spark, star_table_path(run_dir, name), schemas.STAR_TABLES[name])
-        for name in STAR_NAMES
-    }
+        return Star(read_star_as_of(spark, root, day), commit_no)
+    tables = {name: read_declared(spark, star_table_path(run_dir, name), schemas.STAR_TABLES[name]) for name in DIMENSIONS}
+    # One row for each part, of which there is a fixed number.
+    parts = read_declared(spark, star_table_path(run_dir, "fact_parts"), _PARTS).collect()
+    if parts:
+        tables["fact_gdp"] = _read_parts(spark, parts)
+    else:
+        tables["fact_gdp"] = read_declared(spark, star_table_path(run_dir, "fact_gdp"), schemas.FACT)
+    return Star(tables, commit_no, parts)
 
 
-def empty_star(spark: SparkSession) -> dict[str, DataFrame]:
-    return {name: spark.createDataFrame([], schemas.STAR_TABLES[name]) for name in STAR_NAMES}
+def _read_parts(spark: SparkSession, parts: list) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schemas.FACT)
+    return spark.read.schema(schemas.FACT).parquet(*[p["folder"] for p in parts])
 
 
-def run_log_path(star_root: str) -> str:
-    return f"{star_root.rstrip('/')}/_runs"
+def empty_star(spark: SparkSession) -> Star:
+    return Star({name: spark.createDataFrame([], schemas.STAR_TABLES[name]) for name in STAR_NAMES})
 
 
-def read_run_log(spark: SparkSession, star_root: str) -> DataFrame:
-    return read_declared(spark, run_log_path(star_root), schemas.LOAD_RUNS)
-
-
-def latest_published(spark: SparkSession, star_root: str) -> dict[str, DataFrame] | None:
+def latest_published(spark: SparkSession, star_root: str) -> Star | None:
     """The star of the newest complete run, or None when nothing was published yet."""
-    row = runs.latest_published_run(read_run_log(spark, star_root)).first()
-    return None if row is None else read_star(spark, row["run_dir"])
+    row = commits.newest(spark, star_root, ("complete",))
+    return None if row is None else read_star(spark, row["run_dir"], row["commit_no"])
 
 
-def latest_written(spark: SparkSession, star_root: str) -> dict[str, DataFrame] | None:
+def latest_written(spark: SparkSession, star_root: str) -> Star | None:
     """The star of the newest run whose four tables were fully written, audited clean or not.
 
-    Incremental folds continue from it so that no landed data is lost while a star is held
+    Loads continue from it so that no landed data is lost while a star is held
     back from readers by its audit; readers keep using ``latest_published``.
     """
-    log = read_run_log(spark, star_root).where(F.col("status").isin("complete", "rejected"))
-    row = log.orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).select("run_dir").first()
-    return None if row is None else read_star(spark, row["run_dir"])
-
-
-def written_runs(spark: SparkSession, star_root: str) -> list:
-    """Fully written runs (complete or rejected), newest first: run_dir and batch_id only.
-
-    The run log holds one row per load, so this is small metadata, not data.
-    """
-    log = read_run_log(spark, star_root).where(F.col("status").isin("complete", "rejected"))
-    ordered = log.orderBy(F.col("run_ts").desc(), F.col("run_id").desc())
-    return ordered.select("run_dir", "batch_id").collect()
+    row = commits.newest(spark, star_root)
+    return None if row is None else read_star(spark, row["run_dir"], row["commit_no"])
 
 
 def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
 
-def append_run_log(spark: SparkSession, star_root: str, rows: list[dict]) -> None:
-    """Append rows to the run log (a handful per load, one small file per append)."""
-    records = [tuple(r.get(f.name) for f in schemas.LOAD_RUNS.fields) for r in rows]
-    spark.createDataFrame(records, schemas.LOAD_RUNS).coalesce(1).write.mode("append").parquet(
-        run_log_path(star_root)
-    )
-
-
 def next_batch_id(spark: SparkSession, star_root: str) -> int:
-    row = (
-        read_run_log(spark, star_root)
-        .where(F.col("status") == "complete")
-        .agg(F.max("batch_id").alias("b"))
-        .first()
-    )
-    return 0 if row is None or row["b"] is None else int(row["b"]) + 1
+    done = commits.read_run_log(spark, star_root).where(F.col("status") == "complete")
+    return done.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
 
 def build_star(
@@ -148,11 +172,8 @@ def build_star(
     if revisions == "max" and not rolled_up:
         staging = conform.observation_rollup(staging)
     dims = build_dimensions(staging, current, revisions, fold)
-    candidates = conform.dedupe_measurements(staging, revisions)
-    if fold:
-        candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
-    candidates = merge.semi_join_dimensions(candidates, dims)
-    fact = merge.upsert_fact(current["fact_gdp"], candidates, run_ts)
+    candidates = merge.semi_join_dimensions(conform.dedupe_measurements(staging, revisions), dims)
+    fact = merge.upsert_fact(current["fact_gdp"], candidates, run_ts, keep_greatest=fold)
     return {**dims, "fact_gdp": fact}
 
 
@@ -179,35 +200,66 @@ def _keep_greatest(source: DataFrame, stored: DataFrame, keys: list[str], column
     )
 
 
-def write_star_in_order(
-    spark: SparkSession,
-    staging: DataFrame,
-    current: dict[str, DataFrame],
-    run_dir: str,
-    run_ts: str,
-    revisions: str = "max",
-    fold: bool = False,
+def _write_star(
+    spark: SparkSession, staged: DataFrame, current: Star, run_dir: str, run_ts: str, revisions: str, fold: bool
 ) -> dict[str, int]:
     """Build and write a star: the dimensions first, then the fact against the written dimensions.
 
-    The staging rows feed four aggregations, so they are first reduced once - to a rollup per
-    observation key under the ``max`` policy, to the cleaned rows themselves otherwise - and
-    written to ``<run_dir>/_staging``; every later step reads that table (a written table cuts
-    the lineage, and an executor lost later costs a re-read, not a re-parse of raw records). The
-    fact's semi join reads the dimensions back from the run folder. Returns the fact's action
-    counts.
+    Returns how many facts were inserted, updated and left untouched.
     """
-    source = conform.observation_rollup(staging) if revisions == "max" else staging
-    staged_path = f"{run_dir.rstrip('/')}/_staging"
-    source.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
     write_tables(build_dimensions(staged, current, revisions, fold), run_dir)
-    candidates = conform.dedupe_measurements(staged, revisions)
-    if fold:
-        candidates = _keep_greatest(candidates, current["fact_gdp"], schemas.FACT_KEYS, "gdp_usd")
     dims = {name: spark.read.parquet(star_table_path(run_dir, name)) for name in DIMENSIONS}
-    candidates = merge.semi_join_dimensions(candidates, dims)
-    return _write_fact(merge.upsert_fact(current["fact_gdp"], candidates, run_ts), run_dir)
+    candidates = merge.semi_join_dimensions(conform.dedupe_measurements(staged, revisions), dims)
+    return upsert_fact_parts(spark, current, candidates, run_dir, run_ts, fold)
+
+
+def part_of(parts: int) -> Column:
+    """The part a fact lies in. Values of one indicator and year tend to change together, so they share a part."""
+    return F.pmod(F.xxhash64("indicator_key", "time_key"), F.lit(parts)).cast("int")
+
+
+def upsert_fact_parts(
+    spark: SparkSession, current: Star, candidates: DataFrame, run_dir: str, run_ts: str, keep_greatest: bool = False
+) -> dict[str, int]:
+    """Upsert candidates into the fact, writing only the parts that have any.
+
+    The candidates are written first, since they decide which parts are read and are joined twice.
+    """
+    n_parts = current.parts[0]["parts"] if current.parts else FACT_PARTS
+    path = f"{run_dir.rstrip('/')}/_candidates"
+    candidates.withColumn("part", part_of(n_parts)).write.mode("overwrite").parquet(path)
+    incoming = spark.read.parquet(path)
+    if current.parts:
+        touched = {r["part"] for r in incoming.select("part").distinct().collect()}
+        stored = _read_parts(spark, [p for p in current.parts if p["part"] in touched])
+        kept = [p for p in current.parts if p["part"] not in touched]
+    else:
+        stored, kept = current["fact_gdp"], []
+    above = max((p["max_id"] for p in current.parts), default=None)
+    fact = merge.upsert_fact(stored, incoming.drop("part"), run_ts, above, keep_greatest)
+    counts = write_fact_parts(spark, fact, run_dir, n_parts, kept)
+    return counts | {"untouched": counts["untouched"] + sum(p["facts"] for p in kept)}
+
+
+def write_fact_parts(
+    spark: SparkSession, fact: DataFrame, run_dir: str, n_parts: int = FACT_PARTS, kept: list | None = None
+) -> dict[str, int]:
+    """Write facts in parts, and the list of all parts with those ``kept`` where they are.
+
+    Files also say what the load did to each fact, if it has a column action; returns how many facts underwent
+    which action.
+    """
+    path = star_table_path(run_dir, "fact_gdp")
+    action = F.col("action") if "action" in fact.columns else F.lit(None).cast("string").alias("action")
+    parted = fact.select(*[f.name for f in schemas.FACT.fields], action, part_of(n_parts).alias("part"))
+    # The rebalance splits large parts over several tasks and merges small ones, so that files have a fair size.
+    parted.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(path)
+    new = read_declared(spark, path, parted.schema, partitioned=True)
+    counts = [F.count_if(F.col("action") == a).alias(a) for a in ACTIONS]
+    rows = new.groupBy("part").agg(F.count("*").alias("facts"), F.max("measurement_id").alias("max_id"), *counts).collect()
+    listed = [(r["part"], n_parts, f"{path}/part={r['part']}", r["facts"], r["max_id"]) for r in rows] + [tuple(p) for p in kept or []]
+    spark.createDataFrame(listed, _PARTS).coalesce(1).write.mode("overwrite").parquet(star_table_path(run_dir, "fact_parts"))
+    return {a: sum(r[a] for r in rows) for a in ACTIONS}
 
 
 def write_tables(tables: dict[str, DataFrame], run_dir: str) -> None:
@@ -228,51 +280,87 @@ def write_tables(tables: dict[str, DataFrame], run_dir: str) -> None:
             future.result()
 
 
-def _write_fact(fact: DataFrame, run_dir: str) -> dict[str, int]:
-    observation = Observation("fact_actions")
-    observed = fact.observe(
-        observation,
-        *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "untouched")],
-    )
-    columns = [f.name for f in schemas.FACT.fields]
-    observed.select(*columns).write.mode("overwrite").parquet(star_table_path(run_dir, "fact_gdp"))
-    return {k: int(v) for k, v in observation.get.items()}
+def _audit(spark: SparkSession, tables: dict[str, DataFrame]) -> tuple[DataFrame, bool]:
+    """The audit of written tables, evaluated once (a row for each check and table), and whether it is clean."""
+    audit = quality.star_audit(tables)
+    rows = audit.collect()
+    return spark.createDataFrame(rows, audit.schema), all(r["violations"] == 0 for r in rows)
 
 
-def audit_and_publish(
+def prepare_load(
     spark: SparkSession,
+    staging: DataFrame,
+    current: dict[str, DataFrame],
     star_root: str,
-    run_dir: str,
-    run_id: int,
     run_ts: str,
-    snapshot_date: dt.date | None,
+    revisions: str = "max",
+    fold: bool = False,
+    stream: str | None = None,
+    valid_only: bool = False,
+) -> PreparedLoad:
+    """Write the star that staging rows make of the current one, without committing it.
+
+    The staging rows feed four aggregations, so they are first reduced once - to a rollup per
+    observation key under the ``max`` policy, to the cleaned rows themselves otherwise - and
+    written to ``<run_dir>/_staging``; every later step reads that table (a written table cuts
+    the lineage, and an executor lost later costs a re-read, not a re-parse of raw records).
+
+    A load of a stream's batch goes to a folder of that stream, by which the run log tells its
+    batch ids from those of other loads. ``valid_only`` sets aside whatever breaks a constraint (see
+    ``plans.valid_star``).
+    """
+    run_id = new_run_id()
+    source = conform.observation_rollup(staging) if revisions == "max" else staging
+    parent = star_root.rstrip("/") + (f"/stream={stream}" if stream else "")
+    stamp = re.sub(r"[-:.]", "", run_ts).replace(" ", "T")
+    staged_path = f"{parent}/run={stamp}-{run_id}/_staging"
+    source.write.mode("overwrite").parquet(staged_path)
+    options = {"revisions": revisions, "fold": fold, "valid_only": valid_only}
+    prepared = PreparedLoad(star_root, run_id, "", run_ts, spark.read.parquet(staged_path), 0, {}, options)
+    return _build(spark, prepared, current, f"{parent}/run={stamp}-{run_id}")
+
+
+def _build(spark: SparkSession, load: PreparedLoad, current: dict[str, DataFrame], run_dir: str) -> PreparedLoad:
+    current = current if isinstance(current, Star) else Star(current)
+    load.run_dir, load.base = run_dir, current.commit_no
+    built = f"{run_dir}/_built" if load.options["valid_only"] else run_dir
+    load.fact_actions = _write_star(spark, load.staged, current, built, load.run_ts, load.options["revisions"], load.options["fold"])
+    if load.options["valid_only"]:
+        from vintagestar.plans.valid_star import write_valid_star
+
+        write_valid_star(spark, read_star(spark, built), run_dir)
+    return load
+
+
+def commit_load(
+    spark: SparkSession,
+    load: PreparedLoad,
+    snapshot_date: dt.date | None = None,
     batch_id: int | None = None,
     attempt: int = 1,
-) -> tuple[bool, DataFrame, dict[str, DataFrame]]:
-    """Audit the written run and mark it complete only when every check finds nothing."""
-    written = read_star(spark, run_dir)
-    audit = quality.star_audit(written).cache()
-    publishable = audit.where(F.col("violations") > 0).limit(1).count() == 0
-    ts = dt.datetime.fromisoformat(run_ts)
-    if publishable and batch_id is None:
-        batch_id = next_batch_id(spark, star_root)
-    append_run_log(
-        spark,
-        star_root,
-        [
-            {
-                "run_id": run_id,
-                "run_ts": ts,
-                "finished_ts": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                "snapshot_date": snapshot_date,
-                "attempt": attempt,
-                "status": "complete" if publishable else "rejected",
-                "batch_id": batch_id,
-                "run_dir": run_dir,
-            }
-        ],
-    )
-    return publishable, audit, written
+) -> StarLoad:
+    """Audit a prepared star and commit it: complete only when every check finds nothing, else rejected.
+
+    If another load was committed since its current star was read, the star is built anew on that one.
+    """
+    first_dir, again = load.run_dir, 0
+    while True:
+        written = read_star(spark, load.run_dir, load.base + 1)
+        audit, published = _audit(spark, written)
+        row = {
+            "run_id": load.run_id,
+            "run_ts": dt.datetime.fromisoformat(load.run_ts),
+            "finished_ts": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            "snapshot_date": snapshot_date,
+            "attempt": attempt,
+            "status": "complete" if published else "rejected",
+            "batch_id": next_batch_id(spark, load.star_root) if published and batch_id is None else batch_id,
+            "run_dir": load.run_dir,
+        }
+        if commits.commit(spark, load.star_root, load.base + 1, [row]):
+            return StarLoad(load.run_dir, load.run_id, published, written, audit, load.fact_actions)
+        again += 1
+        load = _build(spark, load, latest_written(spark, load.star_root), f"{first_dir}-{again}")
 
 
 def load_star(
@@ -286,18 +374,9 @@ def load_star(
     fold: bool = False,
     batch_id: int | None = None,
     stream: str | None = None,
+    valid_only: bool = False,
+    attempt: int = 1,
 ) -> StarLoad:
-    """One all-or-nothing star load into a fresh run folder under ``star_root``.
-
-    A load of a stream's batch goes to a folder of that stream, by which the run log tells its
-    batch ids from those of other loads.
-    """
-    run_id = new_run_id()
-    stamp = run_ts.replace(":", "").replace(" ", "T").replace("-", "").replace(".", "")
-    parent = star_root.rstrip("/") + (f"/stream={stream}" if stream else "")
-    run_dir = f"{parent}/run={stamp}-{run_id}"
-    actions = write_star_in_order(spark, staging, current, run_dir, run_ts, revisions, fold)
-    published, audit, written = audit_and_publish(
-        spark, star_root, run_dir, run_id, run_ts, snapshot_date, batch_id
-    )
-    return StarLoad(run_dir, run_id, published, written, audit, actions)
+    """One all-or-nothing star load into a fresh run folder under ``star_root``."""
+    prepared = prepare_load(spark, staging, current, star_root, run_ts, revisions, fold, stream, valid_only)
+    return commit_load(spark, prepared, snapshot_date, batch_id, attempt)

@@ -35,7 +35,11 @@ def read_snapshot_files(spark: SparkSession, pattern: str) -> DataFrame:
     The snapshot date is recovered from the ``year=/month=/day=`` parts of the path.
     """
     # wholetext must be passed to text() itself: its own default would override an option.
-    files = spark.read.text(pattern, wholetext=True)
+    return with_path_date(spark.read.text(pattern, wholetext=True))
+
+
+def with_path_date(files: DataFrame) -> DataFrame:
+    """Whole text files (column value) as file_path, snapshot_date, content."""
     path = F.col("_metadata.file_path")
     return files.select(
         path.alias("file_path"),

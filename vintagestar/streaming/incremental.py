@@ -1,6 +1,6 @@
 """Incremental star load: every micro-batch of newly landed records is folded into the star.
 
-Each batch is cleaned and merged into the newest written star with ``fold=True``, so values and
+Each batch is cleaned and merged into the last committed star with ``fold=True``, so values and
 names keep the greatest seen and the result equals one batch load over everything landed. The
 batch's star is written under a fresh run folder and recorded in the run log with the stream's
 batch id. A batch replayed after a failure (same id) finds its run in the log and changes
@@ -14,10 +14,11 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintagestar import schemas
 from vintagestar.operators.cleaning import clean_observations
-from vintagestar.plans import star
+from vintagestar.plans import commits, star
 from vintagestar.streaming.sources import file_stream
 
 
@@ -37,10 +38,10 @@ def fold_batch(
     The load reduces the batch once into a rollup table of its run folder, so the batch's rows
     are read a single time.
     """
-    written = star.written_runs(spark, star_root)
-    if any(r["batch_id"] == batch_id and f"/stream={stream}/" in r["run_dir"] for r in written):
+    log = commits.read_run_log(spark, star_root).where(F.col("batch_id") == batch_id)
+    if log.where(F.col("run_dir").contains(f"/stream={stream}/")).limit(1).count():
         return
-    current = star.read_star(spark, written[0]["run_dir"]) if written else star.empty_star(spark)
+    current = star.latest_written(spark, star_root) or star.empty_star(spark)
     run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     star.load_star(
         spark, clean_observations(batch), current, star_root, run_ts, fold=True, batch_id=batch_id, stream=stream
