@@ -106,7 +106,7 @@ def read_star(spark: SparkSession, run_dir: str, commit_no: int = 0) -> Star:
         return Star(read_star_as_of(spark, root, day), commit_no)
     tables = {name: read_declared(spark, star_table_path(run_dir, name), schemas.STAR_TABLES[name]) for name in DIMENSIONS}
     # One row for each part, of which there is a fixed number.
-    parts = read_declared(spark, star_table_path(run_dir, "fact_parts"), _PARTS).collect()
+    parts = commits.read_lines(spark, star_table_path(run_dir, "fact_parts"), _PARTS).collect()
     if parts:
         tables["fact_gdp"] = _read_parts(spark, parts)
     else:
@@ -257,8 +257,9 @@ def write_fact_parts(
     new = read_declared(spark, path, parted.schema, partitioned=True)
     counts = [F.count_if(F.col("action") == a).alias(a) for a in ACTIONS]
     rows = new.groupBy("part").agg(F.count("*").alias("facts"), F.max("measurement_id").alias("max_id"), *counts).collect()
-    listed = [(r["part"], n_parts, f"{path}/part={r['part']}", r["facts"], r["max_id"]) for r in rows] + [tuple(p) for p in kept or []]
-    spark.createDataFrame(listed, _PARTS).coalesce(1).write.mode("overwrite").parquet(star_table_path(run_dir, "fact_parts"))
+    written = [r.asDict() | {"parts": n_parts, "folder": f"{path}/part={r['part']}"} for r in rows]
+    listed = [{f.name: p[f.name] for f in _PARTS.fields} for p in [*written, *(kept or [])]]
+    commits.write_lines(spark, f"{star_table_path(run_dir, 'fact_parts')}/parts.json", listed)
     return {a: sum(r[a] for r in rows) for a in ACTIONS}
 
 
