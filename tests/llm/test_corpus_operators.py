@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -226,3 +228,41 @@ def test_archives_round_trip(spark):
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None), None: ("response", None)}
     assert found[5]["payload"].decode() == rows[4][2] and found[1]["payload_bytes"] == 11
     assert warc.read_archives(warc.write_archives(pages.limit(0), warc.archive_folder(pages))).count() == 0
+
+
+def test_a_repeated_passage_goes_to_its_last_sentence(spark):
+    rng = random.Random(4)
+
+    def sentence(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(n)) + ". "
+
+    passages = [[sentence(n) for n in sizes] for sizes in ((35, 40, 3), (20, 5, 3), (3, 30), (8, 8, 8, 8), (10, 5, 10), (1, 1, 1, 18))]
+    for passage in passages:
+        rows = [(k, sentence(12) + "".join(passage) + sentence(12).strip(), "mine") for k in range(2)]
+        docs = spark.createDataFrame(rows, "doc_id int, text string, at string")
+        cut = {r["doc_id"]: r for r in sentence_spans.drop_repeated_passages(docs).collect()}
+        assert cut[0]["text"] == rows[0][1] and cut[1]["at"] == "mine"
+        assert cut[1]["text"] == rows[1][1].replace("".join(passage), "")
+
+
+def test_security_numbers_become_numbers_that_can_be_issued(spark):
+    # Made-up numbers, all different.
+    numbers = [f"{1 + k * 7 % 665:03d}-{k % 99 + 1:02d}-{k * 13 % 9999 + 1:04d}" for k in range(600)] + ["899-99-9999", "667-01-0001", "(212) 555-0147"]
+    docs = spark.createDataFrame([(k, f"x {n} y", "mine", 1) for k, n in enumerate(numbers)], "doc_id int, text string, found string, hidden int")
+    rows = pseudonyms.pseudonymise(docs, "key").collect()
+    hidden = [r["text"][2:-2] for r in rows]
+    assert len(set(hidden)) == len(numbers) and all(r["n_replaced"] == 1 and r["found"] == "mine" for r in rows)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", h) for h in hidden[:-1])
+
+
+def test_a_text_has_the_same_trigrams_whatever_stands_beside_it():
+    alone, _ = language.trigram_cells([b"ok"])
+    cells, starts = language.trigram_cells([b"", b"ok", b"zebra"])
+    assert list(cells[starts[1] : starts[2]]) == list(alone) and len(cells) == 1 + 3 + 6
+
+
+def test_unclosed_markup_is_cut_in_linear_time(spark):
+    pages = spark.createDataFrame([("", "word " + opening * 250_000) for opening in ("<!--", "<a ", "<script")], "url string, html string")
+    started = time.monotonic()
+    assert {r["text"].strip() for r in language.page_evidence(pages).collect()} == {"word"}
+    assert time.monotonic() - started < 20

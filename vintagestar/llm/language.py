@@ -32,16 +32,22 @@ PRIOR_PAGES = 5.0
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 
 DECLARED = r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b"""
-MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z0-9#]+;"
+#: Scripts, styles, comments, tags and entities. What is never closed reaches to the end, as in browsers.
+MARKUP = r"(?is)<(script|style)\b(?:.*?</\1\s*>|.*)|<!--(?:.*?-->|.*)|<[a-z/!?][^>]*>?|&[a-z0-9#]+;"
 HOST = r"^(?i)[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 def trigram_cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of all trigrams of the folded texts, and where each text's begin."""
+    """The cells of all trigrams of the folded texts, and where each text's begin.
+
+    No trigram reaches into the next text, so a text has the same ones whatever its neighbours are.
+    """
     data = np.frombuffer(b"".join(b" " + t + b"  " for t in texts), dtype=np.uint8).astype(np.uint32)
     code = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    ends = np.cumsum([len(t) + 3 for t in texts])
+    code = np.delete(code, np.concatenate([ends[:-1] - 2, ends[:-1] - 1]))
     starts = np.zeros(len(texts), dtype=np.int64)
-    np.cumsum([len(t) + 3 for t in texts[:-1]], out=starts[1:])
+    np.cumsum([len(t) + 1 for t in texts[:-1]], out=starts[1:])
     return ((code * np.uint32(0x9E3779B1)) >> np.uint32(17)).astype(np.int64), starts
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\d])"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d])"
+PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -141,10 +141,21 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _security(found: Column, key: str) -> Column:
-    """A social security number that can have been issued, permuted over all nine digits."""
-    digits = permuted(F.regexp_replace(found, "-", ""), 10, key, "security")
-    issued = ~found.rlike("^(000|666|9)|-00-|-0000$")
-    return F.when(issued, refilled(found, digits)).otherwise(found)
+    """A social security number that can have been issued, permuted among all of these.
+
+    Areas run from 001 to 899 without 666, groups from 01 to 99, serial numbers from 0001 to 9999.
+    """
+    area, group, serial = (F.substr(found, F.lit(at), F.lit(size)).cast("bigint") for at, size in ((1, 3), (5, 2), (8, 4)))
+    issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    place = area - F.when(area > 666, 2).otherwise(1)
+    pair = F.struct((place * 99 + group - 1).alias("a"), (serial - 1).alias("b"))
+
+    def number(p: Column) -> Column:
+        new = F.floor(p["a"] / 99) + 1
+        return F.format_string("%03d-%02d-%04d", new + F.when(new >= 666, 1).otherwise(0), p["a"] % 99 + 1, p["b"] + 1)
+
+    out = F.transform(F.array(feistel(pair, F.lit(898 * 99).cast("bigint"), F.lit(9999).cast("bigint"), key, "security")), number)
+    return F.when(issued, F.element_at(out, 1)).otherwise(found)
 
 
 def _mail(found: Column, key: str) -> Column:
@@ -166,7 +177,7 @@ def pseudonym(found: Column, key: str) -> Column:
 
     return (
         F.when(found.contains("@"), _mail(found, key))
-        .when(found.startswith("+"), _phone(found, key))
+        .when(found.startswith("+") | found.startswith("("), _phone(found, key))
         .when(whole(ADDRESS), _address(found, key))
         .when(whole(DATE), _date(found, key))
         .when(whole(SECURITY), _security(found, key))
@@ -182,16 +193,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     with none replaced. A column n_replaced is replaced.
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
-    found = docs.select(
-        *columns,
-        F.when(F.col("text").rlike("[0-9@]|[a-fA-F]{32}"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("_found"),
-    )
-    hidden = found.select("*", F.transform("_found", lambda f: pseudonym(f, key)).alias("_hidden"))
+    text = F.col("text")
+    private = F.when(text.rlike("[0-9@]|[a-fA-F]{32}"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    # The caller's columns travel in one struct, so none can clash with those made here.
+    found = docs.select(F.struct(*columns).alias("row"), text, private.alias("found"))
+    hidden = found.select("*", F.transform("found", lambda f: pseudonym(f, key)).alias("hidden"))
     joined = F.array_join(
-        F.zip_with(F.split("text", ANY, -1), F.col("_hidden"), lambda p, h: F.concat(p, F.coalesce(h, F.lit("")))), ""
+        F.zip_with(F.split("text", ANY, -1), F.col("hidden"), lambda p, h: F.concat(p, F.coalesce(h, F.lit("")))), ""
     )
-    changed = F.size(F.filter(F.zip_with("_found", "_hidden", lambda f, h: f != h), lambda c: c))
+    changed = F.size(F.filter(F.zip_with("found", "hidden", lambda f, h: f != h), lambda c: c))
+    some = F.size("found") > 0
     return hidden.select(
-        *[F.when(F.size("_found") > 0, joined).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c) for c in columns],
-        F.when(F.size("_found") > 0, changed).otherwise(0).cast("bigint").alias("n_replaced"),
+        *[F.when(some, joined).otherwise(text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
+        F.when(some, changed).otherwise(0).cast("bigint").alias("n_replaced"),
     )

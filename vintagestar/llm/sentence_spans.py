@@ -1,7 +1,8 @@
 """Removing passages that repeat across a corpus, by sliding spans of sentences.
 
-A span begins at every sentence and takes as many consecutive sentences as make a passage: two or
-more with twenty words together, or a single one of thirty. All spans are hashed and joined across
+A passage is a run of two or more consecutive sentences with twenty words together, or a single
+sentence of thirty. The shortest passage from every sentence on and the shortest one up to every sentence are
+hashed: whatever longer passage repeats is covered by these, to its last sentence. All spans are joined across
 the corpus; of equal spans the first stays, and the sentences of all others go.
 """
 
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.llm.tables import drop_pieces, saved, text_key
+from vintagestar.llm.tables import drop_pieces, saved, sized, text_key
 
 MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 20, 30
 
@@ -29,19 +30,29 @@ def spans(parts: list[str]) -> Iterator[tuple[int, int, int]]:
     words = [part.lower().split() for part in parts]
     full = [k for k, w in enumerate(words) if w]
     plain = [" ".join(words[k]) for k in full]
-    end, held = 0, 0
+    size = [0]
+    for k in full:
+        size.append(size[-1] + len(words[k]))
+    found = {(k, k + 1) for k in range(len(full)) if size[k + 1] - size[k] >= LONG_SENTENCE}
+    end = 0
     for start in range(len(full)):
-        end = max(end, start)
-        while end < len(full) and not (
-            (held >= MIN_WORDS and end - start >= MIN_SENTENCES) or (held >= LONG_SENTENCE and end > start)
-        ):
-            held += len(words[full[end]])
+        end = max(end, start + MIN_SENTENCES)
+        while end < len(full) and size[end] - size[start] < MIN_WORDS:
             end += 1
-        if held < MIN_WORDS or (end - start < MIN_SENTENCES and held < LONG_SENTENCE):
-            return
+        if end > len(full) or size[end] - size[start] < MIN_WORDS:
+            break
+        found.add((start, end))
+    start = len(full)
+    for end in range(len(full), 0, -1):
+        start = min(start, end - MIN_SENTENCES)
+        while start > 0 and size[end] - size[start] < MIN_WORDS:
+            start -= 1
+        if start < 0 or size[end] - size[start] < MIN_WORDS:
+            break
+        found.add((start, end))
+    for start, end in sorted(found):
         value = xxhash.xxh3_64_intdigest("\n".join(plain[start:end]))
         yield full[start], full[end - 1] - full[start] + 1, value - (1 << 63)
-        held -= len(words[full[start]])
 
 
 def _spans():
@@ -64,7 +75,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     found = saved(parts.select("doc_id", "text_key", F.inline("spans")), "spans")
     order = F.struct("doc_id", "text_key", "at")
     first = found.groupBy("span").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(first, "span").where(order != F.col("first"))
+    # Written first: it is broadcast if small, and otherwise Spark can split the partition of a span with many copies.
+    later = found.join(sized(saved(first, "first-spans")), "span").where(order != F.col("first"))
     return later.select("doc_id", "text_key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at")).distinct()
 
 

@@ -68,12 +68,15 @@ def drop_pieces(docs: DataFrame, pieces: Column, glue: str, removed: DataFrame,
     went; a text that loses none stays as it is, be it null.
     """
     columns = [c for c in docs.columns if c != counted]
-    gone = removed.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("at").alias("_at"))
-    gone = sized(saved(gone, "removed"), F.size("_at"))
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
-    cut = docs.join(gone, here, "left").select(*columns, "_at", F.when(F.col("_at").isNotNull(), pieces).alias("_pieces"))
-    text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(F.array_join(without(F.col("_pieces"), F.col("_at")), glue))
+    gone = removed.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("at").alias("at"))
+    gone = sized(saved(gone, "removed"), F.size("at"))
+    # The caller's columns travel in one struct, so none can clash with those made here.
+    rows = docs.select(F.struct(*columns).alias("row"))
+    here = F.col("row.doc_id").eqNullSafe(F.col("id")) & (text_key(F.col("row.text")) == F.col("key"))
+    cut = rows.join(gone, here, "left").select("row", F.col("row.text").alias("text"), "at")
+    cut = cut.select("row", "text", "at", F.when(F.col("at").isNotNull(), pieces).alias("pieces"))
+    text = F.when(F.col("at").isNull(), F.col("text")).otherwise(F.array_join(without(F.col("pieces"), F.col("at")), glue))
     return cut.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in columns],
-        F.when(F.col("_at").isNull(), 0).otherwise(F.size("_at")).cast("bigint").alias(counted),
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
+        F.when(F.col("at").isNull(), 0).otherwise(F.size("at")).cast("bigint").alias(counted),
     )
