@@ -25,7 +25,7 @@ from vintagestar.plans.extract import extract_snapshots
 from vintagestar.plans.replay import read_star_as_of
 from vintagestar.plans.replay import replay_history as replay
 from vintagestar.plans.valid_star import publish_valid_star as publish_valid
-from vintagestar.sources import pages, snapshots, tables
+from vintagestar.sources import drift, pages, snapshots, tables
 from vintagestar.sources import staging as stg
 from vintagestar.streaming.files import start_file_load
 from vintagestar.streaming.incremental import start_incremental_load
@@ -266,6 +266,17 @@ def scan_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.scan_snapshot_files(_files(spark, folder))
 
 
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that snapshot files carry, with their JSON types and since when."""
+    shared_root(spark)
+    return drift.schema_drift_report(_files(spark, folder))
+
+
+def compact_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each distinct raw record, with the snapshots that hold it."""
+    return layers.compact_raw_history(spark, _raw(spark, folder), fresh_folder(spark, "compacted"))
+
+
 def corrupt_snapshot_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot file's element count and status (ok, empty, corrupt)."""
     return snapshots.classify_snapshot_files(_files(spark, folder))
@@ -505,6 +516,10 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return runs.dates_to_resume(_run_log(spark, folder))
 
 
+def catch_up_missed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics of every day without a complete run."""
+    return layers.catch_up_missed_days(spark, _raw(spark, folder), _run_log(spark, folder), fresh_folder(spark, "analytics"))
+
 
 # --- extraction, staging, history, streams ---------------------------------------------------
 

@@ -8,6 +8,7 @@ the rows costs one partial row per task, not a skewed reduce task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -127,3 +128,27 @@ def yearly_country_growth(
         "rank",
         "previous_rank",
     )
+
+
+def summaries_as_of(cleaned: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The ranked country summary as it stood on each of the given days, in one pass over the rows.
+
+    A day's summary covers all snapshots up to it. Rows are reduced to sums for each group and snapshot, running sums
+    follow from these, and each running sum holds for the days before the group's next snapshot. Columns:
+    run_date and those of the ranked summary.
+    """
+    per_snapshot = cleaned.groupBy(*SUMMARY_KEYS, "snapshot_date").agg(F.sum("gdp_usd").alias("total"), F.count("*").alias("rows"))
+    by_snapshot = Window.partitionBy(*SUMMARY_KEYS).orderBy("snapshot_date")
+    running = per_snapshot.select(
+        *SUMMARY_KEYS,
+        "snapshot_date",
+        F.lead("snapshot_date").over(by_snapshot).alias("next_date"),
+        F.sum("total").over(by_snapshot).alias("total"),
+        F.sum("rows").over(by_snapshot).alias("year_count"),
+    )
+    wanted = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    holds = F.filter(wanted, lambda d: (d >= F.col("snapshot_date")) & (F.col("next_date").isNull() | (d < F.col("next_date"))))
+    as_of = running.select(
+        F.explode(holds).alias("run_date"), *SUMMARY_KEYS, (F.col("total") / F.col("year_count")).alias("avg_gdp_usd"), "year_count"
+    )
+    return as_of.withColumn("rank", F.row_number().over(Window.partitionBy("run_date").orderBy(*rank_order())))

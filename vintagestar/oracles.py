@@ -49,6 +49,8 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "cascade_delete": (_OPS, "facts_after_cascade_delete.sql"),
     "facts_by_era": (_OPS, "facts_by_era.sql"),
     "facts_by_country_era": (_OPS, "facts_by_country_era.sql"),
+    "catch_up_missed_days": (_OPS, "summaries_of_missed_days.sql"),
+    "compact_raw_history": (_OPS, "distinct_raw_records.sql"),
     "reconcile_star": (_OPS, "fact_reconciliation.sql"),
     "yearly_country_growth": (_OPS, "yearly_country_growth.sql"),
     "check_not_null": (_OPS, "required_column_nulls.sql"),
