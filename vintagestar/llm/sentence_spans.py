@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagestar.llm.tables import drop_pieces, saved, sized, text_key
+from vintagestar.llm.tables import drop_pieces, saved, text_key
 
 MIN_SENTENCES, MIN_WORDS, LONG_SENTENCE = 2, 20, 30
 
@@ -75,8 +75,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     found = saved(parts.select("doc_id", "text_key", F.inline("spans")), "spans")
     order = F.struct("doc_id", "text_key", "at")
     first = found.groupBy("span").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Written first: it is broadcast if small, and otherwise Spark can split the partition of a span with many copies.
-    later = found.join(sized(saved(first, "first-spans")), "span").where(order != F.col("first"))
+    # Written first: joined by a shuffle of its own, a span with many copies can be split over several tasks.
+    later = found.join(saved(first, "first-spans"), "span").where(order != F.col("first"))
     return later.select("doc_id", "text_key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("at")).distinct()
 
 
