@@ -20,17 +20,19 @@ def plan_text(df) -> str:
     "name",
     ["clean_observations", "country_summary", "country_summary_latest", "revision_report", "rename_report",
      "dedupe_measurements", "load_dim_country", "semi_join_dimensions", "check_foreign_keys",
-     "page_total_reconciliation", "resume_after_stop", "facts_by_era"],
+     "resume_after_stop", "facts_by_era"],
 )
 def test_no_python_or_cartesian_operators(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert not [op for op in FORBIDDEN if op in text], text
 
 
-@pytest.mark.parametrize("name", ["unpack_envelope", "concat_pages"])
-def test_record_texts_are_cut_in_arrow_batches(spark, sf0001, name):
+@pytest.mark.parametrize("name", ["unpack_envelope", "concat_pages", "page_total_reconciliation", "paged_source"])
+def test_bodies_are_parsed_once_in_arrow_batches(spark, sf0001, name):
+    # Only a strict parser can tell a broken body from a valid one, and Spark's own JSON functions are not strict.
     text = plan_text(getattr(jobs, name)(spark, sf0001))
-    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text and "CartesianProduct" not in text
+    assert not [op for op in FORBIDDEN if op in text and op != "ArrowEvalPython"], text
+    assert 0 < text.count("ArrowEvalPython") <= text.count("FileScan")
 
 
 def test_cleaning_reads_only_needed_leaves(spark, sf0001):

@@ -155,6 +155,10 @@ def response_parts(bodies: pa.Array) -> pa.Array:
     return pa.array([parse_response(body) for body in bodies.to_pylist()], kind)
 
 
+# Otherwise a filter on the parts would move below the parser and parse every body again.
+response_parts = response_parts.asNondeterministic()
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def record_texts(texts: pa.Array) -> pa.Array:
     """Arrow-batched ``array_texts``."""

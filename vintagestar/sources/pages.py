@@ -248,4 +248,5 @@ def accepted_records(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Records of the accepted responses of complete extractions, as ``page_records`` gives them."""
     accepted = requests.where(F.col("complete") & F.col("fetch_id").isNotNull()).select(*EXTRACTION, "page", "fetch_id")
     bodies = responses.join(accepted, [*EXTRACTION, "page", "fetch_id"], "left_semi")
-    return bodies.select(*EXTRACTION, "page", F.posexplode(response_parts("body")["records"]).alias("position", "record"))
+    parsed = bodies.select(*EXTRACTION, "page", response_parts("body").alias("parts"))
+    return parsed.select(*EXTRACTION, "page", F.posexplode("parts.records").alias("position", "record"))
