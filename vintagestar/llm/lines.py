@@ -1,12 +1,10 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-The signature of a line takes the seven characters from every word's beginning as shingles, and for
-each of some random points keeps the shingle hash nearest to it (by exclusive or), which two lines
-share with a chance equal to their Jaccard similarity. Bands of such minima bring lines together.
-Lines with few words for their length, as in scripts without blanks or with long addresses, also
-have bands of all their five-character shingles, since word beginnings say little about them;
-the exact Jaccard similarity over all five-character shingles decides; distributed union-find
-forms classes, and each class keeps its first line. Everything runs as built-in SQL functions.
+The signature of a line covers every run of five characters in it: for each of some random points it
+keeps the shingle hash nearest to it (by exclusive or), which two lines share with a chance equal to
+their Jaccard similarity. Bands of such minima bring lines together; the exact Jaccard similarity
+decides; distributed union-find forms classes, and each class keeps its first line.
+Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -23,35 +21,64 @@ SIMILARITY = 0.8
 #: Shorter lines, without blanks at their ends, repeat only lines that equal them: a letter or digit
 #: makes another heading or list item of them.
 MIN_CHARS = 20
-ANCHORED_CHARS = 7
 SHINGLE_CHARS = 5
-#: With 10 bands of 3 minima, lines meet with a chance of 0.99 where signatures are 0.72 alike.
-BANDS, BAND_SIZE = 10, 3
-#: Lines with fewer word beginnings, or fewer for their characters, have bands of all shingles too.
-FEW_WORDS, CHARS_EACH_WORD = 10, 10
+#: Minima lie in a square of this many rows and columns, a prime number. A band takes one of each row, and
+#: two bands share one at most.
+BAND_SIZE = 5
+#: Bands for each column. With 4, lines of similarity 0.8 meet with a chance of 0.99, and of 0.3 with 0.05.
+SLOPES = 4
+#: Minima that two lines must share before they are compared in full. Of lines of similarity 0.8, one pair in
+#: 2,700 shares fewer.
+SHARED_MINIMA = 13
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def shingles_of(line: Column, pattern: str) -> Column:
-    """The text that each match of a zero-width pattern looks ahead to."""
-    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+def _code_points(line: Column) -> Column:
+    """A line with four bytes for each character, so that any part of it is found at once."""
+    return F.encode(line, "UTF-32")
 
 
-def band_keys(hashes: str, bands: int = BANDS, band_size: int = BAND_SIZE) -> Column:
-    """One key for each band of minima of a column of shingle hashes; none without hashes."""
-    points = random.Random(0)
+def _shingle(code_points: Column, at: Column) -> Column:
+    """Hash of the run of characters that begins at a position (from 0)."""
+    return F.xxhash64(F.substring(code_points, at * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
+
+
+def _places(line: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE_CHARS, F.lit(0)))
+
 
-    def nearest(point: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(point))))
+def shingles_of(line: Column) -> Column:
+    """The distinct hashes of a line's shingles; a line shorter than a shingle is one."""
+    return F.array_distinct(bound(_code_points(line), lambda points: F.transform(_places(line), lambda at: _shingle(points, at))))
 
-    keys = []
-    for band in range(bands):
-        minima = [nearest(points.getrandbits(63)) for _ in range(band_size)]
-        keys.append(F.xxhash64(F.lit(band), *minima))
-    return F.when(F.size(hashes) > 0, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """The signature (minima, an array<int>) of every line, from distinct rows line_key, line."""
+    points = random.Random(0)
+    cut = lines.select("line_key", _code_points(F.col("line")).alias("points"), _places(F.col("line")).alias("places"))
+    each = cut.select("line_key", "points", F.explode("places").alias("at"))
+    hashes = each.select("line_key", _shingle(F.col("points"), F.col("at")).alias("hash"))
+    minima = [F.min(F.col("hash").bitwiseXOR(F.lit(points.getrandbits(63)))).alias(f"m{k}") for k in range(BAND_SIZE**2)]
+    # The lower half of each number is enough to tell minima apart.
+    halves = [F.col(f"m{k}").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int") for k in range(BAND_SIZE**2)]
+    return hashes.groupBy("line_key").agg(*minima).select("line_key", F.array(*halves).alias("minima"))
+
+
+def band_keys(minima: str) -> Column:
+    """One key for each band of a signature."""
+    return F.array(
+        *[
+            F.xxhash64(
+                F.lit(slope * BAND_SIZE + column),
+                *[F.col(minima)[row * BAND_SIZE + (column + slope * row) % BAND_SIZE] for row in range(BAND_SIZE)],
+            )
+            for slope in range(SLOPES)
+            for column in range(BAND_SIZE)
+        ]
+    )
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -70,34 +97,26 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     before all others) and position.
     """
     lines = _occurrences(docs.select("doc_id", "text"))
-    place = ("doc_id", "text_key", "at", "line_key")
 
-    def every(line: str) -> Column:
-        return shingles_of(F.col(line), rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))")
+    # Equal lines meet by their key; only lines that may resemble others need bands.
+    long_lines = lines.where(F.length("line") >= MIN_CHARS).groupBy("line_key").agg(F.first("line").alias("line"))
+    long_lines = saved(long_lines, "lines")
 
-    def hashes(strings: Column) -> Column:
-        return F.transform(strings, lambda s: F.xxhash64(s))
+    signed = saved(signatures(long_lines), "signatures")
 
-    # Equal lines meet by their key; only lines that may resemble others need bands.
-    anchored = F.when(F.length("line") >= MIN_CHARS, shingles_of(F.col("line"), rf"(?<!\S)(?=(\S.{{{ANCHORED_CHARS - 1}}}))"))
-    cut = lines.select(*place, "line", anchored.alias("anchored"))
-    few = F.size("anchored") < F.greatest(F.lit(FEW_WORDS), F.length("line") / CHARS_EACH_WORD)
-    few = F.col("anchored").isNotNull() & few
-    hashed = cut.select(*place, hashes(F.col("anchored")).alias("anchored"), F.when(few, hashes(every("line"))).alias("every"))
-    found = saved(hashed.select(*place, F.concat(band_keys("anchored"), band_keys("every")).alias("bands")), "lines")
-
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        wanted = sized(saved(wanted, "wanted"))
-        texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
-        return saved(texts, "candidates")
+    def texts_of(keys: DataFrame) -> DataFrame:
+        return saved(long_lines.join(sized(saved(keys.distinct(), "wanted")), "line_key", "left_semi"), "candidates")
 
     def narrower(nodes: DataFrame) -> DataFrame:
         texts = texts_of(nodes.select(F.col("node").alias("line_key")))
-        units = F.array_distinct(hashes(every("line"))).alias("units")
-        return rare_elements(texts.select(F.col("line_key").alias("node"), units), similarity)
+        return rare_elements(texts.select(F.col("line_key").alias("node"), shingles_of(F.col("line")).alias("units")), similarity)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
+        x, y = signed.alias("x"), signed.alias("y")
+        both = pairs.join(x, F.col("a") == F.col("x.line_key")).join(y, F.col("b") == F.col("y.line_key"))
+        n_shared = sum((F.col("x.minima")[k] == F.col("y.minima")[k]).cast("int") for k in range(BAND_SIZE**2))
+        pairs = saved(both.where(n_shared >= SHARED_MINIMA).select("a", "b"), "pairs")
+        texts = texts_of(pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")))
         texts = sized(texts, F.length("line"))
 
         def alike(x: Column, y: Column) -> Column:
@@ -105,7 +124,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             return bound(shared, lambda n: n >= similarity * (F.size(x) + F.size(y) - n))
 
         # The lines travel, not their shingles, which are many times longer.
-        both = F.struct(F.array_distinct(every("x.line")).alias("x"), F.array_distinct(every("y.line")).alias("y"))
+        both = F.struct(shingles_of(F.col("x.line")).alias("x"), shingles_of(F.col("y.line")).alias("y"))
         return (
             pairs.join(texts.alias("x"), F.col("a") == F.col("x.line_key"))
             .join(texts.alias("y"), F.col("b") == F.col("y.line_key"))
@@ -113,9 +132,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .select("a", "b")
         )
 
-    roots = classes(found.select(F.explode("bands").alias("bucket"), F.col("line_key").alias("node")), similar, narrower)
-    roots = sized(saved(roots, "classes"))
-    places = found.select(*place).join(roots, F.col("line_key") == F.col("node"), "left")
+    buckets = signed.select(F.explode(band_keys("minima")).alias("bucket"), F.col("line_key").alias("node"))
+    roots = sized(classes(buckets, similar, narrower))
+    places = lines.select("doc_id", "text_key", "at", "line_key").join(roots, F.col("line_key") == F.col("node"), "left")
     places = saved(places.select("doc_id", "text_key", "at", F.coalesce("root", "line_key").alias("root")), "places")
     order = F.struct("doc_id", "text_key", "at")
     first = places.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")

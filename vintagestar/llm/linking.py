@@ -1,13 +1,16 @@
 """Classes of similar items from shared buckets, without comparing all pairs of a bucket.
 
 Similar items share at least one bucket. Comparing every member with one leader of its bucket
-joins most of a class at once; only members that remain in different classes are compared again.
+joins most of a class at once. Members that are still in different classes are compared with each
+other where these are few pairs for each member; elsewhere, as in a bucket of texts that
+have only a common passage in common, they meet in finer buckets, which similar ones surely share.
 So a bucket that holds a third of all items costs about as many comparisons as it has members,
-while every two bucket mates that end in different classes have been compared.
+while no two similar bucket mates are missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -15,10 +18,10 @@ from pyspark.sql import functions as F
 
 from vintagestar.llm.tables import saved, sized
 
-#: Rounds with one leader for each bucket before the remaining pairs are compared directly.
-LEADER_ROUNDS = 6
-#: Remaining pairs for each item that are compared without a further leader round.
-PAIRS_EACH = 2
+#: Pairs for each member up to which a bucket's remaining members are compared with each other.
+PAIRS_EACH = 16
+#: Classes of sizes between a set and the smallest that can be similar to it.
+SIZE_CLASSES = 4
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -54,19 +57,27 @@ def components(edges: DataFrame) -> DataFrame:
 def rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
     """Buckets (bucket, node) in which every two sets of at least this Jaccard similarity meet.
 
-    ``sets`` has columns node and units, an array of distinct numbers. Sets that are so similar share
-    one of each other's rarest elements: as many as may be missing from the other set, and one more.
-    So sets that have only common elements in common do not meet.
+    ``sets`` has columns node and units, an array of distinct numbers. With all elements in one order,
+    rarest first, the first element that two similar sets share has few before it in either: the
+    rest must hold all that they share. How many depends on both sizes, so there is a bucket for each
+    element and each two classes of sizes. Sets that have only common elements in common do not meet.
     """
-    size = F.size("units")
-    rarest = size - F.ceil(size * F.lit(similarity) - F.lit(1e-6)) + 1
-    each = saved(sets.select("node", size.alias("size"), rarest.alias("rarest"), F.explode("units").alias("bucket")), "elements")
-    shared = each.join(each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    step = -math.log(similarity) / SIZE_CLASSES
+    each = saved(sets.select("node", F.size("units").alias("size"), F.explode("units").alias("element")), "elements")
+    shared = each.join(each.groupBy("element").agg(F.count("*").alias("n")).where("n > 1"), "element")
     # Elements of one set only come before all others.
     own = F.col("size") - F.count("*").over(Window.partitionBy("node"))
-    place = own + F.row_number().over(Window.partitionBy("node").orderBy("n", "bucket"))
-    placed = shared.withColumn("place", place).where("place <= rarest")
-    return placed.select(F.col("bucket").cast("bigint").alias("bucket"), "node")
+    place = own + F.row_number().over(Window.partitionBy("node").orderBy("n", "element"))
+    size_class = F.floor(F.log("size") / step + 1e-9)
+    others = F.explode(F.sequence(size_class - SIZE_CLASSES - 1, size_class + SIZE_CLASSES + 1)).alias("other_class")
+    # A place after these can be the first shared one for no similar set.
+    rare = shared.withColumn("place", place).where(F.col("place") <= F.col("size") * (1 - similarity) + 1 + 1e-6)
+    met = rare.select("node", "element", "size", "place", size_class.alias("size_class"), others)
+    least_size = F.greatest(F.exp(F.col("other_class") * step) - 1e-6, F.col("size") * similarity)
+    to_share = F.ceil((F.col("size") + least_size) * (similarity / (1 + similarity)) - 1e-5)
+    met = met.where(F.col("place") <= F.col("size") - to_share + 1)
+    classes_of_both = F.least("size_class", "other_class"), F.greatest("size_class", "other_class")
+    return met.select(F.xxhash64("element", *classes_of_both).alias("bucket"), "node")
 
 
 def _ranked(buckets: DataFrame) -> DataFrame:
@@ -88,21 +99,38 @@ def _labelled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     return members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """For buckets with several classes: n_pairs of members of different classes, the largest class
-    (main), and the member of the highest rank (head) with its class (head_label)."""
-    return (
+def _unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members of buckets with several classes, and for each bucket: its size, n_pairs of members of
+    different classes, the largest class (main), and the member of the highest rank (head)."""
+    members = _labelled(members, roots)
+    buckets = (
         members.groupBy("bucket", "label")
         .agg(F.count("*").cast("double").alias("n"), F.max_by("node", "rank").alias("node"), F.max("rank").alias("rank"))
         .groupBy("bucket")
         .agg(
+            F.sum("n").alias("size"),
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs"),
             F.max_by("label", "n").alias("main"),
             F.max_by("node", "rank").alias("head"),
-            F.max_by("label", "rank").alias("head_label"),
         )
         .where("n_pairs > 0")
     )
+    return saved(members.join(sized(saved(buckets, "buckets")), "bucket"), "unsettled")
+
+
+def _pairs_with_head(members: DataFrame) -> DataFrame:
+    """Every member with the head of its bucket."""
+    pairs = members.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
+    return pairs.distinct()
+
+
+def _pairs_between_classes(members: DataFrame) -> DataFrame:
+    """Members of each bucket that are in different classes, with each other."""
+    # One side leaves out the largest class, so that no more than twice the pairs wanted are looked at.
+    a = members.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
+    b = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main")
+    pairs = a.join(b, "bucket").where("label_a <> label_b and (a < b or label_b = main)")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def classes(
@@ -113,44 +141,30 @@ def classes(
     ``buckets`` has columns bucket and node (bigint; repeated rows count once); ``similar`` takes
     distinct pairs a, b and returns those that are similar. Empty buckets give no rows.
 
-    The leader of a bucket is the member with the most mates in all its buckets: where many texts
+    The head of a bucket is the member with the most mates in all its buckets: where many texts
     were made from one, that is the one they resemble most. Members that links already join,
-    directly or through others, need no comparison with each other. Those of different classes are
-    compared directly once there are few such pairs, and else with a further leader.
+    directly or through others, need no comparison with each other.
 
-    ``narrower`` takes nodes (node) and returns buckets in which similar ones surely meet. Where many
-    pairs are left after the first leaders, as in a bucket of texts that share a common passage only,
-    these buckets replace the first ones.
+    ``narrower`` takes nodes (node) and returns buckets in which similar ones surely meet, for the
+    members of buckets that have many pairs left. Without it these are compared directly.
     """
-    members = _labelled(_ranked(buckets), None)
-    few = PAIRS_EACH * members.select("node").distinct().count()
-    edges = roots = None
-    for turn in range(LEADER_ROUNDS + 1):
-        leaders = sized(saved(_leaders(members), "buckets"))
-        n_pairs = leaders.agg(F.coalesce(F.sum("n_pairs"), F.lit(0.0))).first()[0]
-        if turn == 1 and narrower and n_pairs > few:
-            left = saved(members.join(leaders.select("bucket"), "bucket").select("node").distinct(), "unsettled")
-            members = _labelled(_ranked(narrower(left)), roots)
-            leaders = sized(saved(_leaders(members), "buckets"))
-            n_pairs = leaders.agg(F.coalesce(F.sum("n_pairs"), F.lit(0.0))).first()[0]
-        if not n_pairs:
-            break
-        members = saved(members.join(leaders.drop("n_pairs"), "bucket"), "buckets")
-        direct = turn > 0 and (n_pairs <= few or turn == LEADER_ROUNDS)
-        if direct:
-            # One side leaves out the largest class, so that no more than twice the pairs wanted are looked at.
-            a = members.where("label <> main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-            b = members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main")
-            pairs = a.join(b, "bucket").where("label_a <> label_b and (a < b or label_b = main)")
-        else:
-            pairs = members.where("label <> head_label").select(F.col("head").alias("a"), F.col("node").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = roots = None
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal links, roots
         found = saved(similar(pairs), "similar")
         if found.head(1):
-            edges = found if edges is None else edges.union(found)
-            roots = sized(components(edges))
-        if direct:
-            break
-        # The leaders have met all others.
-        members = _labelled(members.where("node <> head").select("bucket", "node", "rank"), roots)
-    return members.selectExpr("node", "node root").limit(0) if roots is None else roots
+            links = found if links is None else links.union(found)
+            roots = sized(components(links))
+
+    members = _ranked(buckets)
+    link(_pairs_with_head(_unsettled(members, None)))
+    left = _unsettled(members, roots)
+    many = F.col("n_pairs") > F.col("size") * PAIRS_EACH if narrower else F.lit(False)
+    link(_pairs_between_classes(left.where(~many)))
+    crowded = saved(left.where(many).select("node").distinct(), "unsettled")
+    if crowded.head(1):
+        members = _ranked(narrower(crowded))
+        link(_pairs_with_head(_unsettled(members, roots)))
+        link(_pairs_between_classes(_unsettled(members, roots)))
+    return buckets.selectExpr("node", "node root").limit(0) if roots is None else roots
