@@ -118,6 +118,20 @@ def test_encoding_equals_the_tokenizers_library(spark, docs):
         assert row["decoded"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_one_pass_encodes_and_decodes_as_two_do(spark, docs):
+    encoder = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    both = bpe.add_tokens_and_text(docs, encoder)
+    apart = bpe.add_decoded_text(bpe.add_token_ids(docs, encoder), encoder)
+    assert both.columns == apart.columns and sorted(map(repr, both.collect())) == sorted(map(repr, apart.collect()))
+
+
+def test_long_words_are_not_remembered():
+    encoder = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = encoder.encode("abcde" * 100_000)
+    assert encoder.decode(ids).replace(" ", "").removesuffix(bpe.WORD_END) == "abcde" * 100_000
+    assert not encoder._words and not encoder._runs
+
+
 def test_last_stage_encodes_and_decodes(spark):
     docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id bigint, text string")
     _, encoding = corpus_pipeline.STAGES[-1]

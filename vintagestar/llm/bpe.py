@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-#: Words, and runs of text between white space, whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS, REMEMBERED_RUNS = 400_000, 150_000
+#: Words, runs of text between white space, and pairs of tokens that a worker remembers before it starts anew.
+REMEMBERED_WORDS, REMEMBERED_RUNS, REMEMBERED_PAIRS = 150_000, 100_000, 300_000
+#: Longer words and runs are not remembered, so that memory is bounded in bytes.
+REMEMBERED_CHARS = 100
 #: Word pieces after lower-casing, as the vocabulary file's split pattern has them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WHITE_SPACE = regex.compile(r"\s+")
@@ -147,7 +149,9 @@ class Encoder:
         """The token ids of one word, given as its symbols."""
         steps, falls, ends = self.automaton
         known, compatible = self._known_pairs, self.compatible
-        last, length, state, n = [-1], [0], 0, 0
+        if len(known) >= REMEMBERED_PAIRS:
+            known.clear()
+        last, length, state, n = array("i", [-1]), array("i", [0]), 0, 0
         for c in symbols:
             n += 1
             there = steps[state].get(c)
@@ -191,10 +195,10 @@ class Encoder:
             plain = word.isascii() and word.isprintable()
             symbols = word if plain else "".join(map(self._byte_map.__getitem__, word.encode()))
             found = self.encode_symbols(symbols[:-1] + chr(ord(symbols[-1]) + LAST))
-            for memory in (self._words, self._known_pairs):
-                if len(memory) >= REMEMBERED_WORDS * (1 + 2 * (memory is self._known_pairs)):
-                    memory.clear()
-            self._words[word] = found
+            if len(self._words) >= REMEMBERED_WORDS:
+                self._words.clear()
+            if len(word) <= REMEMBERED_CHARS:
+                self._words[word] = found
         return found
 
     @cached_property
@@ -214,9 +218,11 @@ class Encoder:
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             for word in PIECES.findall(part.lower()):
                 ids += self._words.get(word) or self.encode_word(word)
+        found = tuple(ids)
         if len(self._runs) >= REMEMBERED_RUNS:
             self._runs.clear()
-        self._runs[run] = found = tuple(ids)
+        if len(run) <= REMEMBERED_CHARS:
+            self._runs[run] = found
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -289,3 +295,30 @@ def add_decoded_text(docs: DataFrame, encoder: Encoder) -> DataFrame:
             yield pa.array((to_text(ids.as_py() or []) for ids in rows), pa.string(), size=len(rows))
 
     return docs.withColumn("decoded", decode.asNondeterministic()("token_ids"))
+
+
+def add_tokens_and_text(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """The documents with columns token_ids and decoded, as the two functions above give them.
+
+    Both come from one pass, so each task needs one Python worker with one set of tables, not two.
+    Columns of these names are replaced.
+    """
+    shared = _shared(encoder, docs)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held = shared()
+        for texts in batches:
+            ids, ends, decoded = array("i"), [0], []
+            for text in texts:
+                own = held.encode(text.as_py() or "")
+                ids.extend(own)
+                ends.append(len(ids))
+                decoded.append(held.decode(own))
+            values = pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32())
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+
+    columns = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    rows = docs.select(F.struct(*columns).alias("row"), encode.asNondeterministic()("text").alias("found"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in columns], "found.token_ids", "found.decoded")

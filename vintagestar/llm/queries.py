@@ -43,7 +43,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its token ids and of the text that these decode to."""
     encoder = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = bpe.add_decoded_text(bpe.add_token_ids(docs, encoder), encoder)
+    tokens = bpe.add_tokens_and_text(docs, encoder)
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
