@@ -43,7 +43,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds the token ids that a model is trained on, and the text that they decode to."""
     encoder = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.add_decoded_text(bpe.add_token_ids(docs, encoder), encoder)
+    return bpe.add_tokens_and_text(docs, encoder)
 
 
 STAGES = [
