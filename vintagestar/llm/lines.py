@@ -4,18 +4,22 @@ The signature of a line covers every run of five characters in it: for each of s
 keeps the shingle hash nearest to it (by exclusive or), which two lines share with a chance equal to
 their Jaccard similarity. Bands of such minima bring lines together; the exact Jaccard similarity
 decides; distributed union-find forms classes, and each class keeps its first line.
-Everything runs as built-in SQL functions.
+Lines are cut into shingles with NumPy, a batch of lines at a time; all else is built-in SQL functions.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagestar.llm.linking import classes, rare_elements
-from vintagestar.llm.tables import bound, drop_pieces, saved, sized, text_key
+from vintagestar.llm.tables import drop_pieces, saved, sized, text_key
+from vintagestar.llm.words import mix
 
 SIMILARITY = 0.8
 #: Shorter lines, without blanks at their ends, repeat only lines that equal them: a letter or digit
@@ -30,41 +34,108 @@ SLOPES = 4
 #: Minima that two lines must share before they are compared in full. Of lines of similarity 0.8, one pair in
 #: 2,700 shares fewer.
 SHARED_MINIMA = 13
+#: Characters whose shingles are held at once, besides those of one line.
+GROUP_CHARS = 250_000
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _code_points(line: Column) -> Column:
-    """A line with four bytes for each character, so that any part of it is found at once."""
-    return F.encode(line, "UTF-32")
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of all shingles of the lines, in order, and where each line's begin.
+
+    A line shorter than a shingle is one.
+    """
+    gap = "\0" * SHINGLE_CHARS
+    characters = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le"), dtype=np.uint32)
+    lengths = np.array([len(line) for line in lines], dtype=np.int64)
+    begins = np.cumsum(lengths + SHINGLE_CHARS) - lengths - SHINGLE_CHARS
+    counts = np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+    hashes = np.zeros(len(characters) - SHINGLE_CHARS + 1, dtype=np.uint64)
+    for k in range(SHINGLE_CHARS):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += characters[k : k + len(hashes)]
+    # Runs of characters that reach into the gap behind a line are none of its shingles.
+    edges = np.zeros(len(hashes) + 1, dtype=np.int8)
+    edges[begins], edges[begins + counts] = 1, -1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    return (mix(hashes[inside]) >> np.uint64(32)).astype(np.uint32), np.concatenate([[0], np.cumsum(counts)])
+
+
+def _groups(*columns: pa.Array) -> Iterator[tuple[list[str], ...]]:
+    """Rows of string columns in order, in groups of about GROUP_CHARS characters."""
+    group, held = [], 0
+    for row in zip(*[c.to_pylist() for c in columns], strict=True):
+        group.append(row)
+        held += sum(map(len, row))
+        if held >= GROUP_CHARS:
+            yield tuple(map(list, zip(*group, strict=True)))
+            group, held = [], 0
+    if group:
+        yield tuple(map(list, zip(*group, strict=True)))
+
+
+def _distinct(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The distinct shingles of each line, as numbers whose upper half is the line's place."""
+    line = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
+    return np.unique(line << np.uint64(32) | hashes)
+
+
+def similarities(x: list[str], y: list[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingles of each line of x and the line of y at its place."""
+    of_x, of_y = _distinct(*shingles(x)), _distinct(*shingles(y))
+    both = np.intersect1d(of_x, of_y, assume_unique=True)
+    n_x, n_y, n_both = (np.bincount((s >> np.uint64(32)).astype(np.int64), minlength=len(x)) for s in (of_x, of_y, both))
+    return n_both / (n_x + n_y - n_both)
 
 
-def _shingle(code_points: Column, at: Column) -> Column:
-    """Hash of the run of characters that begins at a position (from 0)."""
-    return F.xxhash64(F.substring(code_points, at * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
+def _arrays(values: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
+    """An array<int> column from its numbers, one after another, and the size of each row."""
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([[], *sizes]))]).astype(np.int32)
+    flat = np.concatenate([np.empty(0, np.uint32), *values]).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def _places(line: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE_CHARS, F.lit(0)))
+def _signature():
+    """A column function: line -> its minima."""
+    source = random.Random(0)
+    points = [np.uint32(source.getrandbits(32)) for _ in range(BAND_SIZE**2)]
 
+    @F.arrow_udf("array<int>")
+    def signature(lines: pa.Array) -> pa.Array:
+        minima = []
+        for (group,) in _groups(lines):
+            hashes, first = shingles(group)
+            minima.append(np.stack([np.minimum.reduceat(hashes ^ p, first[:-1]) for p in points], axis=1).ravel())
+        return _arrays(minima, [np.full(len(lines), len(points))])
 
-def shingles_of(line: Column) -> Column:
-    """The distinct hashes of a line's shingles; a line shorter than a shingle is one."""
-    return F.array_distinct(bound(_code_points(line), lambda points: F.transform(_places(line), lambda at: _shingle(points, at))))
+    return signature.asNondeterministic()
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """The signature (minima, an array<int>) of every line, from distinct rows line_key, line."""
-    points = random.Random(0)
-    cut = lines.select("line_key", _code_points(F.col("line")).alias("points"), _places(F.col("line")).alias("places"))
-    each = cut.select("line_key", "points", F.explode("places").alias("at"))
-    hashes = each.select("line_key", _shingle(F.col("points"), F.col("at")).alias("hash"))
-    minima = [F.min(F.col("hash").bitwiseXOR(F.lit(points.getrandbits(63)))).alias(f"m{k}") for k in range(BAND_SIZE**2)]
-    # The lower half of each number is enough to tell minima apart.
-    halves = [F.col(f"m{k}").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int") for k in range(BAND_SIZE**2)]
-    return hashes.groupBy("line_key").agg(*minima).select("line_key", F.array(*halves).alias("minima"))
+def _shingle_set():
+    """A column function: line -> its distinct shingles."""
+
+    @F.arrow_udf("array<int>")
+    def shingle_set(lines: pa.Array) -> pa.Array:
+        values, sizes = [], []
+        for (group,) in _groups(lines):
+            found = _distinct(*shingles(group))
+            values.append(found.astype(np.uint32))
+            sizes.append(np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=len(group)))
+        return _arrays(values, sizes)
+
+    return shingle_set.asNondeterministic()
+
+
+def _similarity():
+    """A column function: two lines -> the Jaccard similarity of their shingles."""
+
+    @F.arrow_udf("double")
+    def similarity(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0), *[similarities(*group) for group in _groups(x, y)]]))
+
+    return similarity.asNondeterministic()
 
 
 def band_keys(minima: str) -> Column:
@@ -99,17 +170,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = _occurrences(docs.select("doc_id", "text"))
 
     # Equal lines meet by their key; only lines that may resemble others need bands.
-    long_lines = lines.where(F.length("line") >= MIN_CHARS).groupBy("line_key").agg(F.first("line").alias("line"))
+    long_lines = lines.where(F.length("line") >= MIN_CHARS).select("line_key", "line").distinct()
     long_lines = saved(long_lines, "lines")
-
-    signed = saved(signatures(long_lines), "signatures")
+    signed = saved(long_lines.select("line_key", _signature()("line").alias("minima")), "signatures")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         return saved(long_lines.join(sized(saved(keys.distinct(), "wanted")), "line_key", "left_semi"), "candidates")
 
     def narrower(nodes: DataFrame) -> DataFrame:
         texts = texts_of(nodes.select(F.col("node").alias("line_key")))
-        return rare_elements(texts.select(F.col("line_key").alias("node"), shingles_of(F.col("line")).alias("units")), similarity)
+        return rare_elements(texts.select(F.col("line_key").alias("node"), _shingle_set()("line").alias("units")), similarity)
 
     def similar(pairs: DataFrame) -> DataFrame:
         x, y = signed.alias("x"), signed.alias("y")
@@ -119,18 +189,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         texts = texts_of(pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")))
         texts = sized(texts, F.length("line"))
 
-        def alike(x: Column, y: Column) -> Column:
-            shared = F.size(F.array_intersect(x, y))
-            return bound(shared, lambda n: n >= similarity * (F.size(x) + F.size(y) - n))
-
         # The lines travel, not their shingles, which are many times longer.
-        both = F.struct(shingles_of(F.col("x.line")).alias("x"), shingles_of(F.col("y.line")).alias("y"))
-        return (
-            pairs.join(texts.alias("x"), F.col("a") == F.col("x.line_key"))
-            .join(texts.alias("y"), F.col("b") == F.col("y.line_key"))
-            .where(bound(both, lambda sets: alike(sets["x"], sets["y"])))
-            .select("a", "b")
-        )
+        both = pairs.join(texts.alias("x"), F.col("a") == F.col("x.line_key")).join(texts.alias("y"), F.col("b") == F.col("y.line_key"))
+        return both.select("a", "b", _similarity()("x.line", "y.line").alias("alike")).where(F.col("alike") >= similarity).select("a", "b")
 
     buckets = signed.select(F.explode(band_keys("minima")).alias("bucket"), F.col("line_key").alias("node"))
     roots = sized(classes(buckets, similar, narrower))
