@@ -109,3 +109,18 @@ def test_served_pages_records_and_totals(responses):
     assert (totals["Y"]["served"], totals["Y"]["missing_pages"], totals["Y"]["complete"]) == (2, 2, False)
     outcomes = {r["indicator_id"]: (r["succeeded"], r["first_failed_page"]) for r in pages.extraction_outcomes(responses).collect()}
     assert outcomes == {"X": (True, None), "Y": (False, 2), "Z": (False, 1), "W": (False, 1)}
+
+
+def test_pages_are_served_without_parsing_any_but_the_first(spark):
+    # Made-up responses: page 2 is broken, page 3 lies past the last page, and another extraction has no page 1.
+    first = '[{"pages": 2}, [{"value": 1}]]'
+    rows = [(1, "A", 1, 200, first), (2, "A", 2, 200, "[{"), (3, "A", 3, 200, first), (4, "B", 2, 200, first)]
+    stored = spark.createDataFrame(rows, "fetch_id bigint, indicator_id string, page int, http_status int, body string")
+    stored = stored.selectExpr("*", "date'2026-01-01' snapshot_date", "timestamp'2026-01-01 00:00:00' fetched_at")
+    served = pages.served_pages(stored)
+    assert {(r["indicator_id"], r["page"], r["fetch_id"], r["body"]) for r in served.collect()} == {
+        ("A", 1, 1, first), ("A", 2, 2, "[{"), ("B", 1, None, None)
+    }
+    # The parser sees rows of page 1 alone: the filter on page lies below it.
+    plan = served._jdf.queryExecution().optimizedPlan().toString()
+    assert "(page" in plan[plan.index("ArrowEvalPython") :] and plan.count("ArrowEvalPython") == 1
