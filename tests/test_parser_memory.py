@@ -7,7 +7,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from vintagestar.functions.json_text import response_parts
+from vintagestar.functions.json_text import record_texts, response_parts
 
 RECORDS = [{"date": str(year), "value": year * 1.5} for year in range(2000)]
 
@@ -29,3 +29,10 @@ def test_responses_are_parsed_in_bounded_memory():
     n_records, peak = parsed_and_peak(response_parts, body, 300)
     assert n_records == [len(RECORDS)] * 300
     assert peak < len(body) * 300 / 2
+
+
+def test_snapshot_files_are_parsed_in_bounded_memory():
+    content = json.dumps(RECORDS)
+    n_records, peak = parsed_and_peak(record_texts, content, 300)
+    assert n_records == [len(RECORDS)] * 300
+    assert peak < len(content) * 300 / 2
