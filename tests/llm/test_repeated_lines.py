@@ -63,3 +63,18 @@ def test_repeated_lines_equal_classes_over_all_pairs(spark):
     assert len(expected) > 50
     assert removed <= expected
     assert len(removed) >= 0.97 * len(expected)
+
+
+def test_bands_bring_alike_lines_together_and_hardly_others():
+    texts = variants(150)
+    keys = lines.band_keys(lines.signatures(texts).astype(np.uint64))
+    alike, unlike = [], []
+    for a, b in combinations(range(len(texts)), 2):
+        similarity = jaccard(texts[a], texts[b])
+        met = bool((keys[a] == keys[b]).any())
+        if similarity >= lines.SIMILARITY:
+            alike.append(met)
+        elif similarity < 0.4:
+            unlike.append(met)
+    assert len(alike) > 50 and np.mean(alike) >= 0.97
+    assert len(unlike) > 50_000 and sum(unlike) <= 1
