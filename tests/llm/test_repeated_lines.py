@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
+import pytest
 
-from vintagestar.llm import lines
+from vintagestar.llm import lines, tables
 from vintagestar.llm.tables import passing, saved
-from vintagestar.workspace import shared_root
 
 
 def shingle_set(line: str) -> set[str]:
@@ -83,26 +82,26 @@ def test_bands_bring_alike_lines_together_and_hardly_others():
     assert len(unlike) > 50_000 and sum(unlike) <= 1
 
 
-def shared_files(spark) -> set[str]:
-    root = shared_root(spark).removeprefix("file:")
-    return {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+@pytest.fixture
+def written(tmp_path, monkeypatch):
+    """A function that names the tables written in a test that are still there."""
+    numbers = count()
+    monkeypatch.setattr(tables, "fresh_folder", lambda spark, purpose: f"{tmp_path}/{purpose}-{next(numbers)}")
+    return lambda: {path.parent.name.rsplit("-", 1)[0] for path in tmp_path.rglob("*.parquet")}
 
 
-def test_only_the_places_of_lines_stay_on_the_shared_disk(spark):
-    before = shared_files(spark)
+def test_only_the_places_of_lines_stay_on_the_shared_disk(spark, written):
     docs = spark.createDataFrame(list(enumerate(variants(30))), "doc_id bigint, text string")
     found = lines.repeated_lines(docs)
-    left = shared_files(spark) - before
-    assert left and all("/places-" in path for path in left)
+    assert written() == {"places"}
     assert found.count() > 0
 
 
-def test_a_table_that_outlives_a_block_goes_with_the_block_around_it(spark):
-    before = shared_files(spark)
+def test_a_table_that_outlives_a_block_goes_with_the_block_around_it(spark, written):
     with passing(spark, "outer"):
         with passing(spark, "inner"):
             numbers = saved(spark.range(5), "numbers")
             doubled = saved(numbers.selectExpr("id * 2 id"), "doubled", outlives=True)
         assert sorted(r["id"] for r in doubled.collect()) == [0, 2, 4, 6, 8]
-        assert all("/doubled-" in path for path in shared_files(spark) - before)
-    assert shared_files(spark) == before
+        assert written() == {"doubled"}
+    assert written() == set()
