@@ -62,6 +62,17 @@ def test_rerun_of_an_extraction_replaces_only_its_own_landing(spark):
     assert _landed(spark, root) == [("2026-07-01", "A", 9), ("2026-07-01", "B", 2), ("2026-07-02", "A", 3)]
 
 
+def test_extractions_of_one_day_share_their_files(spark):
+    root = fresh_folder(spark, "test-extract")
+    landed = extract_snapshots(spark, _response(spark, *[(f"I{k}", 1, 1, _body(k)) for k in range(40)]), root)
+    assert landed.records.count() == 40
+    assert len(landed.records.inputFiles()) < 10
+    assert len(spark.read.text(landed.landing_root).inputFiles()) < 10
+    extract_snapshots(spark, _response(spark, ("I3", 1, 1, _body(90, 91))), root)
+    lines = spark.read.text(landed.landing_root).where("value <> ''").collect()
+    assert sorted(json.loads(r["value"])["value"] for r in lines) == [k for k in range(40) if k != 3] + [90, 91]
+
+
 def test_failed_extractions_land_nothing_and_are_all_reported(spark):
     root = fresh_folder(spark, "test-extract")
     extract_snapshots(spark, _response(spark, ("I0", 1, 1, _body(1))), root)
